@@ -7,13 +7,20 @@ run inside Spark as plain expressions instead of a Python UDF.
 Python prints the shortest digit string that reads back to the same double,
 in fixed notation for 1e-4 <= |x| < 1e16 and as ``d.ddde+XX`` otherwise.
 Spark's ``cast(double as string)`` goes through ``Double.toString``, which
-switches notation at other thresholds and, on some JVMs, prints one digit too
-many.  We take its digits, also try the 15- and 16-digit roundings, keep the
-shortest candidate that reads back exactly, and lay the digits out again.
+switches notation at other thresholds and, on older JVMs, sometimes prints a
+digit too many (``1.9999999999999998E23`` for 2e23).  We take its digits, also
+try the 15- and 16-digit roundings, keep the shortest candidate that reads
+back exactly, and lay the digits out again.
+
+Intermediate values are bound once with :func:`let` (a one-element
+``transform``), which keeps the expression small; written inline, every use
+of a sub-result would copy its whole expression tree.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,40 +29,74 @@ def _col(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def _decompose(text: Column) -> tuple[Column, Column]:
-    """Significant digits (no leading or trailing zeros) and decimal exponent
-    of an unsigned number such as ``123.45``, ``1.0E7`` or ``1.2345e+05``.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a lambda binding)."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-    The value is ``D[0].D[1:] × 10^e``.
-    """
-    mant = F.regexp_extract(text, r"^([0-9.]+)", 1)
-    exp = F.coalesce(F.regexp_extract(text, r"[eE]([-+]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    int_part = F.regexp_extract(mant, r"^([0-9]*)", 1)
-    frac_part = F.regexp_extract(mant, r"\.([0-9]*)$", 1)
-    all_digits = F.concat(int_part, frac_part)
-    no_lead = F.regexp_replace(all_digits, r"^0+", "")
-    lead_zeros = F.length(all_digits) - F.length(no_lead)
-    digits = F.regexp_replace(no_lead, r"0+$", "")
-    e10 = exp + F.length(int_part) - 1 - lead_zeros
-    return digits, e10
-
-
-def _reads_back(digits: Column, e10: Column, target: Column) -> Column:
-    text = F.concat(F.lit("0."), digits, F.lit("E"), (e10 + 1).cast("string"))
+
+def _decompose(text: Column) -> Column:
+    """``struct(d, e)``: significant digits (no leading or trailing zeros) and
+    decimal exponent of an unsigned number text such as ``123.45``,
+    ``1.0E7`` or ``1.2345e+05``; the value is ``d[0].d[1:] × 10^e``."""
+    parts = F.struct(
+        F.regexp_extract(text, r"^([0-9]*)", 1).alias("ip"),
+        F.regexp_extract(text, r"^[0-9]*\.([0-9]*)", 1).alias("fp"),
+        F.coalesce(F.regexp_extract(text, r"[eE]([-+]?[0-9]+)$", 1).try_cast("int"), F.lit(0)).alias("x"),
+    )
+
+    def from_parts(p: Column) -> Column:
+        digits = F.concat(p["ip"], p["fp"])
+        no_lead = F.regexp_replace(digits, r"^0+", "")
+        return F.struct(
+            F.regexp_replace(no_lead, r"0+$", "").alias("d"),
+            (p["x"] + F.length(p["ip"]) - 1 - (F.length(digits) - F.length(no_lead))).alias("e"),
+        )
+
+    return let(parts, from_parts)
+
+
+def _reads_back(c: Column, target: Column) -> Column:
+    text = F.concat(F.lit("0."), c["d"], F.lit("E"), (c["e"] + 1).cast("string"))
     return text.try_cast("double") == target
 
 
-def shortest_digits(x: Column | str) -> tuple[Column, Column]:
-    """Shortest round-trip significant digits and exponent of ``|x|``."""
+def shortest_digits(x: Column | str) -> Column:
+    """``struct(d, e)``: shortest round-trip significant digits and decimal
+    exponent of ``|x|`` (finite, non-zero)."""
     ax = F.abs(_col(x))
-    d0, e0 = _decompose(ax.cast("string"))
-    d15, e15 = _decompose(F.format_string("%.14e", ax))
-    d16, e16 = _decompose(F.format_string("%.15e", ax))
-    use15 = (F.length(d15) < F.length(d0)) & _reads_back(d15, e15, ax)
-    use16 = (F.length(d16) < F.length(d0)) & _reads_back(d16, e16, ax)
-    digits = F.when(use15, d15).when(use16, d16).otherwise(d0)
-    e10 = F.when(use15, e15).when(use16, e16).otherwise(e0)
-    return digits, e10
+    cands = F.struct(
+        ax.alias("a"),
+        _decompose(ax.cast("string")).alias("c0"),
+        _decompose(F.format_string("%.14e", ax)).alias("c15"),
+        _decompose(F.format_string("%.15e", ax)).alias("c16"),
+    )
+
+    def pick(c: Column) -> Column:
+        n0 = F.length(c["c0"]["d"])
+        use15 = (F.length(c["c15"]["d"]) < n0) & _reads_back(c["c15"], c["a"])
+        use16 = (F.length(c["c16"]["d"]) < n0) & _reads_back(c["c16"], c["a"])
+        return F.when(use15, c["c15"]).when(use16, c["c16"]).otherwise(c["c0"])
+
+    return let(cands, pick)
+
+
+def _python_layout(s: Column) -> Column:
+    """Python ``repr`` text from ``struct(d, e)`` of a non-zero value."""
+    d, e = s["d"], s["e"]
+    n = F.length(d)
+    int_digits = F.when(n <= e + 1, F.rpad(d, e + 1, "0")).otherwise(F.left(d, e + 1))
+    frac_digits = F.when(n <= e + 1, F.lit("0")).otherwise(F.right(d, n - e - 1))
+    fixed_big = F.concat(int_digits, F.lit("."), frac_digits)
+    fixed_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), d)
+    mant = F.when(n > 1, F.concat(F.left(d, F.lit(1)), F.lit("."), F.right(d, n - 1))).otherwise(d)
+    exp_digits = F.abs(e).cast("string")
+    sci = F.concat(
+        mant, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(e) < 10, F.concat(F.lit("0"), exp_digits)).otherwise(exp_digits),
+    )
+    return F.when(d == "", F.lit("0.0")) \
+        .when((e >= -4) & (e < 16), F.when(e >= 0, fixed_big).otherwise(fixed_small)) \
+        .otherwise(sci)
 
 
 def python_float_text(x: Column | str) -> Column:
@@ -65,33 +106,14 @@ def python_float_text(x: Column | str) -> Column:
     ``-0.0``.  Null stays null.
     """
     x = _col(x)
-    digits, e10 = shortest_digits(x)
-    n = F.length(digits)
-    # Fixed notation with exponent >= 0: integer digits, then at least "0".
-    int_digits = F.when(n <= e10 + 1, F.rpad(digits, e10 + 1, "0")).otherwise(F.left(digits, e10 + 1))
-    frac_digits = F.when(n <= e10 + 1, F.lit("0")).otherwise(F.right(digits, n - e10 - 1))
-    fixed_big = F.concat(int_digits, F.lit("."), frac_digits)
-    # Fixed notation with exponent < 0: 0.000ddd
-    fixed_small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e10 - 1), digits)
-    # Scientific notation: d.ddde+XX with at least two exponent digits.
-    mant = F.when(n > 1, F.concat(F.left(digits, F.lit(1)), F.lit("."), F.right(digits, n - 1))).otherwise(digits)
-    sci = F.concat(
-        mant,
-        F.lit("e"),
-        F.when(e10 < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(e10).cast("string"), 2, "0"),
-    )
-    body = F.when((e10 >= -4) & (e10 < 16), F.when(e10 >= 0, fixed_big).otherwise(fixed_small)).otherwise(sci)
     neg = (x < 0) | (x.cast("string") == F.lit("-0.0"))
-    signed = F.concat(
-        F.when(neg, F.lit("-")).otherwise(F.lit("")),
-        F.when(digits == "", F.lit("0.0")).otherwise(body),
-    )
+    signed = F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), let(shortest_digits(x), _python_layout))
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("nan"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
+        .when(x == 0, F.when(neg, F.lit("-0.0")).otherwise(F.lit("0.0")))
         .otherwise(signed)
     )
 
@@ -105,11 +127,10 @@ def integral_or_float_text(x: Column | str) -> Column:
     """
     x = _col(x)
     finite = (~F.isnan(x)) & (F.abs(x) != F.lit(float("inf")))
-    integral = finite & (F.floor(x) == x)
-    digits, e10 = shortest_digits(x)
+    integral = finite & (F.pmod(x, F.lit(1.0)) == 0)
     padded = F.concat(
         F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
-        F.rpad(digits, e10 + 1, "0"),
+        let(shortest_digits(x), lambda s: F.rpad(s["d"], s["e"] + 1, "0")),
     )
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
