@@ -8,9 +8,9 @@ Python prints the shortest digit string that reads back to the same double,
 in fixed notation for 1e-4 <= |x| < 1e16 and as ``d.ddde+XX`` otherwise.
 Spark's ``cast(double as string)`` goes through ``Double.toString``, which
 switches notation at other thresholds and, on older JVMs, sometimes prints a
-digit too many (``1.9999999999999998E23`` for 2e23).  We take its digits, also
-try the 15- and 16-digit roundings, keep the shortest candidate that reads
-back exactly, and lay the digits out again.
+digit or two too many (``1.9999999999999998E23`` for 2e23).  We take its
+digits, also try the 15-, 16- and 17-digit roundings, keep the shortest
+candidate that reads back exactly, and lay the digits out again.
 
 Intermediate values are bound once with :func:`let` (a one-element
 ``transform``), which keeps the expression small; written inline, every use
@@ -60,6 +60,24 @@ def _reads_back(c: Column, target: Column) -> Column:
     return text.try_cast("double") == target
 
 
+def _rounded(ax: Column, digits: int) -> Column:
+    """``|x|`` rounded to ``digits`` significant digits, as text.
+
+    Integral values from 2^53 up to 2^63 are rounded from their exact
+    integer digits (half to even), since the JVM's own digits for them can
+    be off in the last place; other values use the JVM's formatter.
+    """
+    exact = ax.cast("long").cast("decimal(20,0)")
+    n = F.length(ax.cast("long").cast("string"))
+    by_length = None
+    for length in range(16, 20):  # integer digits of values in [2^53, 2^63)
+        r = F.bround(exact, digits - length).cast("string")
+        by_length = F.when(n == length, r) if by_length is None else by_length.when(n == length, r)
+    exact_text = by_length.otherwise(F.format_string(f"%.{digits - 1}e", ax))
+    big_integral = (ax >= F.lit(float(2 ** 53))) & (ax < F.lit(9.2e18))
+    return F.when(big_integral, exact_text).otherwise(F.format_string(f"%.{digits - 1}e", ax))
+
+
 def shortest_digits(x: Column | str) -> Column:
     """``struct(d, e)``: shortest round-trip significant digits and decimal
     exponent of ``|x|`` (finite, non-zero)."""
@@ -67,15 +85,15 @@ def shortest_digits(x: Column | str) -> Column:
     cands = F.struct(
         ax.alias("a"),
         _decompose(ax.cast("string")).alias("c0"),
-        _decompose(F.format_string("%.14e", ax)).alias("c15"),
-        _decompose(F.format_string("%.15e", ax)).alias("c16"),
+        _decompose(_rounded(ax, 15)).alias("c15"),
+        _decompose(_rounded(ax, 16)).alias("c16"),
+        _decompose(_rounded(ax, 17)).alias("c17"),
     )
 
     def pick(c: Column) -> Column:
         n0 = F.length(c["c0"]["d"])
-        use15 = (F.length(c["c15"]["d"]) < n0) & _reads_back(c["c15"], c["a"])
-        use16 = (F.length(c["c16"]["d"]) < n0) & _reads_back(c["c16"], c["a"])
-        return F.when(use15, c["c15"]).when(use16, c["c16"]).otherwise(c["c0"])
+        use = [(F.length(c[k]["d"]) < n0) & _reads_back(c[k], c["a"]) for k in ("c15", "c16", "c17")]
+        return F.when(use[0], c["c15"]).when(use[1], c["c16"]).when(use[2], c["c17"]).otherwise(c["c0"])
 
     return let(cands, pick)
 
