@@ -155,17 +155,25 @@ def window_increase(
     seg = segment_summaries(s, keys, ("k_lo", "k_hi"), slice_seconds)
 
     # Each segment contributes to the steps whose windows hold it; the drop
-    # between it and its predecessor counts where the predecessor is seen too.
-    per_step = seg.where(F.col("k_lo") <= F.col("k_hi")).select(
-        *keys, "n", "first", "last", "resets", "boundary", "prev_k_hi",
-        F.explode(F.sequence("k_lo", "k_hi")).alias("k"),
+    # between it and its predecessor counts where the predecessor is seen
+    # too.  The first segment of a series also emits an empty row for every
+    # step, so each series seen in [start - L, end] gets every step without
+    # a second pass over the samples.
+    first_seg = F.col("prev_k_hi").isNull()
+    steps = F.when(first_seg, grid.all_steps().cast("array<bigint>")).otherwise(
+        F.when(F.col("k_lo") <= F.col("k_hi"), F.sequence("k_lo", "k_hi").cast("array<bigint>"))
+        .otherwise(F.array().cast("array<bigint>")))
+    per_step = seg.select(
+        *keys, "n", "first", "last", "resets", "boundary", "prev_k_hi", "k_lo", "k_hi",
+        F.explode(steps).alias("k"),
     )
+    seen = (F.col("k") >= F.col("k_lo")) & (F.col("k") <= F.col("k_hi"))
     drops = F.col("resets") + F.when(F.col("k") <= F.col("prev_k_hi"), F.col("boundary")).otherwise(F.lit(0.0))
     win = per_step.groupBy(*keys, "k").agg(
-        F.sum("n").alias("n"),
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.sum(drops).alias("drops"),
+        F.sum(F.when(seen, F.col("n")).otherwise(F.lit(0))).alias("n"),
+        F.min(F.when(seen, F.col("first"))).alias("first"),
+        F.max(F.when(seen, F.col("last"))).alias("last"),
+        F.sum(F.when(seen, drops).otherwise(F.lit(0.0))).alias("drops"),
     )
     g_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
     raw = F.col("last")["v"] - F.col("first")["v"] + F.col("drops")
@@ -175,14 +183,8 @@ def window_increase(
     )
     if rate:
         inc = inc / F.lit(float(grid.lookback_s))
-    win = win.select(*keys, "k", inc.alias("value"))
-
-    # Every series seen in [start - L, end] gets every step.
-    present = seg.select(*keys).distinct()
-    grid_rows = present.select(*keys, F.explode(grid.all_steps()).alias("k"))
-    out = grid_rows.join(win, on=keys + ["k"], how="left")
-    return out.select(*keys, grid.step_time(F.col("k")).alias("time"),
-                      F.coalesce(F.col("value"), F.lit(0.0)).alias("value"))
+    return win.select(*keys, grid.step_time(F.col("k")).alias("time"),
+                      F.coalesce(inc, F.lit(0.0)).alias("value"))
 
 
 def window_rate(samples: DataFrame, grid: StepGrid, keys: Sequence[str] = ("series_id",),

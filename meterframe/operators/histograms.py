@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.functions.floats import python_float_text
+from meterframe.functions.floats import let, python_float_text
 from meterframe.functions.labels import labels_json
 from meterframe.functions.timeutil import MICROS, micros, time_bucket, ts_lit
 from meterframe.operators.ordering import snapshot_order, with_previous
@@ -70,21 +70,27 @@ def bucket_quantile(q: float | Column, counts: Column, bounds: Column, total: Co
     """
     q = F.lit(float(q)) if not isinstance(q, Column) else q
     c = F.transform(counts, lambda x: x.cast("double"))
-    cum = prefix_sums(c, F.lit(0.0))
-    target = q * total.cast("double")
-    i0 = F.array_position(F.transform(cum, lambda x: x >= target), True)  # 1-based; 0 when none
-    i = (i0 - F.lit(1)).cast("int")
-    last_bound = F.element_at(bounds, -1)
-    lower = F.when(i == 0, F.lit(0.0)).otherwise(F.get(bounds, i - 1))
-    upper = F.get(bounds, i)
-    ci = F.get(c, i)
-    below = F.when(i == 0, F.lit(0.0)).otherwise(F.get(cum, i - 1))
-    interp = F.when(ci <= 0, lower).otherwise(lower + (upper - lower) * (target - below) / ci)
-    return (
-        F.when((total.cast("double") == 0) | (q < 0) | (q > 1), F.lit(0.0))
-        .when((i0 == 0) | (i >= F.size(bounds)), last_bound)
-        .otherwise(interp)
-    )
+    inputs = F.struct(c.alias("c"), prefix_sums(c, F.lit(0.0)).alias("cum"), (q * total.cast("double")).alias("t"),
+                      bounds.alias("b"), total.cast("double").alias("total"), q.alias("q"))
+
+    def at_bucket(s: Column) -> Column:
+        # 1-based position of the first bucket reaching the target; 0 if none.
+        i0 = F.array_position(F.transform(s["cum"], lambda x: x >= s["t"]), True)
+        return F.struct(s.alias("s"), (i0 - F.lit(1)).cast("int").alias("i"), i0.alias("i0"))
+
+    def value(a: Column) -> Column:
+        s, i = a["s"], a["i"]
+        lower = F.when(i == 0, F.lit(0.0)).otherwise(F.get(s["b"], i - 1))
+        ci = F.get(s["c"], i)
+        below = F.when(i == 0, F.lit(0.0)).otherwise(F.get(s["cum"], i - 1))
+        interp = F.when(ci <= 0, lower).otherwise(lower + (F.get(s["b"], i) - lower) * (s["t"] - below) / ci)
+        return (
+            F.when((s["total"] == 0) | (s["q"] < 0) | (s["q"] > 1), F.lit(0.0))
+            .when((a["i0"] == 0) | (i >= F.size(s["b"])), F.element_at(s["b"], -1))
+            .otherwise(interp)
+        )
+
+    return let(let(inputs, at_bucket), value)
 
 
 def clipped_delta(cur: Column, prev: Column, dt_seconds: Column | None = None) -> Column:
@@ -103,21 +109,26 @@ def clipped_delta(cur: Column, prev: Column, dt_seconds: Column | None = None) -
 def _bucket_entries(name: Column, labels: Column, le_text: Column, counts: Column, count: Column) -> Column:
     """Array of (name, labels, value) for the cumulative ``_bucket`` series:
     one per bound that has a count, plus ``+Inf`` holding the count."""
-    cum = prefix_sums(counts)
-    n = F.least(F.size(le_text), F.size(counts))
-    base = F.map_filter(labels, lambda k, v: k != F.lit("le"))
     bname = F.concat(name, F.lit("_bucket"))
-    per_bound = F.transform(
-        F.slice(le_text, 1, n),
-        lambda le, idx: F.struct(
-            bname.alias("name"),
-            F.map_concat(base, F.create_map(F.lit("le"), le)).alias("labels"),
-            F.get(cum, idx).cast("double").alias("value"),
-        ),
-    )
-    inf = F.struct(bname.alias("name"), F.map_concat(base, F.create_map(F.lit("le"), F.lit("+Inf"))).alias("labels"),
-                   count.cast("double").alias("value"))
-    return F.concat(per_bound, F.array(inf))
+    inputs = F.struct(prefix_sums(counts).alias("cum"), F.map_filter(labels, lambda k, v: k != F.lit("le")).alias("base"),
+                      le_text.alias("le"))
+
+    def entries(s: Column) -> Column:
+        n = F.least(F.size(s["le"]), F.size(s["cum"]))
+        per_bound = F.transform(
+            F.slice(s["le"], 1, n),
+            lambda le, idx: F.struct(
+                bname.alias("name"),
+                F.map_concat(s["base"], F.create_map(F.lit("le"), le)).alias("labels"),
+                F.get(s["cum"], idx).cast("double").alias("value"),
+            ),
+        )
+        inf = F.struct(bname.alias("name"),
+                       F.map_concat(s["base"], F.create_map(F.lit("le"), F.lit("+Inf"))).alias("labels"),
+                       count.cast("double").alias("value"))
+        return F.concat(per_bound, F.array(inf))
+
+    return let(inputs, entries)
 
 
 def with_le_text(series: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ numeric literals.  They are given as keyword arguments, not query text.
 
 The choice between the histogram path and the plain-sample path depends on
 the catalog (does the name, or its stem without ``_bucket``/``_sum``/
-``_count``, have histogram series?).  It is made inside the plan with joins
-against the catalog, never by collecting to the driver, so both paths run as
-one job and each series takes the path its metric resolves to.
+``_count``, have histogram series?).  Series are resolved with joins against
+the catalog, each series taking the path its metric resolves to; one small
+lookup (which paths have any series, at most three rows) keeps empty
+branches out of the plan.
 
 Results are samples frames: ``name``, ``labels`` (map), ``labels_json``,
 ``time`` and ``value``.
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterframe.functions.labels import contains_labels, labels_json
-from meterframe.functions.timeutil import MICROS, micros, to_micros, ts_lit
+from meterframe.functions.timeutil import MICROS, time_bucket, to_micros, ts_lit
 from meterframe.operators.aggregation import aggregate_across
 from meterframe.operators.counters import window_increase
 from meterframe.operators.histograms import (
@@ -81,6 +82,26 @@ def _resolved(series: DataFrame, metric: str) -> DataFrame:
     return hist.unionByName(plain).withColumnRenamed("resolved", "path")
 
 
+def _paths(sel: DataFrame) -> set[str]:
+    """The paths the selected series take.  One small lookup on the catalog
+    (at most three rows come back), so only branches with series are
+    planned."""
+    return {r.path for r in sel.select("path").distinct().collect()}
+
+
+def _empty_samples(spark) -> DataFrame:
+    return spark.createDataFrame([], "labels map<string,string>, time timestamp, value double")
+
+
+def _union(parts: list[DataFrame], spark) -> DataFrame:
+    if not parts:
+        return _empty_samples(spark)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def _component_filter(df: DataFrame) -> DataFrame:
     """Keep the requested component (or all three for a whole histogram)."""
     suffix = F.when(F.col("component").isNull(), F.lit(None)).otherwise(F.concat(F.lit("_"), F.col("component")))
@@ -124,31 +145,35 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
                                    ts_lit(t_us).alias("time"), F.lit(1.0).alias("value"))
         return _finish(up, name, agg, by)
 
+    paths = _paths(sel)
+    has_hist = bool(paths & {"histogram", "component"})
     hist_sel = with_le_text(sel.where(F.col("path") != "samples"))
     plain_sel = sel.where(F.col("path") == "samples")
     parts = []
     if function is None:
-        snaps = usable_snapshots(hist_sel, tables.histograms, start=t_us - window * MICROS, end=t_us,
-                                 series_cols=("name", "labels", "le_text", "component"))
-        if latest_only:
-            snaps = newest_in_window(snaps, extra=("name", "labels", "le_text", "component"))
-        comp = _component_filter(component_rows(snaps.withColumn("time", ts_lit(t_us))).join(
-            hist_sel.select("series_id", "component"), "series_id"))
-        parts.append(comp.select("labels", "time", "value"))
-        latest = latest_at(restrict_to(tables.values, plain_sel), t_us)
-        parts.append(latest.join(plain_sel.select("series_id", "labels"), "series_id")
-                     .select("labels", ts_lit(t_us).alias("time"), "value"))
+        if has_hist:
+            snaps = usable_snapshots(hist_sel, tables.histograms, start=t_us - window * MICROS, end=t_us,
+                                     series_cols=("name", "labels", "le_text", "component"))
+            if latest_only:
+                snaps = newest_in_window(snaps, extra=("name", "labels", "le_text", "component"))
+            comp = _component_filter(component_rows(snaps.withColumn("time", ts_lit(t_us))).join(
+                hist_sel.select("series_id", "component"), "series_id"))
+            parts.append(comp.select("labels", "time", "value"))
+        if "samples" in paths:
+            latest = latest_at(restrict_to(tables.values, plain_sel), t_us)
+            parts.append(latest.join(plain_sel.select("series_id", "labels"), "series_id")
+                         .select("labels", ts_lit(t_us).alias("time"), "value"))
     else:
         grid = StepGrid(t_us, t_us, 1, lookback)
-        parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
-        counters = plain_sel.where(F.col("type") == "counter")
-        samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
-        rates = window_increase(samples, grid, rate=function == "rate")
-        parts.append(rates.join(counters.select("series_id", "labels"), "series_id").select("labels", "time", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _finish(out, name, agg, by)
+        if has_hist:
+            parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
+        if "samples" in paths:
+            counters = plain_sel.where(F.col("type") == "counter")
+            samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
+            rates = window_increase(samples, grid, rate=function == "rate")
+            parts.append(rates.join(counters.select("series_id", "labels"), "series_id")
+                         .select("labels", "time", "value"))
+    return _finish(_union(parts, spark), name, agg, by)
 
 
 def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, grid: StepGrid, function: str) -> DataFrame:
@@ -212,34 +237,36 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
         return _finish(up, name, agg, by)
 
     sel = _resolved(tables.series, metric).where(contains_labels("labels", labels))
+    paths = _paths(sel)
+    has_hist = bool(paths & {"histogram", "component"})
     hist_sel = with_le_text(sel.where(F.col("path") != "samples"))
     plain_sel = sel.where(F.col("path") == "samples")
     parts = []
     if function is None:
-        snaps = usable_snapshots(hist_sel, tables.histograms, start=grid.start_us, end=grid.end_us,
-                                 series_cols=("name", "labels", "le_text", "component"))
-        if latest_only:
-            snaps = newest_per_bucket(snaps, step, extra=("name", "labels", "le_text", "component"))
-            comp = component_rows(snaps)
-        else:
-            from meterframe.functions.timeutil import time_bucket
-            comp = component_rows(snaps, time_expr=time_bucket("time", step))
-        comp = _component_filter(comp.join(hist_sel.select("series_id", "component"), "series_id"))
-        parts.append(comp.select("labels", "time", "value"))
-        rows = restrict_to(in_time_range(tables.values, grid.start_us, grid.end_us), plain_sel)
-        ds = downsample_last(rows, step)
-        parts.append(ds.join(plain_sel.select("series_id", "labels"), "series_id")
-                     .select("labels", F.col("bucket_time").alias("time"), "value"))
+        if has_hist:
+            snaps = usable_snapshots(hist_sel, tables.histograms, start=grid.start_us, end=grid.end_us,
+                                     series_cols=("name", "labels", "le_text", "component"))
+            if latest_only:
+                comp = component_rows(newest_per_bucket(snaps, step, extra=("name", "labels", "le_text", "component")))
+            else:
+                comp = component_rows(snaps, time_expr=time_bucket("time", step))
+            comp = _component_filter(comp.join(hist_sel.select("series_id", "component"), "series_id"))
+            parts.append(comp.select("labels", "time", "value"))
+        if "samples" in paths:
+            rows = restrict_to(in_time_range(tables.values, grid.start_us, grid.end_us), plain_sel)
+            ds = downsample_last(rows, step)
+            parts.append(ds.join(plain_sel.select("series_id", "labels"), "series_id")
+                         .select("labels", F.col("bucket_time").alias("time"), "value"))
     else:
-        parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
-        counters = plain_sel.where(F.col("type") == "counter")
-        samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
-        rates = window_increase(samples, grid, rate=function == "rate")
-        parts.append(rates.join(counters.select("series_id", "labels"), "series_id").select("labels", "time", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return _finish(out, name, agg, by)
+        if has_hist:
+            parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
+        if "samples" in paths:
+            counters = plain_sel.where(F.col("type") == "counter")
+            samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
+            rates = window_increase(samples, grid, rate=function == "rate")
+            parts.append(rates.join(counters.select("series_id", "labels"), "series_id")
+                         .select("labels", "time", "value"))
+    return _finish(_union(parts, spark), name, agg, by)
 
 
 def quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str, labels, q: float,
