@@ -80,22 +80,30 @@ def _rounded(ax: Column, digits: int) -> Column:
 
 def shortest_digits(x: Column | str) -> Column:
     """``struct(d, e)``: shortest round-trip significant digits and decimal
-    exponent of ``|x|`` (finite, non-zero)."""
+    exponent of ``|x|`` (finite, non-zero).
+
+    When the JVM prints at most 15 significant digits they are already the
+    shortest (two different decimals of at most 15 digits never read back to
+    the same double), so the rounding candidates are tried only otherwise.
+    """
     ax = F.abs(_col(x))
-    cands = F.struct(
-        ax.alias("a"),
-        _decompose(ax.cast("string")).alias("c0"),
-        _decompose(_rounded(ax, 15)).alias("c15"),
-        _decompose(_rounded(ax, 16)).alias("c16"),
-        _decompose(_rounded(ax, 17)).alias("c17"),
-    )
 
-    def pick(c: Column) -> Column:
-        n0 = F.length(c["c0"]["d"])
-        use = [(F.length(c[k]["d"]) < n0) & _reads_back(c[k], c["a"]) for k in ("c15", "c16", "c17")]
-        return F.when(use[0], c["c15"]).when(use[1], c["c16"]).when(use[2], c["c17"]).otherwise(c["c0"])
+    def refine(c0: Column) -> Column:
+        cands = F.struct(
+            ax.alias("a"),
+            _decompose(_rounded(ax, 15)).alias("c15"),
+            _decompose(_rounded(ax, 16)).alias("c16"),
+            _decompose(_rounded(ax, 17)).alias("c17"),
+        )
+
+        def pick(c: Column) -> Column:
+            n0 = F.length(c0["d"])
+            use = [(F.length(c[k]["d"]) < n0) & _reads_back(c[k], c["a"]) for k in ("c15", "c16", "c17")]
+            return F.when(use[0], c["c15"]).when(use[1], c["c16"]).when(use[2], c["c17"]).otherwise(c0)
+
+        return F.when(F.length(c0["d"]) <= 15, c0).otherwise(let(cands, pick))
 
-    return let(cands, pick)
+    return let(_decompose(ax.cast("string")), refine)
 
 
 def _python_layout(s: Column) -> Column:

@@ -95,37 +95,44 @@ def bucket_quantile(q: float | Column, counts: Column, bounds: Column, total: Co
 
 def clipped_delta(cur: Column, prev: Column, dt_seconds: Column | None = None) -> Column:
     """``max(0, cur_i - prev_i)`` (divided by ``dt`` when given) over both
-    lists cut to the shorter length."""
+    lists cut to the shorter length.
+
+    The lambda reads only its own elements: ``dt`` comes in as an array
+    zipped with the counts, since a lambda that reads an outer expression
+    also used elsewhere in the same projection can see another row's value.
+    """
     n = F.least(F.size(cur), F.size(prev))
     a = F.slice(cur, 1, n)
     b = F.slice(prev, 1, n)
     if dt_seconds is None:
         return F.zip_with(a, b, lambda x, y: F.greatest(F.lit(0.0), (x - y).cast("double")))
-    return F.zip_with(a, b, lambda x, y: F.greatest(F.lit(0.0), (x - y).cast("double")) / dt_seconds)
+    z = F.arrays_zip(a.alias("x"), b.alias("y"), F.array_repeat(dt_seconds.cast("double"), n).alias("dt"))
+    return F.transform(z, lambda e: F.greatest(F.lit(0.0), (e["x"] - e["y"]).cast("double")) / e["dt"])
 
 
 # ------------------------------------------------------------------ component expansion
 
 def _bucket_entries(name: Column, labels: Column, le_text: Column, counts: Column, count: Column) -> Column:
     """Array of (name, labels, value) for the cumulative ``_bucket`` series:
-    one per bound that has a count, plus ``+Inf`` holding the count."""
-    bname = F.concat(name, F.lit("_bucket"))
+    one per bound that has a count, plus ``+Inf`` holding the count.  Every
+    input is bound into one struct first, so the lambdas read only it."""
     inputs = F.struct(prefix_sums(counts).alias("cum"), F.map_filter(labels, lambda k, v: k != F.lit("le")).alias("base"),
-                      le_text.alias("le"))
+                      le_text.alias("le"), F.concat(name, F.lit("_bucket")).alias("bname"),
+                      count.cast("double").alias("count"))
 
     def entries(s: Column) -> Column:
         n = F.least(F.size(s["le"]), F.size(s["cum"]))
         per_bound = F.transform(
             F.slice(s["le"], 1, n),
             lambda le, idx: F.struct(
-                bname.alias("name"),
+                s["bname"].alias("name"),
                 F.map_concat(s["base"], F.create_map(F.lit("le"), le)).alias("labels"),
                 F.get(s["cum"], idx).cast("double").alias("value"),
             ),
         )
-        inf = F.struct(bname.alias("name"),
+        inf = F.struct(s["bname"].alias("name"),
                        F.map_concat(s["base"], F.create_map(F.lit("le"), F.lit("+Inf"))).alias("labels"),
-                       count.cast("double").alias("value"))
+                       s["count"].alias("value"))
         return F.concat(per_bound, F.array(inf))
 
     return let(inputs, entries)

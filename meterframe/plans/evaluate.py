@@ -40,7 +40,6 @@ from meterframe.operators.histograms import (
     with_le_text,
     with_prev_snapshot,
 )
-from meterframe.operators.catalog import resolve_names
 from meterframe.operators.results import result_name
 from meterframe.operators.sampling import downsample_last, latest_at
 from meterframe.operators.selection import in_time_range, restrict_to, select_series
@@ -48,6 +47,7 @@ from meterframe.operators.steps import StepGrid
 from meterframe.sources.tables import MetricTables
 
 FUNCTIONS = ("rate", "increase")
+_COMPONENT = re.compile(r"^(.*)_(bucket|sum|count)$", re.S)
 _NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
 
 
@@ -71,15 +71,37 @@ def _finish(samples: DataFrame, name: str, agg: str | None, by: Sequence[str]) -
 
 
 def _resolved(series: DataFrame, metric: str) -> DataFrame:
-    """Catalog series the metric resolves to, with ``path`` (``samples``,
-    ``histogram`` or ``component``) and ``component``."""
-    res = resolve_names(series.select("name", "type")).where(F.col("name") == F.lit(metric))
-    stem = F.col("base_name")
-    hist = series.where(F.col("type") == "histogram").join(
-        res.where(F.col("resolved") != "samples").select(stem.alias("name"), "resolved", "component"), "name")
-    plain = series.where(F.col("type").isin("counter", "gauge")).join(
-        res.where(F.col("resolved") == "samples").select("name", "resolved", "component"), "name")
-    return hist.unionByName(plain).withColumnRenamed("resolved", "path")
+    """Catalog series a metric name resolves to, with ``path``
+    (``component``, ``histogram`` or ``samples``) and ``component``.
+
+    A name ending in ``_bucket``, ``_sum`` or ``_count`` whose stem has
+    histogram series means that histogram's component; otherwise histogram
+    series of the name are whole histograms and its counter and gauge series
+    plain samples.
+    """
+    m = _COMPONENT.match(metric or "")
+    parts = []
+    if m:
+        parts.append(series.where((F.col("type") == "histogram") & (F.col("name") == F.lit(m.group(1))))
+                     .withColumn("path", F.lit("component")).withColumn("component", F.lit(m.group(2))))
+    parts.append(series.where((F.col("type") == "histogram") & (F.col("name") == F.lit(metric)))
+                 .withColumn("path", F.lit("histogram")).withColumn("component", F.lit(None).cast("string")))
+    parts.append(series.where(F.col("type").isin("counter", "gauge") & (F.col("name") == F.lit(metric)))
+                 .withColumn("path", F.lit("samples")).withColumn("component", F.lit(None).cast("string")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _select(series: DataFrame, metric: str, labels) -> tuple[DataFrame, set[str]]:
+    """Resolved series matching the labels, and the paths they take.  A
+    component of a histogram hides series of the full name."""
+    sel = _resolved(series, metric).where(contains_labels("labels", labels))
+    paths = _paths(sel)
+    if "component" in paths:
+        return sel.where(F.col("path") == "component"), {"component"}
+    return sel, paths
 
 
 def _paths(sel: DataFrame) -> set[str]:
@@ -138,14 +160,13 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
                                     ts_lit(t_us).alias("time"), F.lit(float(metric)).alias("value"))
         return _finish(lit, metric, None, ())
 
-    sel = _resolved(tables.series, metric).where(contains_labels("labels", labels))
     if metric == "up":
         up = spark.range(1).select(F.create_map(*[x for kv in (labels or {}).items() for x in map(F.lit, kv)])
                                    .cast("map<string,string>").alias("labels"),
                                    ts_lit(t_us).alias("time"), F.lit(1.0).alias("value"))
         return _finish(up, name, agg, by)
 
-    paths = _paths(sel)
+    sel, paths = _select(tables.series, metric, labels)
     has_hist = bool(paths & {"histogram", "component"})
     hist_sel = with_le_text(sel.where(F.col("path") != "samples"))
     plain_sel = sel.where(F.col("path") == "samples")
@@ -236,8 +257,7 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
                           .cast("map<string,string>").alias("labels"), "time", F.lit(1.0).alias("value"))
         return _finish(up, name, agg, by)
 
-    sel = _resolved(tables.series, metric).where(contains_labels("labels", labels))
-    paths = _paths(sel)
+    sel, paths = _select(tables.series, metric, labels)
     has_hist = bool(paths & {"histogram", "component"})
     hist_sel = with_le_text(sel.where(F.col("path") != "samples"))
     plain_sel = sel.where(F.col("path") == "samples")

@@ -40,3 +40,4 @@ def sf001():
 @pytest.fixture(scope="session")
 def odd():
     return os.path.join(data_dir(), "odd")
+

@@ -41,3 +41,38 @@ def test_decode_reasons_and_validation(spark):
     for mid in ("1-1", "1-2", "1-3", "1-4", "1-5", "1-6", "1-7", "1-8"):
         assert not v[mid].valid and v[mid].reason, mid
     assert v["1-9"].valid and v["1-9"].value != v["1-9"].value  # NaN is a value
+
+
+def _plain_decode(data):
+    """Whether a message decodes and holds a storable point, read in plain Python."""
+    if not data or not data.strip():
+        return False, False
+    try:
+        o = json.loads(data)
+    except ValueError:
+        return False, False
+    if not isinstance(o, dict):
+        return False, False
+    if any(o.get(f) is None for f in ("name", "description", "unit", "type", "timestamp_nano", "attributes")):
+        return False, False
+    if o["type"] not in ("counter", "gauge", "histogram") or not isinstance(o["timestamp_nano"], int):
+        return False, False
+    if o["type"] == "histogram":
+        return True, all(o.get(f) is not None for f in ("sum", "count", "bucket_counts"))
+    return True, o.get("value") is not None
+
+
+def test_point_log_decodes_like_plain_python(spark):
+    import os
+
+    import duckdb
+
+    for sub in ("sf0.01", "odd"):
+        root = os.path.join(os.environ["TEST_DATA_DIR"], sub)
+        rows = duckdb.connect().execute(
+            f"SELECT message_id, data FROM '{root}/point_messages.parquet'").fetchall()
+        want = sorted((mid,) + _plain_decode(d) for mid, d in rows)
+        df = spark.read.parquet(f"{root}/point_messages.parquet")
+        got = sorted((r.message_id, r.name is not None, r.valid)
+                     for r in validate_points(decode_messages(df)).collect())
+        assert got == want
