@@ -14,7 +14,8 @@ candidate that reads back exactly, and lay the digits out again.
 
 Intermediate values are bound once with :func:`let` (a one-element
 ``transform``), which keeps the expression small; written inline, every use
-of a sub-result would copy its whole expression tree.
+of a sub-result would copy its whole expression tree.  Lambda bodies read
+only their own variables, never an outer expression.
 """
 
 from __future__ import annotations
@@ -86,24 +87,25 @@ def shortest_digits(x: Column | str) -> Column:
     shortest (two different decimals of at most 15 digits never read back to
     the same double), so the rounding candidates are tried only otherwise.
     """
-    ax = F.abs(_col(x))
+    start = F.struct(F.abs(_col(x)).alias("a"), _decompose(F.abs(_col(x)).cast("string")).alias("c0"))
 
-    def refine(c0: Column) -> Column:
+    def refine(s: Column) -> Column:
+        ax, c0 = s["a"], s["c0"]
         cands = F.struct(
-            ax.alias("a"),
+            ax.alias("a"), c0.alias("c0"),
             _decompose(_rounded(ax, 15)).alias("c15"),
             _decompose(_rounded(ax, 16)).alias("c16"),
             _decompose(_rounded(ax, 17)).alias("c17"),
         )
 
         def pick(c: Column) -> Column:
-            n0 = F.length(c0["d"])
+            n0 = F.length(c["c0"]["d"])
             use = [(F.length(c[k]["d"]) < n0) & _reads_back(c[k], c["a"]) for k in ("c15", "c16", "c17")]
-            return F.when(use[0], c["c15"]).when(use[1], c["c16"]).when(use[2], c["c17"]).otherwise(c0)
+            return F.when(use[0], c["c15"]).when(use[1], c["c16"]).when(use[2], c["c17"]).otherwise(c["c0"])
 
         return F.when(F.length(c0["d"]) <= 15, c0).otherwise(let(cands, pick))
 
-    return let(_decompose(ax.cast("string")), refine)
+    return let(start, refine)
 
 
 def _python_layout(s: Column) -> Column:

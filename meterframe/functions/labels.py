@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterframe.functions.floats import integral_or_float_text
+from meterframe.functions.floats import integral_or_float_text, let
 
 LABEL_MAP = "map<string,string>"
 NAME_LABEL = "__name__"
@@ -138,16 +138,19 @@ def attributes_to_labels(attrs: Column) -> Column:
         lambda kv: F.struct(normalize_key(kv["key"]).alias("key"), attribute_text(kv["value"]).alias("value")),
     )
     nonempty = F.filter(cleaned, lambda e: e["value"] != F.lit(""))
-    # Keep an entry only when no later entry has the same key.
-    indexed = F.transform(nonempty, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
-    last_only = F.filter(
-        indexed,
-        lambda x: ~F.exists(
-            F.filter(nonempty, lambda y, j: j > x["i"]),
-            lambda y: y["key"] == x["e"]["key"],
-        ),
-    )
-    return F.map_from_entries(F.transform(last_only, lambda x: x["e"]))
+
+    def last_of_each_key(entries: Column) -> Column:
+        # Keep an entry only when no later entry has the same key.
+        indexed = F.transform(entries, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
+        return F.filter(
+            indexed,
+            lambda x: ~F.exists(
+                F.filter(entries, lambda y, j: j > x["i"]),
+                lambda y: y["key"] == x["e"]["key"],
+            ),
+        )
+
+    return F.map_from_entries(F.transform(let(nonempty, last_of_each_key), lambda x: x["e"]))
 
 
 def merge_resource_labels(point: Column, resource: Column) -> Column:
