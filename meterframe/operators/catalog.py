@@ -21,7 +21,7 @@ from meterframe.functions.labels import NAME_LABEL, labels_json, public_labels,
 # line break).
 METRIC_NAME_PATTERN = r"\A[a-zA-Z_:][a-zA-Z0-9_:]*\z"
 LABEL_NAME_PATTERN = r"\A[a-zA-Z_][a-zA-Z0-9_]*\z"
-COMPONENT_PATTERN = r"^(.*)_(bucket|sum|count)$"
+COMPONENT_PATTERN = r"(?s)\A(.*)_(bucket|sum|count)\z"
 
 
 def series_list(series: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
