@@ -2,7 +2,7 @@
 
 Each report is a function of (spark, folder holding the tables) with keyword
 parameters; the defaults are the report's standard settings.  Beside each
-report is its reference SQL (DuckDB, over the stored tables registered as
+report is its checking SQL (DuckDB, over the stored tables registered as
 views under their names), which restates the result in a different form.
 """
 

@@ -1,7 +1,7 @@
 """Reports over the series catalog: selection, discovery, resolution, audits.
 
 Each report is a function of (spark, folder holding the tables); its
-reference SQL (DuckDB over the stored tables) sits beside it.
+checking SQL (DuckDB over the stored tables) sits beside it.
 """
 
 from __future__ import annotations

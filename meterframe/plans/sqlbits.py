@@ -1,6 +1,6 @@
-"""Shared DuckDB SQL fragments for the reference SQL kept beside each report.
+"""Shared DuckDB SQL fragments for the checking SQL kept beside each report.
 
-The reference SQL restates what a report returns in a different form (plain
+The checking SQL restates what a report returns in a different form (plain
 range joins, per-group ordering) so tests can compare the two.
 """
 
