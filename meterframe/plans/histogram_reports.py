@@ -1,7 +1,7 @@
 """Reports over histogram snapshots: scans, component series, changes,
 as-of lookups and latency quantiles.
 
-Each report is a function of (spark, folder holding the tables); reference
+Each report is a function of (spark, folder holding the tables); checking
 SQL (DuckDB over the stored tables) sits beside the reports it can state.
 """
 
