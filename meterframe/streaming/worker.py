@@ -18,6 +18,7 @@ candidate over all batches — does not depend on batch size or arrival order.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,10 +59,21 @@ class PointWorker:
     def store(self) -> BatchStore:
         return BatchStore(self.out_root)
 
+    def known_keys(self) -> DataFrame:
+        """The catalog with its key columns, computed once per worker and kept
+        in the output folder, so micro-batches do not recompute canonical
+        label text for every catalog series."""
+        if getattr(self, "_known", None) is None:
+            path = f"{self.out_root}/catalog_keys/{uuid.uuid4().hex}"
+            catalog_keys(self.catalog).select(*KEY, "series_id", "labels", "explicit_bounds", "type",
+                                              "description", "unit").write.parquet(path)
+            self._known = self.catalog.sparkSession.read.parquet(path)
+        return self._known
+
     def with_ids(self, points: DataFrame) -> DataFrame:
         """Points with the id of their key: the catalog's for a known key,
         else the key hash (re-hashed when it clashes with a catalog id)."""
-        known = catalog_keys(self.catalog)
+        known = self.known_keys()
         keyed = points.withColumn("key_bounds", key_bounds())
         joined = keyed.join(known.select(*KEY, F.col("series_id").alias("known_id")), list(KEY), "left")
         h0 = key_hash(0)
@@ -113,7 +125,7 @@ class PointWorker:
     def merged_catalog(self, spark: SparkSession) -> DataFrame:
         """Existing series plus one row per new key: the earliest candidate
         over all batches, with the key-hash id the batches used."""
-        known = catalog_keys(self.catalog)
+        known = self.known_keys()
         regs = self.store.read(spark, "registrations", REGISTRATIONS_SCHEMA)
         first = regs.groupBy(*KEY).agg(F.min_by("labels", "first").alias("labels"), F.min("first").alias("f"))
         new = first.join(known.select(*KEY), list(KEY), "left_anti")
