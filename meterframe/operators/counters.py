@@ -26,10 +26,13 @@ from pyspark.sql import functions as F
 from meterframe.functions.timeutil import MICROS, micros
 from meterframe.operators.steps import StepGrid, floor_div
 
-# Width of the time slices that bound a segment, in seconds.  One hour keeps
-# each sort task small even for a series holding a large share of all rows,
-# while a month of data makes only ~720 segments per series.
-DEFAULT_SLICE_SECONDS = 3600
+# Width of the time slices that bound a segment, in seconds.  It trades the
+# size of one sort task (a series holding a third of all rows puts a
+# third of each slice's data in one task) against the number of segment
+# summaries (at most one per series and slice).  Five minutes keeps hot-series
+# tasks small while series scraped every 10 s to 5 min still fold 1 to 30
+# samples into each summary.
+DEFAULT_SLICE_SECONDS = 300
 
 
 def _drop(prev: Column, cur: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterframe.functions.timeutil import MICROS, micros
 from meterframe.operators.steps import floor_div
 
-DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_SLICE_SECONDS = 300
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Column, slice_seconds: int = DEFAULT_SLICE_SECONDS,

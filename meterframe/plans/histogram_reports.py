@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterframe.functions.floats import let
 from meterframe.functions.labels import group_labels_json, labels_json
 from meterframe.functions.timeutil import MICROS, micros, time_bucket, to_micros, ts_lit
 from meterframe.operators.counters import window_increase
@@ -394,17 +395,24 @@ def latency_quantile_merged_by_service(spark: SparkSession, root: str, q: float
     per = near.select(group_labels_json("labels", ["service_name"]).alias("labels_json"), "explicit_bounds",
                       F.col("step_time").alias("time"), rates.alias("rates"), total.alias("total"))
     gkeys = ["labels_json", "explicit_bounds", "time"]
-    # Element-wise sums: one row per bucket index (lists are short), summed
-    # per group, then folded back into an ordered list.
-    lens = per.groupBy(*gkeys).agg(F.min(F.size("rates")).alias("n"), F.sum("total").alias("total"))
-    cells = per.select(*gkeys, F.posexplode("rates").alias("i", "r")).groupBy(*gkeys, "i").agg(F.sum("r").alias("r"))
-    folded = cells.join(lens, gkeys).where(F.col("i") < F.col("n")).groupBy(*gkeys, "total").agg(
-        F.array_sort(F.collect_list(F.struct("i", "r"))).alias("cells"))
-    merged = folded.select(*gkeys, "total", F.transform("cells", lambda c: c["r"]).alias("rates"))
-    empty = lens.where(F.col("n") == 0).select(*gkeys, "total", F.array().cast("array<double>").alias("rates"))
-    merged = merged.unionByName(empty)
-    return merged.select(*gkeys, bucket_quantile(q, F.col("rates"), F.col("explicit_bounds"), F.col("total"))
-                         .alias("value"))
+    # Element-wise sums over the shortest list, in two aggregations: one row
+    # per series and bucket index (lists are short), summed per group and
+    # index; then the indexes every series reaches are folded back into a
+    # list.  posexplode_outer gives each series exactly one element at index
+    # 0 (or a null index for an empty list), which carries its total and
+    # counts the group's series.
+    cells = per.select(*gkeys, "total", F.posexplode_outer("rates").alias("i", "r"))
+    first = F.col("i").isNull() | (F.col("i") == 0)
+    by_index = cells.groupBy(*gkeys, "i").agg(
+        F.sum("r").alias("r"), F.count(F.lit(1)).alias("series"),
+        F.sum(F.when(first, F.col("total"))).alias("total"))
+    folded = by_index.groupBy(*gkeys).agg(
+        F.array_sort(F.collect_list(F.struct("i", "r", "series"))).alias("cells"),
+        F.sum(F.when(F.col("i").isNull() | (F.col("i") == 0), F.col("series"))).alias("n_series"),
+        F.sum("total").alias("total"))
+    reached = let(F.struct("cells", "n_series"), lambda s: F.transform(
+        F.filter(s["cells"], lambda c: c["i"].isNotNull() & (c["series"] == s["n_series"])), lambda c: c["r"]))
+    return folded.select(*gkeys, bucket_quantile(q, reached, F.col("explicit_bounds"), F.col("total")).alias("value"))
 
 
 def latency_bucket_rates(spark: SparkSession, root: str, name: str = LATENCY, labels: Mapping[str, str] | None = None,

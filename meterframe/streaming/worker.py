@@ -85,9 +85,11 @@ class PointWorker:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
         checked = validate_points(decode_messages(batch)).persist()
+        with_ids = None
         try:
             good = message_order(checked.where("valid")).withColumn("labels_json", labels_json("labels"))
-            with_ids = self.with_ids(good)
+            # Three outputs read the points with their ids; compute them once.
+            with_ids = self.with_ids(good).persist()
             regs = with_ids.groupBy(*KEY).agg(
                 F.min_by("labels", F.struct("msg_ms", "msg_seq", "type", "description", "unit")).alias("labels"),
                 F.min(F.struct("msg_ms", "msg_seq", "type", "description", "unit")).alias("first"),
@@ -99,6 +101,8 @@ class PointWorker:
                 "rejects": (checked.where(~F.col("valid")).select("message_id", "arrived_at", "data", "reason"), []),
             })
         finally:
+            if with_ids is not None:
+                with_ids.unpersist()
             checked.unpersist()
 
     def start(self, log_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
