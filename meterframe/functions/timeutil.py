@@ -71,11 +71,6 @@ def nanos_text_to_timestamp(c: Column | str) -> Column:
     return F.timestamp_micros(us)
 
 
-def partition_dates(start_us: int, end_us: int) -> tuple[date, date]:
-    """The inclusive range of UTC dates a closed time range touches."""
-    return utc_date(start_us), utc_date(end_us)
-
-
 def time_range_filter(start_us: int | None, end_us: int | None, time_col: str = "time",
                       date_col: str | None = "date") -> Column:
     """Closed range ``start <= time <= end`` plus the matching predicate on the

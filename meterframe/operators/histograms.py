@@ -21,15 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterframe.functions.floats import let, python_float_text
-from meterframe.functions.labels import labels_json
-from meterframe.functions.timeutil import MICROS, micros, time_bucket, ts_lit
+from meterframe.functions.timeutil import MICROS, micros, time_bucket
 from meterframe.operators.ordering import snapshot_order, with_previous
 from meterframe.operators.selection import in_time_range, select_series
 from meterframe.operators.steps import StepGrid, ceil_div, floor_div
 
-COMPONENT_SUFFIXES = {"bucket": "_bucket", "sum": "_sum", "count": "_count"}
-
-
 # ------------------------------------------------------------------ scans
 
 def usable_snapshots(series: DataFrame, histograms: DataFrame, name: str | None = None, labels=None,
@@ -251,15 +247,3 @@ def nearest_per_step(snapshots: DataFrame, grid: StepGrid, carry: Sequence[str]
     best = cand.groupBy("series_id", "k").agg(F.min_by(snap, key).alias("best"))
     return best.select("series_id", grid.step_time(F.col("k")).alias("step_time"), "best.*")
 
-
-def labels_text(df: DataFrame, col: str = "labels") -> DataFrame:
-    return df.withColumn("labels_json", labels_json(col))
-
-
-def window_before(histograms: DataFrame, at_us: int, window_seconds: int) -> DataFrame:
-    """Snapshots with ``at - window <= time <= at``."""
-    return in_time_range(histograms, at_us - window_seconds * MICROS, at_us)
-
-
-def stamp(at_us: int) -> Column:
-    return ts_lit(at_us)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterframe.functions.timeutil import MICROS, micros, to_micros
+from meterframe.functions.timeutil import MICROS, to_micros
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -88,8 +88,3 @@ class StepGrid:
     def all_steps(self) -> Column:
         return F.sequence(F.lit(0), F.lit(self.k_max))
 
-
-def with_step_range(df, grid: StepGrid, time_col: str = "time"):
-    """Add ``k_lo`` and ``k_hi``: the steps whose windows hold each row."""
-    us = micros(time_col)
-    return df.withColumn("k_lo", grid.first_step(us)).withColumn("k_hi", grid.last_step(us))

@@ -42,7 +42,7 @@ from meterframe.operators.histograms import (
 )
 from meterframe.operators.results import result_name
 from meterframe.operators.sampling import downsample_last, latest_at
-from meterframe.operators.selection import in_time_range, restrict_to, select_series
+from meterframe.operators.selection import in_time_range, restrict_to
 from meterframe.operators.steps import StepGrid
 from meterframe.sources.tables import MetricTables
 

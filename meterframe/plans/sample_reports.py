@@ -11,13 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterframe.functions.labels import labels_json
-from meterframe.functions.timeutil import to_micros
 from meterframe.operators.aggregation import aggregate_across
 from meterframe.operators.counters import raw_increase, step_window_samples, window_increase
-from meterframe.operators.results import result_name, to_matrix, to_vector
+from meterframe.operators.results import to_matrix, to_vector
 from meterframe.operators.sampling import downsample_last, latest_at
 from meterframe.operators.selection import in_time_range, restrict_to, select_series
 from meterframe.operators.steps import StepGrid

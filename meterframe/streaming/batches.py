@@ -61,10 +61,3 @@ class BatchStore:
         full = f"{schema}, batch bigint, attempt string"
         rows = spark.read.schema(full).parquet(self.path(table))
         return rows.join(self.committed(spark), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-
-    def has_commits(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS)).schema
-            return True
-        except Exception:
-            return False

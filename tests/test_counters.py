@@ -6,7 +6,6 @@ from datetime import datetime, timedelta, timezone
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from meterframe.operators.counters import raw_increase, step_window_samples, window_increase
 from meterframe.operators.steps import StepGrid

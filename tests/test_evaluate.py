@@ -3,7 +3,6 @@ against the lower-level operators or against a brute-force computation."""
 
 import json
 import math
-import os
 from datetime import datetime, timezone
 
 import duckdb

@@ -1,6 +1,5 @@
 """Column functions: float text, label maps, attribute text, time buckets."""
 
-import math
 import struct
 from datetime import datetime, timezone
 

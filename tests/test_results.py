@@ -2,7 +2,6 @@
 epoch seconds, values as Python prints them."""
 
 import json
-import math
 
 from tests.oracle import duck
 from meterframe.plans import sample_reports as sr
