@@ -32,7 +32,7 @@ from meterframe.operators.histograms import (
 from meterframe.operators.selection import select_series
 from meterframe.operators.steps import StepGrid
 from meterframe.plans.evaluate import instant_query, quantile_per_step
-from meterframe.plans.sqlbits import canon, us
+from meterframe.plans.sqlbits import canon, rate_cte, us
 from meterframe.sources.tables import MetricTables
 
 LATENCY = "http_server_duration_seconds"
@@ -430,3 +430,25 @@ def latency_bucket_rates(spark: SparkSession, root: str, name: str = LATENCY, la
     rates = window_increase(rows.select("series_id", "labels_json", "time", "value"), grid,
                             keys=["series_id", "labels_json"], rate=True)
     return rates.select(F.lit(f"{name}_bucket").alias("name"), "labels_json", "time", "value")
+
+
+def latency_sum_rate(spark: SparkSession, root: str) -> DataFrame:
+    """``rate(http_server_duration_seconds_sum[1h])`` hourly over the month:
+    seconds of request time spent per second, per gateway series, computed on
+    the ``_sum`` component sampled at its snapshot times."""
+    from meterframe.plans.evaluate import range_query
+    t = MetricTables.load(spark, root)
+    return range_query(t, f"{LATENCY}_sum", MONTH_START, MONTH_END, 3600, labels=GATEWAY, function="rate",
+                       lookback=3600).select("name", "labels_json", "time", "value")
+
+
+LATENCY_SUM_RATE_SQL = f"""
+WITH {_USABLE},
+samples AS (
+  SELECT {canon('labels')} AS lj, epoch_us(time) AS us, sum AS v FROM usable
+  WHERE json_extract_string(labels, '$.service_name') = 'gateway'
+),
+{rate_cte('samples', MONTH_START, MONTH_END, 3600, 3600, keys='lj')}
+SELECT 'rate(http_server_duration_seconds_sum)' AS name, lj AS labels_json, make_timestamp(g) AS time, value
+FROM per_series
+"""

@@ -354,3 +354,22 @@ SELECT 'max(process_resident_memory_bytes)' AS name, {group_json('s.labels', 'ho
 FROM ds JOIN metric_series s USING (series_id)
 GROUP BY ALL
 """
+
+
+def request_increase_by_service(spark: SparkSession, root: str) -> DataFrame:
+    """``sum(increase(http_server_requests_total[1h])) by (service_name)`` hourly
+    over the month: requests handled per service in each trailing hour."""
+    from meterframe.plans.evaluate import range_query
+    t = MetricTables.load(spark, root)
+    return range_query(t, REQUESTS, MONTH_START, MONTH_END, 3600, function="increase", lookback=3600,
+                       agg="sum", by=["service_name"]).select("name", "labels_json", "time", "value")
+
+
+REQUEST_INCREASE_BY_SERVICE_SQL = f"""
+WITH {_counter_samples_sql("s.name = 'http_server_requests_total'")},
+{rate_cte('samples', MONTH_START, MONTH_END, 3600, 3600, rate=False)}
+SELECT 'sum(increase(http_server_requests_total))' AS name, {group_json('s.labels', 'service_name')} AS labels_json,
+       make_timestamp(g) AS time, sum(value) AS value
+FROM per_series JOIN metric_series s USING (series_id)
+GROUP BY ALL
+"""
