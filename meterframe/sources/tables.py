@@ -18,7 +18,6 @@ pruning and filter pushdown keep working.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,13 +35,17 @@ MESSAGES = "point_messages"
 DELETIONS = "series_deletions"
 
 
-def table_path(root: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system the path names."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of a table under a folder: ``<root>/<name>.parquet`` when it
     exists as such, else ``<root>/<name>``."""
-    p = os.path.join(root, f"{name}.parquet")
-    if root.startswith(("/", "file:")) and not os.path.exists(p.replace("file:", "")):
-        return os.path.join(root, name)
-    return p
+    p = f"{root.rstrip('/')}/{name}.parquet"
+    return p if path_exists(spark, p) else f"{root.rstrip('/')}/{name}"
 
 
 def _typed(df: DataFrame, column: str, target: DataType, ddl: str) -> DataFrame:
@@ -69,19 +72,19 @@ def histograms_frame(df: DataFrame) -> DataFrame:
 
 
 def read_series(spark: SparkSession, root: str) -> DataFrame:
-    return series_frame(spark.read.parquet(table_path(root, SERIES)))
+    return series_frame(spark.read.parquet(table_path(spark, root, SERIES)))
 
 
 def read_values(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, VALUES))
+    return spark.read.parquet(table_path(spark, root, VALUES))
 
 
 def read_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return histograms_frame(spark.read.parquet(table_path(root, HISTOGRAMS)))
+    return histograms_frame(spark.read.parquet(table_path(spark, root, HISTOGRAMS)))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 @dataclass(frozen=True)

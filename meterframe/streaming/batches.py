@@ -17,6 +17,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterframe.sources.tables import path_exists
+
 COMMITS = "_commits"
 COMMIT_SCHEMA = "batch bigint, attempt string, committed_us bigint"
 
@@ -59,5 +61,7 @@ class BatchStore:
         ``batch`` and ``attempt``).
         """
         full = f"{schema}, batch bigint, attempt string"
+        if not (path_exists(spark, self.path(COMMITS)) and path_exists(spark, self.path(table))):
+            return spark.createDataFrame([], schema)
         rows = spark.read.schema(full).parquet(self.path(table))
         return rows.join(self.committed(spark), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
