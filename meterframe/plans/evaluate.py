@@ -97,8 +97,9 @@ def _resolved(series: DataFrame, metric: str) -> DataFrame:
 def _select(series: DataFrame, metric: str, labels) -> tuple[DataFrame, set[str]]:
     """Resolved series matching the labels, and the paths they take.  A
     component of a histogram hides series of the full name."""
-    sel = _resolved(series, metric).where(contains_labels("labels", labels))
-    paths = _paths(sel)
+    resolved = _resolved(series, metric)
+    paths = _paths(resolved)  # decided by name alone, before the label filter
+    sel = resolved.where(contains_labels("labels", labels))
     if "component" in paths:
         return sel.where(F.col("path") == "component"), {"component"}
     return sel, paths
