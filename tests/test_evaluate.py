@@ -171,3 +171,13 @@ def test_quantile_merged_by_matches_brute_force(spark, sf001):
     bad = [(k, got[k], want[k], brute[k]) for k in got
            if not math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12)]
     assert not bad, bad[:2]
+
+
+def test_histogram_component_hides_counter_of_the_full_name(tables):
+    hist_labels = {r.labels_json for r in tables.series.where("name = 'rpc_latency' AND type = 'histogram'")
+                   .select(F.to_json(F.map_from_entries(F.array_sort(F.map_entries("labels")))).alias("labels_json"))
+                   .collect()}
+    counters = tables.series.where("name = 'rpc_latency_count' AND type = 'counter'").count()
+    assert hist_labels and counters  # both kinds are in the catalog
+    rows = range_query(tables, "rpc_latency_count", "2026-02-02", "2026-03-02", 3600).collect()
+    assert rows and {r.labels_json for r in rows} <= hist_labels
