@@ -111,3 +111,22 @@ def test_step_window_samples_shares_edges(spark):
     pairs = sorted((int(r.step_time.timestamp() - T0.timestamp()), int(r.time.timestamp() - T0.timestamp()))
                    for r in out)
     assert pairs == [(0, 0), (60, 0), (60, 60), (120, 60), (120, 61), (120, 61)]
+
+
+def test_results_do_not_depend_on_row_order_or_partitioning(spark):
+    rng = random.Random(3)
+    rows = []
+    for sid in range(3):
+        v = 0.0
+        for i in range(400):
+            v = 0.0 if rng.random() < 0.02 else v + rng.random()
+            rows.append((sid, rng.randint(0, 4 * 3600), v))
+    rng.shuffle(rows)
+    a = _frame(spark, rows)
+    b = _frame(spark, list(reversed(rows))).repartition(7)
+    start = int(T0.timestamp() * 1e6)
+    grid = StepGrid(start, start + 4 * 3600_000_000, 900, 1800)
+    ra = sorted((r.series_id, r.time, r.value) for r in window_increase(a, grid).collect())
+    rb = sorted((r.series_id, r.time, r.value) for r in window_increase(b, grid, slice_seconds=120).collect())
+    assert [x[:2] for x in ra] == [x[:2] for x in rb]
+    assert all(math.isclose(x[2], y[2], rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(ra, rb))
