@@ -193,15 +193,18 @@ def snapshot_quantiles(spark: SparkSession, root: str, q: float = 0.9) -> DataFr
 
 
 def _quantile_sql(q: float, counts: str = "counts", bounds: str = "bounds", total: str = "count") -> str:
-    """DuckDB expression for the bucket quantile rule."""
+    """DuckDB expression for the bucket quantile rule.  The target ``q × total``
+    is a double product, as in the operator (a bare ``0.9`` is a DECIMAL in
+    DuckDB and would make it exact)."""
+    target = f"(CAST({q} AS DOUBLE) * CAST({total} AS DOUBLE))"
     cum = f"list_transform(range(1, len({counts}) + 1), lambda j: list_sum({counts}[1:j]))"
-    idx = f"list_position(list_transform({cum}, lambda c: c >= {q} * {total}), true)"
+    idx = f"list_position(list_transform({cum}, lambda c: c >= {target}), true)"
     return f"""(CASE WHEN {total} = 0 OR {q} < 0 OR {q} > 1 THEN 0.0
   WHEN {idx} IS NULL OR {idx} > len({bounds}) THEN {bounds}[len({bounds})]
   ELSE (CASE WHEN {counts}[{idx}] <= 0 THEN (CASE WHEN {idx} = 1 THEN 0.0 ELSE {bounds}[{idx} - 1] END)
         ELSE (CASE WHEN {idx} = 1 THEN 0.0 ELSE {bounds}[{idx} - 1] END)
              + ({bounds}[{idx}] - (CASE WHEN {idx} = 1 THEN 0.0 ELSE {bounds}[{idx} - 1] END))
-               * ({q} * {total} - (CASE WHEN {idx} = 1 THEN 0 ELSE list_sum({counts}[1:{idx} - 1]) END))
+               * ({target} - (CASE WHEN {idx} = 1 THEN 0 ELSE list_sum({counts}[1:{idx} - 1]) END))
                / {counts}[{idx}] END) END)"""
 
 
