@@ -144,3 +144,15 @@ class PointWorker:
         old = known.select("series_id", "name", "labels", "labels_json", "explicit_bounds", "type", "description",
                            "unit", F.lit(False).alias("is_new"))
         return old.unionByName(new_rows)
+
+    def id_clashes(self, spark: SparkSession) -> DataFrame:
+        """Series ids that more than one key of the merged catalog carries.
+
+        Batches give a new key the hash of the key, re-hashed only when it
+        clashes with an existing catalog id; two new keys first seen in
+        different batches are not compared, so this audit lists any id they
+        happen to share (expected empty: about n^2 / 2^65 for n new keys).
+        """
+        cat = self.merged_catalog(spark)
+        dup = cat.groupBy("series_id").agg(F.count(F.lit(1)).alias("keys")).where(F.col("keys") > 1)
+        return cat.join(dup.select("series_id"), "series_id", "left_semi")

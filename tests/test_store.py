@@ -97,5 +97,6 @@ def test_worker_replay_adds_nothing(spark):
     a = sorted(tuple(r) for r in clean.values(spark).collect())
     b = sorted(tuple(r) for r in crashed.values(spark).collect())
     assert a == b
+    assert clean.id_clashes(spark).count() == 0 and crashed.id_clashes(spark).count() == 0
     n = clean.merged_catalog(spark).where(F.col("name") == "n").first()
     assert n.description == "first"  # earliest message wins whatever the batch order
