@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -32,53 +33,63 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # takes one pass per merge, which would be quadratic for them.
 LONG_WORD = 256
 CELLS = 1 << 20  # of one matrix
-KNOWN_WORDS = 400_000  # kept per worker; bounds its memory
-TEXT_SLICE = 4 << 20  # characters split into words at a time
+KNOWN_WORDS = 150_000  # looked up rather than merged; more than these are forgotten, which bounds a worker's memory
+TEXT_SLICE = 1 << 20  # characters split into words at a time
+
+
+def read_tokens(ranks_file: bytes) -> dict[bytes, int]:
+    """Ranks by token, from lines of a base64 token, a space and its rank."""
+    return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in ranks_file.splitlines() if x)}
+
+
+def in_slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Texts in groups of up to TEXT_SLICE characters, or one longer text; null becomes empty."""
+    group, size = [], 0
+    for text in texts:
+        text = text or ""
+        if group and size + len(text) > TEXT_SLICE:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
 
 
 class ByteBpe:
-    """Encoder and decoder for one file of ranks (base64 token, space, rank)."""
+    """Encoder for one file of ranks."""
 
     def __init__(self, ranks_file: bytes, split_pattern: str = SPLIT_PATTERN):
-        rows = (line.split() for line in ranks_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in rows}
-        self.tokens = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            self.tokens[rank] = token
+        self.ranks = read_tokens(ranks_file)
         self._split = regex.compile(split_pattern)
         self._byte = np.full(256, -1, np.int32)
         for token, rank in self.ranks.items():
             if len(token) == 1:
                 self._byte[token[0]] = rank
-        pairs = [
-            (self.ranks[token[:i]], self.ranks[token[i:]], rank)
-            for token, rank in self.ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in self.ranks and token[i:] in self.ranks
-        ]
-        left, right, rank = np.array(pairs, np.int64).reshape(-1, 3).T
-        self._table = MergeTable(left, right, rank, rank)
+        self._table = MergeTable(*self._pairs())
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def _pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Every way to put a token together from two others."""
+        left, right, rank = array("q"), array("q"), array("q")
+        for token, whole in self.ranks.items():
+            for i in range(1, len(token)):
+                if (a := self.ranks.get(token[:i])) is not None and (b := self.ranks.get(token[i:])) is not None:
+                    left.append(a)
+                    right.append(b)
+                    rank.append(whole)
+        rank = np.array(rank, np.int64)
+        return np.array(left, np.int64), np.array(right, np.int64), rank, rank
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        at = 0
-        while at < len(texts):
-            end, size = at, 0
-            while end < len(texts) and (end == at or size + len(texts[end] or "") <= TEXT_SLICE):
-                size += len(texts[end] or "")
-                end += 1
-            words = [self._split.findall(text) if text else [] for text in texts[at:end]]
+        for group in in_slices(texts):
+            words = [self._split.findall(text) for text in group]
             if len(self._known) > KNOWN_WORDS:
                 self._known.clear()
-            new = set().union(*words) - self._known.keys()
-            self._learn(list(new))
+            self._learn(list(set().union(*words) - self._known.keys()))
             for found in words:
                 yield b"".join(map(self._known.__getitem__, found))
-            at = end
-
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
     def _learn(self, words: list[str]) -> None:
         by_length: dict[int, list[tuple[str, bytes]]] = {}
@@ -160,6 +171,19 @@ def _model(ranks_file: bytes, split_pattern: str) -> ByteBpe:
     return ByteBpe(ranks_file, split_pattern)
 
 
+@lru_cache(maxsize=2)
+def _tokens(ranks_file: bytes) -> list[bytes]:
+    ranks = read_tokens(ranks_file)
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def join_tokens(ids: np.ndarray, ranks_file: bytes) -> bytes:
+    return b"".join(map(_tokens(ranks_file).__getitem__, ids.tolist()))
+
+
 def read_vocabulary(path: str) -> bytes:
     """A vocabulary file's bytes, read once by the program that builds the plan and sent along with it."""
     with open(path, "rb") as file:
@@ -174,25 +198,24 @@ def encode(spark: SparkSession, text: Column, ranks_path: str, split_pattern: st
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(ranks_file.value, split_pattern)
         for batch in texts:
-            found = list(model.encode(batch.to_pylist()))
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
+            data, ends = bytearray(), [0]
+            for found in model.encode(text.as_py() for text in batch):
+                data += found
+                ends.append(len(data) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(data, "<i4")))
 
     return ids(text)
 
 
-def decode(spark: SparkSession, ids: Column, ranks_path: str, split_pattern: str = SPLIT_PATTERN) -> Column:
+def decode(spark: SparkSession, ids: Column, ranks_path: str) -> Column:
     """Bytes that an array of token ids stands for; null for null."""
     ranks_file = spark.sparkContext.broadcast(read_vocabulary(ranks_path))
 
     @F.arrow_udf(BinaryType())
     def data(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _model(ranks_file.value, split_pattern)
         for batch in lists:
             yield pa.array(
-                [model.decode(row.values.to_numpy(zero_copy_only=False)) if row.is_valid else None for row in batch],
-                pa.binary(),
-            )
+                [join_tokens(row.values.to_numpy(zero_copy_only=False), ranks_file.value) if row.is_valid else None for row in batch],
+                pa.binary())
 
     return data(ids)

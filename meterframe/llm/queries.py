@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterframe.llm import byte_bpe, language, packing, quality, token_count
+from meterframe.llm import (
+    byte_bpe,
+    language,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    substring_dedup,
+    surrogates,
+    token_count,
+    vector_search,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +87,30 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(documents(spark, folder), vocabulary("byte_bpe_50k.json"))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_personal_data(spark: SparkSession, folder: str, key: str = "surrogate key") -> DataFrame:
+    """Every document with its personal data replaced by surrogates.  Keep the real key secret."""
+    return surrogates.replace_personal_data(documents(spark, folder), key)
+
+
+def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    return line_dedup.remove_common_lines(documents(spark, folder))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many were removed as parts of repeated passages, and a digest of the rest."""
+    return substring_dedup.remove_repeated(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, and its number of links."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
+    return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,7 +26,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from meterframe.llm.byte_bpe import KNOWN_WORDS, TEXT_SLICE, read_vocabulary
+from meterframe.llm.byte_bpe import KNOWN_WORDS, in_slices, read_vocabulary
 from meterframe.llm.merge_table import NO_MERGE, MergeTable
 
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"""
@@ -59,24 +59,16 @@ class WordCounter:
         self._word = regex.compile(WORD_PATTERN)
         self._known: dict[str, int] = {}
 
-    def count(self, texts: list[str | None]) -> Iterator[int]:
+    def count(self, texts: Iterable[str | None]) -> Iterator[int]:
         """Tokens of each text."""
-        at = 0
-        while at < len(texts):
-            end, size, words, special = at, 0, [], []
-            while end < len(texts) and (end == at or size + len(texts[end] or "") <= TEXT_SLICE):
-                text = texts[end] or ""
-                parts = self._added.split(text) if self._added else [text]
-                words.append([word for part in parts for word in self._word.findall(self._normalise(part))])
-                special.append(len(parts) - 1)
-                size += len(text)
-                end += 1
+        for group in in_slices(texts):
+            parts = [self._added.split(text) if self._added else [text] for text in group]
+            words = [[word for part in text for word in self._word.findall(self._normalise(part))] for text in parts]
             if len(self._known) > KNOWN_WORDS:
                 self._known.clear()
             self._learn(list(set().union(*words) - self._known.keys()))
-            for found, more in zip(words, special, strict=True):
-                yield sum(map(self._known.__getitem__, found)) + more
-            at = end
+            for found, text in zip(words, parts, strict=True):
+                yield sum(map(self._known.__getitem__, found)) + len(text) - 1
 
     @staticmethod
     def _normalise(text: str) -> str:
@@ -140,6 +132,6 @@ def token_count(spark: SparkSession, text: Column, vocabulary_path: str) -> Colu
     def tokens(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(vocabulary.value)
         for batch in texts:
-            yield pa.array(list(counter.count(batch.to_pylist())), pa.int64())
+            yield pa.array(list(counter.count(text.as_py() for text in batch)), pa.int64())
 
     return tokens(text)
