@@ -14,7 +14,7 @@ one anchor form a passage.  Equal text is cut alike wherever it stands.
 All copies go, the first included: what stays is text that stands in one place
 only.  Windows never cross documents.  Null and empty texts have no words.  Rows
 with the same id are taken as copies of one document; rows with a null id are
-compared but never changed.
+not compared, and nothing is removed from them.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """One row per document with repeated windows: the id and ``spans``, an array of first word and number of windows."""
     if not ANCHOR <= window <= 64:
         raise ValueError(f"a window has {ANCHOR} to 64 words")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")).where("id is not null")
     id_type = docs.schema[id_column].dataType
     fields = [StructField(c, LongType()) for c in ("anchor", "passage", "first", "windows")]
 
@@ -80,7 +80,8 @@ def repeated_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 at += len(sizes)
 
     cuts = stored(texts.mapInArrow(cut, StructType([StructField("id", id_type), *fields])), "passages")
-    twice = cuts.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written, so that the join below can split the rows of a very common anchor.
+    twice = stored(cuts.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
     shared = stored(cuts.join(twice, "anchor", "left_semi"), "shared-passages")
 
     known = shared.groupBy("anchor", "passage").agg(

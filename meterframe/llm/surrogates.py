@@ -9,7 +9,8 @@ consonant sound, punctuation stays.  A name keeps its title and last letter,
 which carry the gender.  Addresses are moved to ranges reserved for examples.
 
 Two values never share a surrogate, and no surrogate is a value found in the
-texts: candidates that clash are drawn again until none does.
+texts: candidates that clash are drawn again until none does.  Where a short
+format runs out of free surrogates, they get longer.
 
 Only Spark's own functions are used.  Null and empty texts stay as they are.
 """
@@ -33,6 +34,7 @@ PATTERNS = {
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 HINT = r"[0-9]{2}|@|\b(?:M[rs]|Dr|Mme|Sr|Herr|Frau|Madame|Monsieur|Señor|Господин|Госпожа)"
+STRICT_ATTEMPTS = 4  # draws before a surrogate may be longer than its value
 #: Sounds that replace each other.
 SOUNDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 
@@ -75,7 +77,7 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.when(kind == "email", F.lower(value)).otherwise(value), attempt), 256)
     sounds = _same_sounds(value, digest)
     hexadecimal = F.substring(F.repeat(digest, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value))
-    return (
+    made = (
         F.when(kind == "email", F.concat(F.substring_index(sounds, "@", 1), F.lit("@"), F.substring(digest, 1, 6), F.lit(".example.com")))
         .when(kind == "ip", F.concat_ws(".", 240 + _number(digest, 0) % 15, *[_number(digest, i) % 256 for i in (1, 2, 3)]))
         .when(kind == "secret", F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
@@ -83,6 +85,8 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
         .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+[0-9]+", 0), F.substring(sounds, F.length(F.regexp_extract(value, r"^\+[0-9]+", 0)) + 1, F.length(value))))
         .otherwise(sounds)
     )
+    # Short values may have fewer surrogates of their format than there are values.
+    return F.when(attempt < STRICT_ATTEMPTS, made).otherwise(F.concat_ws("-", made, F.right(digest, attempt)))
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
