@@ -229,7 +229,8 @@ def nearest_per_step(snapshots: DataFrame, grid: StepGrid, carry: Sequence[str]
     ``series_id``, ``step_time``, the snapshot columns and ``carry``.
     """
     if grid.k_max < 0:
-        return snapshots.limit(0)
+        return snapshots.where(F.lit(False)).select(
+            "series_id", F.col("time").alias("step_time"), "time", "count", "sum", "bucket_counts", *carry)
     us = micros("time")
     reach = 3 * grid.step_us // 2
     rel = us - F.lit(grid.start_us)

@@ -60,14 +60,22 @@ def _check(function, agg, quantile):
         raise ValueError("quantile must be a number")
 
 
-def _finish(samples: DataFrame, name: str, agg: str | None, by: Sequence[str]) -> DataFrame:
-    """Aggregate when asked, then give every row the result name."""
+def _finish(samples: DataFrame, metric: str, function: str | None, agg: str | None, by: Sequence[str]) -> DataFrame:
+    """Aggregate when asked, and name the rows: aggregates after the query,
+    other rows after their own series, so that components stay apart."""
     if agg is not None:
         out = aggregate_across(samples, agg, by)
         out = out.withColumn("labels", F.from_json("labels_json", "map<string,string>"))
+        name = F.lit(result_name(metric, function, agg))
     else:
         out = samples.withColumn("labels_json", labels_json("labels"))
-    return out.select(F.lit(name).alias("name"), "labels", "labels_json", "time", "value")
+        name = F.concat(F.lit(f"{function}("), "name", F.lit(")")) if function else F.col("name")
+    return out.select(name.alias("name"), "labels", "labels_json", "time", "value")
+
+
+def _quantile_metric(metric: str) -> str:
+    """The histogram that a quantile query names, usually by its buckets."""
+    return (metric or "").removesuffix("_bucket")
 
 
 def _resolved(series: DataFrame, metric: str) -> DataFrame:
@@ -113,7 +121,7 @@ def _paths(sel: DataFrame) -> set[str]:
 
 
 def _empty_samples(spark) -> DataFrame:
-    return spark.createDataFrame([], "labels map<string,string>, time timestamp, value double")
+    return spark.createDataFrame([], "name string, labels map<string,string>, time timestamp, value double")
 
 
 def _union(parts: list[DataFrame], spark) -> DataFrame:
@@ -150,22 +158,21 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
     _check(function, agg, quantile)
     t_us = to_micros(at)
     spark = tables.series.sparkSession
-    name = result_name(metric, function, agg)
 
     if quantile is not None:
-        q = _quantile_instant(tables, metric, labels, t_us, quantile, function, lookback)
-        return _finish(q, name, agg, by)
+        q = _quantile_instant(tables, _quantile_metric(metric), labels, t_us, quantile, function, lookback)
+        return _finish(q.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
     if _NUMBER.match(metric or ""):
         lit = spark.range(1).select(F.create_map().cast("map<string,string>").alias("labels"),
                                     ts_lit(t_us).alias("time"), F.lit(float(metric)).alias("value"))
-        return _finish(lit, metric, None, ())
+        return _finish(lit.withColumn("name", F.lit(metric)), metric, None, None, ())
 
     if metric == "up":
         up = spark.range(1).select(F.create_map(*[x for kv in (labels or {}).items() for x in map(F.lit, kv)])
                                    .cast("map<string,string>").alias("labels"),
                                    ts_lit(t_us).alias("time"), F.lit(1.0).alias("value"))
-        return _finish(up, name, agg, by)
+        return _finish(up.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
     sel, paths = _select(tables.series, metric, labels)
     has_hist = bool(paths & {"histogram", "component"})
@@ -180,11 +187,11 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
                 snaps = newest_in_window(snaps, extra=("name", "labels", "le_text", "component"))
             comp = _component_filter(component_rows(snaps.withColumn("time", ts_lit(t_us))).join(
                 hist_sel.select("series_id", "component"), "series_id"))
-            parts.append(comp.select("labels", "time", "value"))
+            parts.append(comp.select("name", "labels", "time", "value"))
         if "samples" in paths:
             latest = latest_at(restrict_to(tables.values, plain_sel), t_us)
-            parts.append(latest.join(plain_sel.select("series_id", "labels"), "series_id")
-                         .select("labels", ts_lit(t_us).alias("time"), "value"))
+            parts.append(latest.join(plain_sel.select("series_id", "name", "labels"), "series_id")
+                         .select("name", "labels", ts_lit(t_us).alias("time"), "value"))
     else:
         grid = StepGrid(t_us, t_us, 1, lookback)
         if has_hist:
@@ -193,9 +200,9 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
             counters = plain_sel.where(F.col("type") == "counter")
             samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
             rates = window_increase(samples, grid, rate=function == "rate")
-            parts.append(rates.join(counters.select("series_id", "labels"), "series_id")
-                         .select("labels", "time", "value"))
-    return _finish(_union(parts, spark), name, agg, by)
+            parts.append(rates.join(counters.select("series_id", "name", "labels"), "series_id")
+                         .select("name", "labels", "time", "value"))
+    return _finish(_union(parts, spark), metric, function, agg, by)
 
 
 def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, grid: StepGrid, function: str) -> DataFrame:
@@ -205,9 +212,9 @@ def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, grid:
                              series_cols=("name", "labels", "le_text", "component"))
     comp = _component_filter(component_rows(snaps).join(hist_sel.select("series_id", "component"), "series_id"))
     comp = comp.withColumn("labels_json", labels_json("labels"))
-    rates = window_increase(comp.select("series_id", "labels_json", "time", "value"), grid,
-                            keys=["series_id", "labels_json"], rate=function == "rate")
-    return rates.select(F.from_json("labels_json", "map<string,string>").alias("labels"), "time", "value")
+    rates = window_increase(comp.select("series_id", "name", "labels_json", "time", "value"), grid,
+                            keys=["series_id", "name", "labels_json"], rate=function == "rate")
+    return rates.select("name", F.from_json("labels_json", "map<string,string>").alias("labels"), "time", "value")
 
 
 def _quantile_instant(tables, metric, labels, t_us, q, function, lookback) -> DataFrame:
@@ -245,18 +252,17 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
     if _NUMBER.match(metric or ""):
         raise ValueError("a numeric literal is an instant query only")
     grid = StepGrid.of(start, end, step, lookback)
-    name = result_name(metric, function, agg)
     spark = tables.series.sparkSession
 
     if quantile is not None:
-        q = quantile_per_step(tables, grid, metric, labels, quantile, function is not None)
-        return _finish(q, name, agg, by)
+        q = quantile_per_step(tables, grid, _quantile_metric(metric), labels, quantile, function is not None)
+        return _finish(q.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
     if metric == "up":
         steps = spark.range(grid.k_max + 1).select(grid.step_time(F.col("id")).alias("time"))
         up = steps.select(F.create_map(*[x for kv in (labels or {}).items() for x in map(F.lit, kv)])
                           .cast("map<string,string>").alias("labels"), "time", F.lit(1.0).alias("value"))
-        return _finish(up, name, agg, by)
+        return _finish(up.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
     sel, paths = _select(tables.series, metric, labels)
     has_hist = bool(paths & {"histogram", "component"})
@@ -272,12 +278,12 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
             else:
                 comp = component_rows(snaps, time_expr=time_bucket("time", step))
             comp = _component_filter(comp.join(hist_sel.select("series_id", "component"), "series_id"))
-            parts.append(comp.select("labels", "time", "value"))
+            parts.append(comp.select("name", "labels", "time", "value"))
         if "samples" in paths:
             rows = restrict_to(in_time_range(tables.values, grid.start_us, grid.end_us), plain_sel)
             ds = downsample_last(rows, step)
-            parts.append(ds.join(plain_sel.select("series_id", "labels"), "series_id")
-                         .select("labels", F.col("bucket_time").alias("time"), "value"))
+            parts.append(ds.join(plain_sel.select("series_id", "name", "labels"), "series_id")
+                         .select("name", "labels", F.col("bucket_time").alias("time"), "value"))
     else:
         if has_hist:
             parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
@@ -285,9 +291,9 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
             counters = plain_sel.where(F.col("type") == "counter")
             samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
             rates = window_increase(samples, grid, rate=function == "rate")
-            parts.append(rates.join(counters.select("series_id", "labels"), "series_id")
-                         .select("labels", "time", "value"))
-    return _finish(_union(parts, spark), name, agg, by)
+            parts.append(rates.join(counters.select("series_id", "name", "labels"), "series_id")
+                         .select("name", "labels", "time", "value"))
+    return _finish(_union(parts, spark), metric, function, agg, by)
 
 
 def quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str, labels, q: float,

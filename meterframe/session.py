@@ -9,6 +9,7 @@ job removes anything it did not create.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +35,16 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables."""
+    """The shared folder for checkpoints and written tables; required on a cluster."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
+    master = spark.sparkContext.master
+    if not root and master.startswith("local") and not master.startswith("local-cluster"):
+        # One machine runs everything, so any of its folders is shared.
+        root = tempfile.mkdtemp(prefix="meterframe-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a shared folder "

@@ -1,10 +1,10 @@
 """Idempotent per-batch outputs for ``foreachBatch`` sinks.
 
 A streaming batch can run more than once: after a failure Spark replays the
-last batch whose offsets were not committed.  Every run of batch ``N`` appends
+last batch whose offsets were not committed.  Every run of a query's batch ``N`` appends
 its rows under a fresh attempt partition ``batch=N/attempt=<id>`` of each
 table and, only when every table is written, appends one commit record.
-Readers keep exactly one committed attempt per batch (a semi-join against the
+Readers keep exactly one committed attempt per query and batch (a semi-join against the
 commit records, which also prunes partitions), so a replay adds nothing, a
 run that died mid-write is never read, and nothing is deleted or overwritten.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from meterframe.sources.tables import path_exists
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = "batch bigint, attempt string, committed_us bigint"
+COMMIT_SCHEMA = "query string, batch bigint, attempt string, committed_us bigint"
 
 
 class BatchStore:
@@ -32,9 +32,12 @@ class BatchStore:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def write_batch(self, batch_id: int, tables: dict[str, tuple[DataFrame, list[str]]]) -> str:
+    def write_batch(self, query: str, batch_id: int, tables: dict[str, tuple[DataFrame, list[str]]]) -> str:
         """Append every table of one batch run, then commit the run.
 
+        ``query`` is the streaming query's id, which lives as long as its
+        checkpoint; each checkpoint counts its batches from 0.
+
         ``tables`` maps a table name to ``(frame, extra partition columns)``.
         Returns the attempt id.
         """
@@ -45,14 +48,14 @@ class BatchStore:
             tagged = df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
             tagged.write.mode("append").partitionBy("batch", "attempt", *partition_by).parquet(self.path(name))
         if spark is not None:
-            spark.createDataFrame([(int(batch_id), attempt, int(time.time() * 1e6))], COMMIT_SCHEMA) \
+            spark.createDataFrame([(query, int(batch_id), attempt, int(time.time() * 1e6))], COMMIT_SCHEMA) \
                 .coalesce(1).write.mode("append").parquet(self.path(COMMITS))
         return attempt
 
     def committed(self, spark: SparkSession) -> DataFrame:
-        """One committed attempt per batch (the first to commit)."""
+        """One committed attempt per query and batch (the first to commit)."""
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS))
-        return commits.groupBy("batch").agg(F.min_by("attempt", "committed_us").alias("attempt"))
+        return commits.groupBy("query", "batch").agg(F.min_by("attempt", "committed_us").alias("attempt"))
 
     def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
         """Rows of ``table`` from committed batch runs only.

@@ -94,7 +94,8 @@ class PointWorker:
                 F.min_by("labels", F.struct("msg_ms", "msg_seq", "type", "description", "unit")).alias("labels"),
                 F.min(F.struct("msg_ms", "msg_seq", "type", "description", "unit")).alias("first"),
             )
-            self.store.write_batch(batch_id, {
+            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+            self.store.write_batch(query, batch_id, {
                 "metric_values": (value_rows(with_ids), ["date"]),
                 "metric_histograms": (snapshot_rows(with_ids), ["date"]),
                 "registrations": (regs, []),

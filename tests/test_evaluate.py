@@ -51,8 +51,7 @@ def test_instant_plain_latest_and_names(tables):
 
 def test_histogram_component_shapes(tables):
     whole = instant_query(tables, "http_server_duration_seconds", T, window=3600).collect()
-    names = {r.labels_json and r.name for r in whole}
-    assert names == {"http_server_duration_seconds"}
+    assert {r.name for r in whole} == {f"http_server_duration_seconds_{c}" for c in ("bucket", "sum", "count")}
     counts = instant_query(tables, "http_server_duration_seconds_count", T, window=3600).collect()
     assert 0 < len(counts) < len(whole)
     # latest_only keeps one snapshot per series, so timestamps do not repeat
@@ -181,3 +180,27 @@ def test_histogram_component_hides_counter_of_the_full_name(tables):
     assert hist_labels and counters  # both kinds are in the catalog
     rows = range_query(tables, "rpc_latency_count", "2026-02-02", "2026-03-02", 3600).collect()
     assert rows and {r.labels_json for r in rows} <= hist_labels
+
+
+def test_rates_of_a_whole_histogram_keep_its_components_apart(tables):
+    grid = dict(start="2026-02-10", end="2026-02-10 03:00", step=3600, function="rate", lookback=3600)
+    whole = {(r.name, r.labels_json, r.time): r.value for r in range_query(tables, "http_server_duration_seconds", **grid).collect()}
+    for part in ("sum", "count"):
+        rows = range_query(tables, f"http_server_duration_seconds_{part}", **grid).collect()
+        assert rows and all(r.name == f"rate(http_server_duration_seconds_{part})" for r in rows)
+        assert all(math.isclose(whole[r.name, r.labels_json, r.time], r.value, rel_tol=1e-12) for r in rows)
+
+
+def test_quantile_by_the_name_of_the_buckets(tables):
+    base = instant_query(tables, "http_server_duration_seconds", T, quantile=0.9, lookback=3600).collect()
+    named = instant_query(tables, "http_server_duration_seconds_bucket", T, quantile=0.9, lookback=3600).collect()
+    assert base and sorted(r.value for r in base) == sorted(r.value for r in named)
+
+
+def test_group_by_metric_name(tables):
+    rows = instant_query(tables, "http_server_duration_seconds", T, window=3600, agg="count", by=["__name__"]).collect()
+    assert {r.labels["__name__"] for r in rows} == {f"http_server_duration_seconds_{c}" for c in ("bucket", "sum", "count")}
+
+
+def test_quantile_without_steps_is_empty(tables):
+    assert range_query(tables, "http_server_duration_seconds", "2026-02-11", "2026-02-10", 3600, quantile=0.9).count() == 0

@@ -100,3 +100,12 @@ def test_worker_replay_adds_nothing(spark):
     assert clean.id_clashes(spark).count() == 0 and crashed.id_clashes(spark).count() == 0
     n = clean.merged_catalog(spark).where(F.col("name") == "n").first()
     assert n.description == "first"  # earliest message wins whatever the batch order
+
+
+def test_two_checkpoints_share_one_store(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    worker = PointWorker(_catalog(spark), f"{base}/store")
+    for part in ("a", "b"):
+        _write_log(spark, f"{base}/log-{part}")
+        worker.start(f"{base}/log-{part}", f"{base}/checkpoint-{part}").awaitTermination()
+    assert worker.values(spark).count() == 18 and worker.snapshots(spark).count() == 12
