@@ -126,19 +126,9 @@ def normalize_key(key: Column) -> Column:
     return F.translate(key, ".", "_")
 
 
-def attributes_to_labels(attrs: Column) -> Column:
-    """Attribute list (``array<struct<key, value>>``) to a label map.
-
-    Bookkeeping keys are dropped, keys normalized, values turned to text and
-    empty texts dropped.  When several entries share a normalized key, the
-    last remaining one wins.
-    """
-    cleaned = F.transform(
-        F.filter(F.coalesce(attrs, F.array()), lambda kv: kv["key"].isNotNull() & keep_attribute(kv["key"])),
-        lambda kv: F.struct(normalize_key(kv["key"]).alias("key"), attribute_text(kv["value"]).alias("value")),
-    )
-    nonempty = F.filter(cleaned, lambda e: e["value"] != F.lit(""))
-
+def entries_to_labels(entries: Column) -> Column:
+    """Label map of a list of key and value entries; the last entry of a
+    repeated key wins."""
     def last_of_each_key(entries: Column) -> Column:
         # Keep an entry only when no later entry has the same key.
         indexed = F.transform(entries, lambda e, i: F.struct(e.alias("e"), i.alias("i")))
@@ -150,7 +140,21 @@ def attributes_to_labels(attrs: Column) -> Column:
             ),
         )
 
-    return F.map_from_entries(F.transform(let(nonempty, last_of_each_key), lambda x: x["e"]))
+    return F.map_from_entries(F.transform(let(entries, last_of_each_key), lambda x: x["e"]))
+
+
+def attributes_to_labels(attrs: Column) -> Column:
+    """Attribute list (``array<struct<key, value>>``) to a label map.
+
+    Bookkeeping keys are dropped, keys normalized, values turned to text and
+    empty texts dropped.  When several entries share a normalized key, the
+    last remaining one wins.
+    """
+    cleaned = F.transform(
+        F.filter(F.coalesce(attrs, F.array()), lambda kv: kv["key"].isNotNull() & keep_attribute(kv["key"])),
+        lambda kv: F.struct(normalize_key(kv["key"]).alias("key"), attribute_text(kv["value"]).alias("value")),
+    )
+    return entries_to_labels(F.filter(cleaned, lambda e: e["value"] != F.lit("")))
 
 
 def merge_resource_labels(point: Column, resource: Column) -> Column:

@@ -67,7 +67,7 @@ def nanos_text_to_timestamp(c: Column | str) -> Column:
     half up to whole microseconds."""
     c = F.col(c) if isinstance(c, str) else c
     n = c.cast("string").try_cast("decimal(38,0)")
-    us = F.floor((n + F.lit(500)) / F.lit(1000)).cast("long")
+    us = F.floor((n + F.lit(500)) / F.lit(1000)).try_cast("long")
     return F.timestamp_micros(us)
 
 

@@ -54,7 +54,8 @@ def prefix_sums(arr: Column, zero: Column | None = None) -> Column:
     )
 
 
-def bucket_quantile(q: float | Column, counts: Column, bounds: Column, total: Column) -> Column:
+def bucket_quantile(q: float | Column, counts: Column, bounds: Column, total: Column,
+                    slack: float = 0.0) -> Column:
     """Quantile estimate from per-bucket counts and ascending upper bounds.
 
     0.0 when the total is 0 or ``q`` is outside [0, 1].  Otherwise the first
@@ -62,16 +63,18 @@ def bucket_quantile(q: float | Column, counts: Column, bounds: Column, total: Co
     interpolated linearly between its lower bound (0 for the first bucket) and
     its upper bound, or is the lower bound when the bucket's count is not
     positive.  When no bucket reaches the target, or the target falls in the
-    overflow bucket past the last bound, the result is the last bound.
+    overflow bucket past the last bound, the result is the last bound.  A cumulative count that
+    misses the target by no more than the fraction ``slack`` has reached it.
     """
     q = F.lit(float(q)) if not isinstance(q, Column) else q
     c = F.transform(counts, lambda x: x.cast("double"))
     inputs = F.struct(c.alias("c"), prefix_sums(c, F.lit(0.0)).alias("cum"), (q * total.cast("double")).alias("t"),
+                      (q * total.cast("double") * F.lit(1.0 - slack)).alias("reached"),
                       bounds.alias("b"), total.cast("double").alias("total"), q.alias("q"))
 
     def at_bucket(s: Column) -> Column:
         # 1-based position of the first bucket reaching the target; 0 if none.
-        i0 = F.array_position(F.transform(s["cum"], lambda x: x >= s["t"]), True)
+        i0 = F.array_position(F.transform(s["cum"], lambda x: x >= s["reached"]), True)
         return F.struct(s.alias("s"), (i0 - F.lit(1)).cast("int").alias("i"), i0.alias("i0"))
 
     def value(a: Column) -> Column:

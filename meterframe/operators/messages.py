@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.functions.labels import labels_json
+from meterframe.functions.labels import entries_to_labels, labels_json
 from meterframe.functions.timeutil import nanos_text_to_timestamp
 
 POINT_KINDS = ("counter", "gauge", "histogram")
+# Texts are read as variants, which keep the type a value had in the JSON.
 POINT_SCHEMA = (
-    "name string, description string, unit string, type string, timestamp_nano bigint, "
-    "attributes map<string,string>, value double, sum double, count bigint, "
-    "bucket_counts array<bigint>, explicit_bounds array<double>, trace_id string"
+    "name:variant,description:variant,unit:variant,type:variant,timestamp_nano:bigint,"
+    "attributes:map<string,variant>,value:double,sum:double,count:bigint,"
+    "bucket_counts:array<bigint>,explicit_bounds:array<double>"
 )
 REQUIRED = ("name", "description", "unit", "type", "timestamp_nano", "attributes")
 
@@ -49,30 +50,52 @@ def encode_points(points: DataFrame, trace_id: Column | None = None, keep: tuple
     return with_tid.select(*keep, F.to_json(body).alias("data"), "trace_id")
 
 
+def _is_text(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+
+def _text(value: Column) -> Column:
+    return F.when(_is_text(value), F.try_variant_get(value, "$", "string"))
+
+
 def decode_messages(messages: DataFrame, data_col: str = "data") -> DataFrame:
     """Typed points from stream messages; rows that do not decode keep null
     point fields and a ``reason``.
 
+    A message is one JSON object and nothing else, and every known field has
+    its type or, if optional, may be null.  The last value of a repeated key
+    counts.  Numbers may be ``NaN``, bare or quoted.
+
     Returns the input columns plus ``name``, ``description``, ``unit``,
     ``type``, ``timestamp_nano``, ``time`` (rounded half up to microseconds),
     ``labels``, ``value``, ``sum``, ``count``, ``bucket_counts``,
     ``explicit_bounds`` and ``reason``.
     """
     raw = F.col(data_col)
-    text = F.trim(F.coalesce(raw, F.lit("")))
-    parsed = F.from_json(raw, POINT_SCHEMA)
-    p = messages.withColumn("__p", parsed)
+    # Inside a list that must end properly, text before or after the object
+    # makes the whole unreadable, and a second object makes the list longer.
+    parsed = F.from_json(F.concat(F.lit('{"points":['), raw, F.lit("]}")),
+                         f"points array<struct<{POINT_SCHEMA}>>, unreadable string",
+                         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"})
+    # Filters on the result stop at the explode, so no message is parsed again for them.
+    p = messages.select("*", F.explode(F.array(parsed)).alias("__m")) \
+        .withColumn("__p", F.get(F.col("__m")["points"], F.lit(0)))
     pc = F.col("__p")
+    texts = {f: _text(pc[f]) for f in ("name", "description", "unit", "type")}
     missing = F.lit(None).cast("string")
     for f in reversed(REQUIRED):
-        missing = F.when(pc[f].isNull(), F.lit(f"missing or mistyped {f}")).otherwise(missing)
+        missing = F.when(texts.get(f, pc[f]).isNull(), F.lit(f"missing or mistyped {f}")).otherwise(missing)
+    attributes = F.map_entries(pc["attributes"])
     reason = (
         F.when(raw.isNull(), F.lit("no data"))
-        .when(text == "", F.lit("empty data"))
-        .when(~text.startswith("{"), F.lit("data is not a JSON object"))
-        .when(pc.isNull(), F.lit("unparsable JSON"))
+        .when(raw.rlike(r"\A\s*\z"), F.lit("empty data"))
+        .when(~raw.rlike(r"\A\s*\{"), F.lit("data is not a JSON object"))
+        .when(pc.isNull() | (F.size(F.col("__m")["points"]) != 1), F.lit("unparsable JSON"))
         .when(missing.isNotNull(), missing)
-        .when(~pc["type"].isin(*POINT_KINDS), F.concat(F.lit("unknown type "), pc["type"]))
+        .when(F.exists(attributes, lambda e: ~_is_text(e["value"])), F.lit("attribute that is not text"))
+        .when(F.col("__m")["unreadable"].isNotNull() | F.exists(pc["bucket_counts"], lambda n: n.isNull())
+              | F.exists(pc["explicit_bounds"], lambda b: b.isNull()), F.lit("mistyped number or list"))
+        .when(~texts["type"].isin(*POINT_KINDS), F.concat(F.lit("unknown type "), texts["type"]))
     )
     p = p.withColumn("reason", reason)
     ok = F.col("reason").isNull()
@@ -80,13 +103,17 @@ def decode_messages(messages: DataFrame, data_col: str = "data") -> DataFrame:
     def field(c: Column, name: str) -> Column:
         return F.when(ok, c).alias(name)
 
-    cols = [c for c in messages.columns]
+    entries = F.transform(attributes, lambda e: F.struct(
+        e["key"].alias("key"), F.try_variant_get(e["value"], "$", "string").alias("value")))
+    keys = F.map_keys(pc["attributes"])
+    labels = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.map_from_entries(entries)) \
+        .otherwise(entries_to_labels(entries))
     return p.select(
-        *cols,
-        field(pc["name"], "name"), field(pc["description"], "description"), field(pc["unit"], "unit"),
-        field(pc["type"], "type"), field(pc["timestamp_nano"], "timestamp_nano"),
+        *messages.columns,
+        *[field(c, name) for name, c in texts.items()],
+        field(pc["timestamp_nano"], "timestamp_nano"),
         field(nanos_text_to_timestamp(pc["timestamp_nano"]), "time"),
-        field(pc["attributes"], "labels"), field(pc["value"], "value"), field(pc["sum"], "sum"),
+        field(labels, "labels"), field(pc["value"], "value"), field(pc["sum"], "sum"),
         field(pc["count"], "count"), field(pc["bucket_counts"], "bucket_counts"),
         field(pc["explicit_bounds"], "explicit_bounds"), "reason",
     )

@@ -25,13 +25,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.functions.labels import contains_labels, labels_json
-from meterframe.functions.timeutil import MICROS, time_bucket, to_micros, ts_lit
+from meterframe.functions.floats import let
+from meterframe.functions.labels import contains_labels, group_labels_json, labels_json
+from meterframe.functions.timeutil import MICROS, micros, time_bucket, to_micros, ts_lit
 from meterframe.operators.aggregation import aggregate_across
 from meterframe.operators.counters import window_increase
 from meterframe.operators.histograms import (
     bucket_quantile,
     change_counts,
+    clipped_delta,
     component_rows,
     nearest_per_step,
     newest_in_window,
@@ -47,6 +49,7 @@ from meterframe.operators.steps import StepGrid
 from meterframe.sources.tables import MetricTables
 
 FUNCTIONS = ("rate", "increase")
+COMPONENTS = ("bucket", "sum", "count")
 _COMPONENT = re.compile(r"^(.*)_(bucket|sum|count)$", re.S)
 _NUMBER = re.compile(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
 
@@ -102,15 +105,16 @@ def _resolved(series: DataFrame, metric: str) -> DataFrame:
     return out
 
 
-def _select(series: DataFrame, metric: str, labels) -> tuple[DataFrame, set[str]]:
-    """Resolved series matching the labels, and the paths they take.  A
-    component of a histogram hides series of the full name."""
+def _select(series: DataFrame, metric: str, labels) -> tuple[DataFrame, set[str], tuple[str, ...]]:
+    """Resolved series matching the labels, the paths they take, and the
+    histogram components asked for.  A component of a histogram hides series of
+    the full name."""
     resolved = _resolved(series, metric)
     paths = _paths(resolved)  # decided by name alone, before the label filter
     sel = resolved.where(contains_labels("labels", labels))
     if "component" in paths:
-        return sel.where(F.col("path") == "component"), {"component"}
-    return sel, paths
+        return sel.where(F.col("path") == "component"), {"component"}, (_COMPONENT.match(metric).group(2),)
+    return sel, paths, COMPONENTS
 
 
 def _paths(sel: DataFrame) -> set[str]:
@@ -133,12 +137,6 @@ def _union(parts: list[DataFrame], spark) -> DataFrame:
     return out
 
 
-def _component_filter(df: DataFrame) -> DataFrame:
-    """Keep the requested component (or all three for a whole histogram)."""
-    suffix = F.when(F.col("component").isNull(), F.lit(None)).otherwise(F.concat(F.lit("_"), F.col("component")))
-    return df.where(suffix.isNull() | F.col("name").endswith(suffix))
-
-
 # ------------------------------------------------------------------ instant
 
 def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, str] | None = None,
@@ -174,7 +172,7 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
                                    ts_lit(t_us).alias("time"), F.lit(1.0).alias("value"))
         return _finish(up.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
-    sel, paths = _select(tables.series, metric, labels)
+    sel, paths, components = _select(tables.series, metric, labels)
     has_hist = bool(paths & {"histogram", "component"})
     hist_sel = with_le_text(sel.where(F.col("path") != "samples"))
     plain_sel = sel.where(F.col("path") == "samples")
@@ -182,11 +180,10 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
     if function is None:
         if has_hist:
             snaps = usable_snapshots(hist_sel, tables.histograms, start=t_us - window * MICROS, end=t_us,
-                                     series_cols=("name", "labels", "le_text", "component"))
+                                     series_cols=("name", "labels", "le_text"))
             if latest_only:
-                snaps = newest_in_window(snaps, extra=("name", "labels", "le_text", "component"))
-            comp = _component_filter(component_rows(snaps.withColumn("time", ts_lit(t_us))).join(
-                hist_sel.select("series_id", "component"), "series_id"))
+                snaps = newest_in_window(snaps, extra=("name", "labels", "le_text"))
+            comp = component_rows(snaps.withColumn("time", ts_lit(t_us)), components)
             parts.append(comp.select("name", "labels", "time", "value"))
         if "samples" in paths:
             latest = latest_at(restrict_to(tables.values, plain_sel), t_us)
@@ -195,7 +192,7 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
     else:
         grid = StepGrid(t_us, t_us, 1, lookback)
         if has_hist:
-            parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
+            parts.append(_histogram_component_rates(tables, hist_sel, components, grid, function))
         if "samples" in paths:
             counters = plain_sel.where(F.col("type") == "counter")
             samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
@@ -205,13 +202,13 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
     return _finish(_union(parts, spark), metric, function, agg, by)
 
 
-def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, grid: StepGrid, function: str) -> DataFrame:
+def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, components: Sequence[str], grid: StepGrid,
+                               function: str) -> DataFrame:
     """``rate``/``increase`` of histogram component series, computed on the
     expanded series at their snapshot times."""
     snaps = usable_snapshots(hist_sel, tables.histograms, start=grid.read_start_us, end=grid.end_us,
-                             series_cols=("name", "labels", "le_text", "component"))
-    comp = _component_filter(component_rows(snaps).join(hist_sel.select("series_id", "component"), "series_id"))
-    comp = comp.withColumn("labels_json", labels_json("labels"))
+                             series_cols=("name", "labels", "le_text"))
+    comp = component_rows(snaps, components).withColumn("labels_json", labels_json("labels"))
     rates = window_increase(comp.select("series_id", "name", "labels_json", "time", "value"), grid,
                             keys=["series_id", "name", "labels_json"], rate=function == "rate")
     return rates.select("name", F.from_json("labels_json", "map<string,string>").alias("labels"), "time", "value")
@@ -237,7 +234,8 @@ def _quantile_instant(tables, metric, labels, t_us, q, function, lookback) -> Da
 
 def range_query(tables: MetricTables, metric: str, start, end, step: int, labels: Mapping[str, str] | None = None,
                 function: str | None = None, lookback: int = 300, agg: str | None = None,
-                by: Sequence[str] = (), quantile: float | None = None, latest_only: bool = True) -> DataFrame:
+                by: Sequence[str] = (), quantile: float | None = None, latest_only: bool = True,
+                merge_by: Sequence[str] | None = None) -> DataFrame:
     """Evaluate a query over the steps ``start + k × step``.
 
     In order: a quantile at each step from each histogram series' nearest
@@ -246,7 +244,8 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
     bucket with ``latest_only``, or ``rate``/``increase`` of the expanded
     series); the synthetic ``up`` (1.0 at every step); a counter
     ``rate``/``increase`` at every step; else the last sample per step bucket.
-    Then aggregation.
+    Then aggregation.  With ``merge_by``, the bucket rates of series that agree
+    in these labels and in their bounds are added up before the quantile is taken.
     """
     _check(function, agg, quantile)
     if _NUMBER.match(metric or ""):
@@ -255,7 +254,11 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
     spark = tables.series.sparkSession
 
     if quantile is not None:
-        q = quantile_per_step(tables, grid, _quantile_metric(metric), labels, quantile, function is not None)
+        if merge_by is not None:
+            q = merged_quantile_per_step(tables, grid, _quantile_metric(metric), labels, quantile, merge_by)
+            q = q.withColumn("labels", F.from_json("labels_json", "map<string,string>"))
+        else:
+            q = quantile_per_step(tables, grid, _quantile_metric(metric), labels, quantile, function is not None)
         return _finish(q.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
     if metric == "up":
@@ -264,7 +267,7 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
                           .cast("map<string,string>").alias("labels"), "time", F.lit(1.0).alias("value"))
         return _finish(up.withColumn("name", F.lit(metric)), metric, function, agg, by)
 
-    sel, paths = _select(tables.series, metric, labels)
+    sel, paths, components = _select(tables.series, metric, labels)
     has_hist = bool(paths & {"histogram", "component"})
     hist_sel = with_le_text(sel.where(F.col("path") != "samples"))
     plain_sel = sel.where(F.col("path") == "samples")
@@ -272,12 +275,11 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
     if function is None:
         if has_hist:
             snaps = usable_snapshots(hist_sel, tables.histograms, start=grid.start_us, end=grid.end_us,
-                                     series_cols=("name", "labels", "le_text", "component"))
+                                     series_cols=("name", "labels", "le_text"))
             if latest_only:
-                comp = component_rows(newest_per_bucket(snaps, step, extra=("name", "labels", "le_text", "component")))
+                comp = component_rows(newest_per_bucket(snaps, step, extra=("name", "labels", "le_text")), components)
             else:
-                comp = component_rows(snaps, time_expr=time_bucket("time", step))
-            comp = _component_filter(comp.join(hist_sel.select("series_id", "component"), "series_id"))
+                comp = component_rows(snaps, components, time_expr=time_bucket("time", step))
             parts.append(comp.select("name", "labels", "time", "value"))
         if "samples" in paths:
             rows = restrict_to(in_time_range(tables.values, grid.start_us, grid.end_us), plain_sel)
@@ -286,7 +288,7 @@ def range_query(tables: MetricTables, metric: str, start, end, step: int, labels
                          .select("name", "labels", F.col("bucket_time").alias("time"), "value"))
     else:
         if has_hist:
-            parts.append(_histogram_component_rates(tables, hist_sel, grid, function))
+            parts.append(_histogram_component_rates(tables, hist_sel, components, grid, function))
         if "samples" in paths:
             counters = plain_sel.where(F.col("type") == "counter")
             samples = restrict_to(in_time_range(tables.values, grid.read_start_us, grid.end_us), counters)
@@ -314,3 +316,44 @@ def quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str, labels,
         counts, total = F.transform("bucket_counts", lambda x: x.cast("double")), F.col("count").cast("double")
     return near.select("series_id", "labels", F.col("step_time").alias("time"),
                        bucket_quantile(q, counts, F.col("explicit_bounds"), total).alias("value"))
+
+
+def merged_quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str, labels, q: float, by: Sequence[str],
+                             slack: float = 0.0) -> DataFrame:
+    """Per group of series that agree in the ``by`` labels and in their bounds,
+    the quantile of their summed bucket rates at every step: ``labels_json``,
+    ``explicit_bounds``, ``time``, ``value``.
+
+    Lists of rates are added element-wise, over the shortest list.  ``slack`` is
+    the relative rounding error that sums of rates are allowed at the target.
+    """
+    snaps = with_prev_snapshot(usable_snapshots(
+        tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric, labels=labels,
+        start=grid.read_start_us, end=grid.end_us, series_cols=("labels", "explicit_bounds")))
+    near = nearest_per_step(snaps, grid, carry=("prev", "explicit_bounds", "labels"))
+    dt = (micros("time") - F.col("prev")["us"]) / F.lit(float(MICROS))
+    rates = F.when(F.col("prev").isNull(), F.transform("bucket_counts", lambda x: x.cast("double"))) \
+        .otherwise(clipped_delta(F.col("bucket_counts"), F.col("prev")["bucket_counts"], dt))
+    total = F.when(F.col("prev").isNull(), F.col("count").cast("double")) \
+        .otherwise(F.greatest(F.lit(0.0), (F.col("count") - F.col("prev")["count"]).cast("double")) / dt)
+    per = near.select(group_labels_json("labels", list(by)).alias("labels_json"), "explicit_bounds",
+                      F.col("step_time").alias("time"), rates.alias("rates"), total.alias("total"))
+    gkeys = ["labels_json", "explicit_bounds", "time"]
+    # Element-wise sums over the shortest list, in two aggregations: one row
+    # per series and bucket index (lists are short), summed per group and
+    # index; then the indexes every series reaches are folded back into a
+    # list.  posexplode_outer gives each series exactly one element at index
+    # 0 (or a null index for an empty list), which carries its total and
+    # counts the group's series.
+    cells = per.select(*gkeys, "total", F.posexplode_outer("rates").alias("i", "r"))
+    first = F.col("i").isNull() | (F.col("i") == 0)
+    by_index = cells.groupBy(*gkeys, "i").agg(
+        F.sum("r").alias("r"), F.count(F.lit(1)).alias("series"),
+        F.sum(F.when(first, F.col("total"))).alias("total"))
+    folded = by_index.groupBy(*gkeys).agg(
+        F.array_sort(F.collect_list(F.struct("i", "r", "series"))).alias("cells"),
+        F.sum(F.when(F.col("i").isNull() | (F.col("i") == 0), F.col("series"))).alias("n_series"),
+        F.sum("total").alias("total"))
+    reached = let(F.struct("cells", "n_series"), lambda s: F.transform(
+        F.filter(s["cells"], lambda c: c["i"].isNotNull() & (c["series"] == s["n_series"])), lambda c: c["r"]))
+    return folded.select(*gkeys, bucket_quantile(q, reached, F.col("explicit_bounds"), F.col("total"), slack).alias("value"))

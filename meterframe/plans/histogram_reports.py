@@ -31,7 +31,7 @@ from meterframe.operators.histograms import (
 )
 from meterframe.operators.selection import select_series
 from meterframe.operators.steps import StepGrid
-from meterframe.plans.evaluate import instant_query, quantile_per_step
+from meterframe.plans.evaluate import instant_query, merged_quantile_per_step, quantile_per_step, range_query
 from meterframe.plans.sqlbits import canon, rate_cte, us
 from meterframe.sources.tables import MetricTables
 
@@ -387,35 +387,8 @@ def latency_quantile_merged_by_service(spark: SparkSession, root: str, q: float
     interpolated."""
     t = MetricTables.load(spark, root)
     grid = StepGrid.of(start, end, step, lookback)
-    snaps = with_prev_snapshot(_snapshots(t, name, None, grid.read_start_us, grid.end_us,
-                                          cols=("labels", "explicit_bounds")))
-    near = nearest_per_step(snaps, grid, carry=("prev", "explicit_bounds", "labels"))
-    dt = (micros("time") - F.col("prev")["us"]) / F.lit(float(MICROS))
-    rates = F.when(F.col("prev").isNull(), F.transform("bucket_counts", lambda x: x.cast("double"))) \
-        .otherwise(clipped_delta(F.col("bucket_counts"), F.col("prev")["bucket_counts"], dt))
-    total = F.when(F.col("prev").isNull(), F.col("count").cast("double")) \
-        .otherwise(F.greatest(F.lit(0.0), (F.col("count") - F.col("prev")["count"]).cast("double")) / dt)
-    per = near.select(group_labels_json("labels", ["service_name"]).alias("labels_json"), "explicit_bounds",
-                      F.col("step_time").alias("time"), rates.alias("rates"), total.alias("total"))
-    gkeys = ["labels_json", "explicit_bounds", "time"]
-    # Element-wise sums over the shortest list, in two aggregations: one row
-    # per series and bucket index (lists are short), summed per group and
-    # index; then the indexes every series reaches are folded back into a
-    # list.  posexplode_outer gives each series exactly one element at index
-    # 0 (or a null index for an empty list), which carries its total and
-    # counts the group's series.
-    cells = per.select(*gkeys, "total", F.posexplode_outer("rates").alias("i", "r"))
-    first = F.col("i").isNull() | (F.col("i") == 0)
-    by_index = cells.groupBy(*gkeys, "i").agg(
-        F.sum("r").alias("r"), F.count(F.lit(1)).alias("series"),
-        F.sum(F.when(first, F.col("total"))).alias("total"))
-    folded = by_index.groupBy(*gkeys).agg(
-        F.array_sort(F.collect_list(F.struct("i", "r", "series"))).alias("cells"),
-        F.sum(F.when(F.col("i").isNull() | (F.col("i") == 0), F.col("series"))).alias("n_series"),
-        F.sum("total").alias("total"))
-    reached = let(F.struct("cells", "n_series"), lambda s: F.transform(
-        F.filter(s["cells"], lambda c: c["i"].isNotNull() & (c["series"] == s["n_series"])), lambda c: c["r"]))
-    return folded.select(*gkeys, bucket_quantile(q, reached, F.col("explicit_bounds"), F.col("total")).alias("value"))
+    return merged_quantile_per_step(t, grid, name, None, q, ["service_name"]) \
+        .select("labels_json", "explicit_bounds", "time", "value")
 
 
 def latency_bucket_rates(spark: SparkSession, root: str, name: str = LATENCY, labels: Mapping[str, str] | None = None,
@@ -439,7 +412,6 @@ def latency_sum_rate(spark: SparkSession, root: str) -> DataFrame:
     """``rate(http_server_duration_seconds_sum[1h])`` hourly over the month:
     seconds of request time spent per second, per gateway series, computed on
     the ``_sum`` component sampled at its snapshot times."""
-    from meterframe.plans.evaluate import range_query
     t = MetricTables.load(spark, root)
     return range_query(t, f"{LATENCY}_sum", MONTH_START, MONTH_END, 3600, labels=GATEWAY, function="rate",
                        lookback=3600).select("name", "labels_json", "time", "value")

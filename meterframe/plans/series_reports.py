@@ -9,11 +9,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterframe.functions.labels import labels_json
+from meterframe.functions.timeutil import to_micros, ts_lit
 from meterframe.operators import catalog
 from meterframe.operators.selection import select_series
-from meterframe.plans.sqlbits import canon
+from meterframe.operators.steps import StepGrid
+from meterframe.plans.sqlbits import canon, group_json, us
 from meterframe.sources.tables import read_series
 
 
@@ -83,6 +86,45 @@ WHERE json_extract_string(labels, '$.service_name') IS NOT NULL ORDER BY value
 """
 
 
+def hosts_of_metrics(spark: SparkSession, root: str, label: str = "host_name",
+                     names: Sequence[str] = ("queue.messages.consumed", "jobs_failed_total")) -> DataFrame:
+    """Distinct values of one label among the series of the given metrics, sorted."""
+    return catalog.label_values(read_series(spark, root).where(F.col("name").isin(*names)), label)
+
+
+HOSTS_OF_METRICS_SQL = """
+SELECT DISTINCT json_extract_string(labels, '$.host_name') AS value FROM metric_series
+WHERE name IN ('queue.messages.consumed', 'jobs_failed_total') AND json_extract_string(labels, '$.host_name') IS NOT NULL
+"""
+
+
+def up_of_services(spark: SparkSession, root: str, at: str = "2026-02-20 12:00:00", number: str = "42.5") -> DataFrame:
+    """The constant series ``up`` without labels and of every service, hourly
+    over the month and at one time, and a number's own series at that time."""
+    grid = StepGrid.of("2026-02-02 00:00:00", "2026-03-02 00:00:00", 3600)
+    services = catalog.label_values(read_series(spark, root), "service_name").select(
+        F.create_map(F.lit("service_name"), "value").alias("labels"))
+    nothing = F.create_map().cast("map<string,string>").alias("labels")
+    selectors = services.unionByName(spark.range(1).select(nothing)) \
+        .select(F.lit("up").alias("name"), "labels", F.lit(1.0).alias("value"))
+    hourly = selectors.select("*", F.lit("range").alias("form"), F.explode(grid.all_steps()).alias("k")) \
+        .withColumn("time", grid.step_time(F.col("k"))).drop("k")
+    literal = spark.range(1).select(F.lit(number).alias("name"), nothing, F.lit(float(number)).alias("value"))
+    once = selectors.unionByName(literal).select("*", F.lit("instant").alias("form"), ts_lit(to_micros(at)).alias("time"))
+    return hourly.unionByName(once).select("form", "name", labels_json("labels").alias("labels_json"), "time", "value")
+
+
+UP_OF_SERVICES_SQL = f"""
+WITH selectors AS (
+  SELECT DISTINCT {group_json('labels', 'service_name')} AS labels_json FROM metric_series UNION SELECT '{{}}'
+)
+SELECT 'range' AS form, 'up' AS name, labels_json, make_timestamp({us('2026-02-02 00:00:00')} + k * 3600000000) AS time,
+       1.0::DOUBLE AS value FROM selectors, range(0, 673) t(k)
+UNION ALL SELECT 'instant', 'up', labels_json, TIMESTAMP '2026-02-20 12:00:00', 1.0 FROM selectors
+UNION ALL SELECT 'instant', '42.5', '{{}}', TIMESTAMP '2026-02-20 12:00:00', 42.5
+"""
+
+
 def public_label_sets(spark: SparkSession, root: str) -> DataFrame:
     """Each series' labels without private keys."""
     return catalog.public_series_labels(read_series(spark, root))

@@ -46,6 +46,8 @@ class BatchStore:
         for name, (df, partition_by) in tables.items():
             spark = df.sparkSession
             tagged = df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
+            if partition_by:
+                tagged = tagged.hint("rebalance", *partition_by)
             tagged.write.mode("append").partitionBy("batch", "attempt", *partition_by).parquet(self.path(name))
         if spark is not None:
             spark.createDataFrame([(query, int(batch_id), attempt, int(time.time() * 1e6))], COMMIT_SCHEMA) \

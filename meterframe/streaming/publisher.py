@@ -25,11 +25,12 @@ def messages_of(requests: DataFrame) -> DataFrame:
     (``<received milliseconds>-<sequence>``), ``arrived_at``, ``data`` and
     ``trace_id``."""
     pts = flatten_points(requests, keep=("request_id", "received_at"))
-    seq = F.pmod(F.col("request_id"), F.lit(1_000_000)) * F.lit(1_000_000_000_000) + F.col("point_ordinal")
+    # The request's id as an unsigned number, then the point's position in it.
+    seq = F.concat(F.conv(F.hex("request_id"), 16, 10), "point_ordinal")
     msgs = encode_points(pts, keep=("request_id", "received_at", "point_ordinal"))
     return msgs.select(
         "request_id",
-        F.concat(F.unix_millis("received_at").cast("string"), F.lit("-"), seq.cast("string")).alias("message_id"),
+        F.concat(F.unix_millis("received_at").cast("string"), F.lit("-"), seq).alias("message_id"),
         F.col("received_at").alias("arrived_at"), "data", "trace_id",
     )
 

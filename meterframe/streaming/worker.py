@@ -33,9 +33,11 @@ from meterframe.operators.storage import (
     key_hash,
     snapshot_rows,
     value_rows,
+    write_partitioned,
 )
 from meterframe.functions.labels import labels_json
 from meterframe.plans.store_jobs import message_order
+from meterframe.sources.tables import HISTOGRAMS, SERIES, VALUES, MetricTables, histograms_frame
 from meterframe.streaming.batches import BatchStore
 
 MESSAGE_SCHEMA = "message_id string, arrived_at timestamp, data string"
@@ -43,7 +45,7 @@ VALUES_SCHEMA = "time timestamp, series_id bigint, value double, date date"
 SNAPSHOTS_SCHEMA = "time timestamp, series_id bigint, sum double, count bigint, bucket_counts array<bigint>, date date"
 REGISTRATIONS_SCHEMA = (
     "name string, labels_json string, key_bounds array<double>, labels map<string,string>, "
-    "first struct<msg_ms:bigint,msg_seq:bigint,type:string,description:string,unit:string>"
+    "first struct<msg_ms:bigint,msg_seq:struct<length:int,digits:string>,type:string,description:string,unit:string>"
 )
 REJECTS_SCHEMA = "message_id string, arrived_at timestamp, data string, reason string"
 
@@ -146,6 +148,18 @@ class PointWorker:
                            "unit", F.lit(False).alias("is_new"))
         return old.unionByName(new_rows)
 
+    def write_tables(self, spark: SparkSession, values: DataFrame, histograms: DataFrame, folder: str) -> MetricTables:
+        """Write the merged catalog, and the given samples and snapshots with
+        those of all committed batches, as ordinary tables in a new folder.
+
+        This also compacts the batches' many small files, by date.
+        """
+        self.merged_catalog(spark).drop("labels_json").write.parquet(f"{folder}/{SERIES}")
+        write_partitioned(values.unionByName(self.values(spark)), f"{folder}/{VALUES}", "errorifexists")
+        write_partitioned(histograms_frame(histograms).unionByName(self.snapshots(spark)), f"{folder}/{HISTOGRAMS}",
+                          "errorifexists")
+        return MetricTables.load(spark, folder)
+
     def id_clashes(self, spark: SparkSession) -> DataFrame:
         """Series ids that more than one key of the merged catalog carries.
 

@@ -4,6 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from meterframe.functions.labels import labels_json
 from meterframe.operators.messages import decode_messages, encode_points, validate_points
 from meterframe.operators.otlp import flatten_points
 from tests.test_otlp import GOOD, _req, _requests
@@ -43,6 +44,29 @@ def test_decode_reasons_and_validation(spark):
     assert v["1-9"].valid and v["1-9"].value != v["1-9"].value  # NaN is a value
 
 
+def test_mistyped_and_damaged_messages_get_a_reason(spark):
+    # Messages made up for this test.
+    ok = {"name": "m", "description": "", "unit": "1", "type": "gauge", "timestamp_nano": 1640995200000000000,
+          "attributes": {"a": "b"}, "value": 1.5}
+    text = json.dumps(ok)
+    bad = [{**ok, k: v} for k, v in [
+        ("name", 5), ("unit", True), ("description", {}), ("type", 1), ("timestamp_nano", "7"), ("timestamp_nano", 1.5),
+        ("timestamp_nano", 10 ** 30), ("attributes", {"a": 1}), ("attributes", {"a": None}), ("attributes", []),
+        ("value", "x"), ("value", True), ("sum", []), ("count", 2.5), ("bucket_counts", ["x"]),
+        ("bucket_counts", [1, None]), ("explicit_bounds", "text"), ("explicit_bounds", [None])]]
+    bad = [json.dumps(b) for b in bad] + [text + " more", text + text, text + "," + text, text + "]", text[:-1],
+                                          text.replace('"', "'"), " \n\t", "7", "{}"]
+    good = [text, "\n\t " + text + " \n", text.replace('"a": "b"', '"a": "first", "a": "b"'),
+            text.replace('"value"', '"unknown": {"x": [1, "y"]}, "value"'), json.dumps({**ok, "sum": None})]
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(good + bad)], "message_id int, data string")
+    rows = decode_messages(df).withColumn("labels_json", labels_json("labels")).collect()
+    for r in rows:
+        if r.message_id < len(good):
+            assert (r.reason, r.name, r.labels_json, r.value) == (None, "m", '{"a":"b"}', 1.5), r
+        else:
+            assert r.reason and r.name is None and r.labels is None, r
+
+
 def _plain_decode(data):
     """Whether a message decodes and holds a storable point, read in plain Python."""
     if not data or not data.strip():
