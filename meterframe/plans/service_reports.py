@@ -9,8 +9,9 @@ from meterframe.operators.counters import window_increase
 from meterframe.operators.selection import in_time_range, restrict_to, select_series
 from meterframe.operators.steps import StepGrid
 from meterframe.plans.evaluate import merged_quantile_per_step, range_query
-from meterframe.plans.histogram_reports import LATENCY, MONTH_END, MONTH_START
+from meterframe.plans.histogram_reports import _USABLE, LATENCY, MONTH_END, MONTH_START
 from meterframe.plans.sample_reports import REQUESTS
+from meterframe.plans.sqlbits import group_json, rate_cte
 from meterframe.sources.tables import MetricTables
 
 # Sums of rates reach a quantile's target also when they miss it by rounding.
@@ -56,3 +57,15 @@ def daily_requests_from_latency(spark: SparkSession, root: str) -> DataFrame:
     t = MetricTables.load(spark, root)
     return range_query(t, f"{LATENCY}_count", "2026-02-03 00:00:00", MONTH_END, 86400, function="increase",
                        lookback=86400, agg="sum", by=["service_name"]).select("name", "labels_json", "time", "value")
+
+
+DAILY_REQUESTS_SQL = f"""
+WITH {_USABLE},
+samples AS (
+  SELECT series_id, {group_json('labels', 'service_name')} AS lj, epoch_us(time) AS us, CAST(count AS DOUBLE) AS v FROM usable
+),
+{rate_cte('samples', '2026-02-03 00:00:00', MONTH_END, 86400, 86400, keys='series_id, lj', rate=False)}
+SELECT 'sum(increase(http_server_duration_seconds_count))' AS name, lj AS labels_json, make_timestamp(g) AS time,
+       sum(value) AS value
+FROM per_series GROUP BY lj, g
+"""

@@ -1,5 +1,6 @@
 """Series registration, appends, deletes and the streaming worker."""
 
+import datetime as dt
 import json
 import tempfile
 
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from meterframe.operators.storage import attach_series_ids, register_series, value_rows, without_series
 from meterframe.operators.messages import stored_points
+from meterframe.plans.evaluate import instant_query
 from meterframe.plans.store_jobs import message_order
-from meterframe.streaming.worker import PointWorker
+from meterframe.plans.store_reports import latest_series_state
+from meterframe.streaming.worker import SNAPSHOTS_SCHEMA, VALUES_SCHEMA, PointWorker
 
 CATALOG = "series_id bigint, name string, description string, unit string, type string, " \
           "labels map<string,string>, explicit_bounds array<double>"
@@ -109,3 +112,22 @@ def test_two_checkpoints_share_one_store(spark):
         _write_log(spark, f"{base}/log-{part}")
         worker.start(f"{base}/log-{part}", f"{base}/checkpoint-{part}").awaitTermination()
     assert worker.values(spark).count() == 18 and worker.snapshots(spark).count() == 12
+
+
+def test_streamed_points_can_be_queried(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    worker = PointWorker(_catalog(spark), f"{base}/store")
+    _write_log(spark, f"{base}/log")
+    worker.start(f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    stored = spark.createDataFrame([(dt.datetime(2020, 1, 1), 7, 5.0, dt.date(2020, 1, 1))], VALUES_SCHEMA)
+    tables = worker.write_tables(spark, stored, spark.createDataFrame([], SNAPSHOTS_SCHEMA), f"{base}/tables")
+    assert [(r.labels, r.value) for r in instant_query(tables, "m", "2030-01-01").collect()] == [({"a": "x"}, 1.0)]
+    assert [(r.labels, r.value) for r in instant_query(tables, "m", "2021-01-01").collect()] == [({"a": "x"}, 5.0)]
+    state = {(r.name, tuple(r.explicit_bounds)): r for r in latest_series_state(tables).collect()}
+    assert state["m", ()].samples == 4 and state["h", (1.0,)].snapshots == 3 and state["h", (2.0,)].last_count == 2
+
+
+def test_sequence_numbers_of_any_length_are_ordered(spark):
+    ids = ["5-9", "5-10", "5-099999999999999999999999999999999999999999999999", "6-0"]
+    rows = message_order(spark.createDataFrame([(i,) for i in reversed(ids)], "message_id string"))
+    assert [r.message_id for r in rows.orderBy("msg_ms", "msg_seq").collect()] == ids
