@@ -19,7 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
     def hook(pairs: DataFrame) -> DataFrame:
         """Link each ``a`` and all its ``b`` to the smallest of them."""
         low = pairs.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        return pairs.join(low, "a")
+        return pairs.join(stored(low, "lowest-neighbours"), "a")  # written, so that the join can split a hub's pairs
 
     def mark(edges: DataFrame):
         return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % 1_000_003)).first()

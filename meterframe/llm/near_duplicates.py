@@ -131,6 +131,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     paths = classes.select("rep", F.posexplode("keys").alias("tree", "key"))
     meeting = paths.groupBy("tree", "key").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    meeting = stored(meeting.select("tree", "key", "first"), "shared-prefixes")
     candidates = components(paths.join(meeting, ["tree", "key"]).select(F.col("rep").alias("a"), F.col("first").alias("b")))
 
     members = candidates.join(classes.select(F.col("rep").alias("id"), "copies", "words"), "id")
