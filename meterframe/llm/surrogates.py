@@ -115,6 +115,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     table = assign(found.select("value").distinct(), key)
     new = found.join(table, "value").groupBy("_a", "_b").agg(
         F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("_new"))
+    new = stored(new, "surrogates-of-texts")  # so that the join below can split the copies of one text
     joined = docs.withColumns({"_a": same_text[0], "_b": same_text[1]}).join(new, ["_a", "_b"], "left")
     # The pattern that found the values also cuts the text between them.
     between = F.split(text, ANY, -1)
