@@ -1,14 +1,16 @@
 """Removal of lines that an earlier document has in the same order.
 
-Documents overlap if they share rare lines, that is lines that occur once in
-either.  A later document is aligned with the earliest holder of each of its
-lines by patience diff: of the rare lines they share, the longest series that
-runs in the same order in both.  Aligned lines that follow each other form a
-block, which takes in repeated lines at its ends; blocks of at least
-``min_words`` words are deleted from the later document.
-
-Each line is paired with its earliest holder only, so a line that millions of
-documents share gives one row each, not all pairs.  Earlier means a smaller id.
+Documents overlap if they share a run of neighbouring lines with at least
+``min_words`` words.  A later document is compared with the earliest holder of
+each of its runs, on all lines the two share, by patience diff: of the rare
+lines, that is lines that occur once in either, the longest series that runs in
+the same order in both is aligned, and what lies between is aligned likewise.
+Aligned lines grow into blocks by the equal lines around them; blocks of at
+least ``min_words`` words are deleted from the later document.
+
+Only the earliest holder of a run is compared, so a run that millions of
+documents share gives one pair each, not all pairs.  The whole document counts
+as a run too, so copies meet their original.  Earlier means a smaller id.
 Lines are compared without the white space around them; lines without a word
 are neither compared nor deleted.  Null and empty texts stay as they are.  Rows
 with the same id are one document; rows with a null id are left alone.
@@ -16,17 +18,17 @@ with the same id are one document; rows with a null id are left alone.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from meterframe.llm.byte_bpe import in_slices
 from meterframe.llm.storage import stored
@@ -59,80 +61,111 @@ def aligned(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return series[::-1]
 
 
-def common_lines(matches: list[dict], min_words: int) -> list[int]:
-    """Which lines of a document lie in blocks that it has in common with an earlier one.
-
-    A match has the line's ``place`` among the document's lines with words, its number of ``words``, the ``other``
-    document, the place ``there`` and whether the line is ``rare``.
-    """
-    gone: list[int] = []
-    matches = sorted(matches, key=lambda m: (m["other"], m["place"]))
-    for _, group in groupby(matches, key=lambda m: m["other"]):
-        shared = {m["place"]: m for m in group}
-        series = aligned([(p, m["there"]) for p, m in shared.items() if m["rare"]])
-        done = -1
-        for i, (place, there) in enumerate(series):
-            if place <= done:
+def common_blocks(mine: list[int], theirs: list[int]) -> list[tuple[int, int]]:
+    """Start and end in ``mine`` of the blocks of lines that patience diff finds in both documents."""
+    found, ranges = [], [(0, len(mine), 0, len(theirs))]
+    while ranges:
+        a, a_end, b, b_end = ranges.pop()
+        own, other = Counter(mine[a:a_end]), Counter(theirs[b:b_end])
+        places = {line: q for q, line in enumerate(theirs[b:b_end], b) if other[line] == 1 == own[line]}
+        series = aligned([(p, places[line]) for p, line in enumerate(mine[a:a_end], a) if line in places])
+        if not series and a < a_end and b < b_end:
+            # Without a rare line, only the ends of the range tell which of the repeated lines belong together.
+            series = [(p, q) for p, q in ((a, b), (a_end - 1, b_end - 1)) if mine[p] == theirs[q]][:1]
+        for p, q in series:
+            if p < a:
                 continue
-            first = last = place
-            while i + 1 < len(series) and series[i + 1] == (last + 1, there + 1):
-                i, last, there = i + 1, last + 1, there + 1
-            while first - 1 in shared and not shared[first - 1]["rare"] and first - 1 > done:
-                first -= 1
-            while last + 1 in shared and not shared[last + 1]["rare"]:
-                last += 1
-            if sum(shared[p]["words"] for p in range(first, last + 1)) >= min_words:
-                gone.extend(range(first, last + 1))
-            done = last
-    return gone
+            first, there, last, q = p, q, p + 1, q + 1
+            while first > a and there > b and mine[first - 1] == theirs[there - 1]:
+                first, there = first - 1, there - 1
+            while last < a_end and q < b_end and mine[last] == theirs[q]:
+                last, q = last + 1, q + 1
+            found.append((first, last))
+            ranges.append((a, first, b, there))
+            a, b = last, q
+        if series:
+            ranges.append((a, a_end, b, b_end))
+    return sorted(found)
+
+
+def runs_of(lines: list[int], words: list[int], min_words: int) -> set[int]:
+    """Hashes of the runs of lines by which documents find each other.
+
+    These are the shortest runs of ``min_words`` from and up to each line, the former also with the next line, and the
+    whole document.  Any block that is long enough to be deleted is covered by such runs.
+    """
+    total, content = [0, *accumulate(words)], np.array(lines, np.uint64).tobytes()
+    if total[-1] < min_words:
+        return set()
+    spans = {(0, len(lines))}
+    for i in range(len(lines)):
+        end = bisect_left(total, total[i] + min_words, i + 1)
+        spans |= {(i, e) for e in (end, end + 1) if e <= len(lines)}
+        if total[i + 1] >= min_words:
+            spans.add((min(i, bisect_right(total, total[i + 1] - min_words) - 1), i + 1))
+    return {xxhash.xxh3_64_intdigest(content[8 * first : 8 * end]) for first, end in spans}
 
 
 def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 5) -> DataFrame:
     """The input with such lines deleted from its texts, and ``lines_deleted``."""
     id_type = docs.schema[id_column].dataType
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
-    schema = StructType([StructField("id", id_type), StructField("line", LongType()), StructField("place", IntegerType()),
-                         StructField("words", IntegerType()), StructField("rare", BooleanType())])
+    schema = StructType([StructField("id", id_type), StructField("lines", ArrayType(LongType())),
+                         StructField("words", ArrayType(IntegerType())), StructField("runs", ArrayType(LongType()))])
+
+    def signed(hashes: Iterable[int]) -> np.ndarray:
+        return np.array(list(hashes), np.uint64).view(np.int64)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             at = 0
             for group in in_slices(text.as_py() for text in rows.column(1)):
-                owner, line, place, words, rare = [], [], [], [], []
-                for i, text in enumerate(group, at):
-                    hashes = [xxhash.xxh3_64_intdigest(bare.encode()) for _, bare in lines_of(text)]
-                    times = Counter(hashes)
-                    owner += [i] * len(hashes)
-                    line += hashes
-                    place += range(len(hashes))
-                    words += [len(bare.split()) for _, bare in lines_of(text)]
-                    rare += [times[h] == 1 for h in hashes]
-                at += len(group)
+                lines, words, runs = [], [], []
+                for text in group:
+                    bare = [line for _, line in lines_of(text)]
+                    hashes, sizes = [xxhash.xxh3_64_intdigest(line.encode()) for line in bare], [len(line.split()) for line in bare]
+                    lines.append(signed(hashes))
+                    words.append(sizes)
+                    runs.append(signed(runs_of(hashes, sizes, min_words)))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(owner, pa.int64())), pa.array(np.array(line, np.uint64).view(np.int64)),
-                     pa.array(place, pa.int32()), pa.array(words, pa.int32()), pa.array(rare, pa.bool_())], schema.names)
-
-    lines = stored(texts.mapInArrow(split, schema), "lines")
-    holders = lines.groupBy("line").agg(F.min(F.struct("id", "place", "rare")).alias("first"), F.max("id").alias("last"))
-    holders = stored(holders.where("first.id < last").select("line", "first"), "shared-lines")
-    matches = lines.join(holders, "line").where(F.col("id") > F.col("first.id")).groupBy("id").agg(F.collect_set(F.struct(
-        "place", "words", F.col("first.id").alias("other"), F.col("first.place").alias("there"),
-        (F.col("rare") & F.col("first.rare")).alias("rare"))).alias("_matches"))
+                    [rows.column(0).slice(at, len(group)), pa.array(lines, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int32())),
+                     pa.array(runs, pa.list_(pa.int64()))], schema.names)
+                at += len(group)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            gone = []
+            for mine, words, theirs in zip(*(rows.column(c) for c in ("lines", "words", "theirs")), strict=True):
+                words = words.as_py()
+                gone.append([p for first, end in common_blocks(mine.as_py(), theirs.as_py())
+                             if sum(words[first:end]) >= min_words for p in range(first, end)])
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
+
+    hashed = stored(texts.mapInArrow(split, schema), "lines")
+    runs = hashed.select("id", F.explode("runs").alias("run"))
+    holders = runs.groupBy("run").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last")
+    holders = stored(holders.select("run", "other"), "shared-runs")
+    overlaps = runs.join(holders, "run").where("id > other").select("id", "other").distinct()
+    overlaps = overlaps.join(hashed.select("id", "lines", "words"), "id").join(
+        hashed.select(F.col("id").alias("other"), F.col("lines").alias("theirs")), "other")
+    places = StructType([StructField("id", id_type), StructField("gone", ArrayType(IntegerType()))])
+    matches = overlaps.select("id", "lines", "words", "theirs").mapInArrow(compare, places).where(F.size("gone") > 0).groupBy("id").agg(
+        F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
     result = StructType([StructField("text", StringType()), StructField("deleted", IntegerType())])
 
     @F.arrow_udf(result)
-    def without(texts: pa.Array, matches: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, places: pa.Array) -> pa.Array:
         kept, deleted = [], []
-        for text, found in zip(texts, matches, strict=True):
+        for text, found in zip(texts, places, strict=True):
             text, gone = text.as_py(), set()
             if text and found.is_valid:
                 numbers = [i for i, _ in lines_of(text)]
-                gone = {numbers[p] for p in common_lines(found.as_py(), min_words) if p < len(numbers)}
+                gone = {numbers[p] for p in found.as_py() if p < len(numbers)}
             kept.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
             deleted.append(len(gone))
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(deleted, pa.int32())], ["text", "deleted"])
 
     joined = docs.join(matches.withColumnRenamed("id", id_column), id_column, "left")
-    joined = joined.withColumn("_new", without(F.col(text_column), F.col("_matches")))
+    joined = joined.withColumn("_new", without(F.col(text_column), F.col("_gone")))
     return joined.select(
         *[F.col("_new.text").alias(c) if c == text_column else F.col(c) for c in docs.columns], F.col("_new.deleted").alias("lines_deleted"))

@@ -83,6 +83,25 @@ def test_lines_in_common_go_from_the_later_document(table):
     assert found[6].text is None and found[7].text == ""
 
 
+def test_copies_go_whole_though_their_lines_stand_elsewhere_first(table):
+    short = ["one thing", "two things", "three things", "four things"]
+    block = ["a long line stands at the top", "see below", "another long line ends the block"]
+    rows = [
+        (1, f"{short[0]}\nsome words of the first text"), (2, f"words of the second text here\n{short[1]}"), (3, f"{short[3]}\n{short[2]}"),
+        (4, "\n".join(short)), (5, "\n".join(short)), (6, "see below\nfor what the sixth text says"), (7, "\n".join(block)),
+        (8, "\n".join(["only the eighth text says this", *block])), (9, "again\n" * 6), (10, "again\n" * 6),
+    ]
+    found = {r.doc_id: r for r in line_dedup.remove_common_lines(table(rows)).collect()}
+    assert {i for i, r in found.items() if r.lines_deleted} == {5, 8, 10}
+    assert found[5].text == found[10].text.strip() == "" and found[8].text == "only the eighth text says this"
+
+
+def test_blocks_in_common():
+    assert line_dedup.common_blocks([1, 2, 3, 9, 4, 2], [7, 2, 3, 4, 2]) == [(1, 3), (4, 6)]
+    assert line_dedup.common_blocks([5, 5, 6, 6], [5, 5, 5, 6]) == [(0, 2), (3, 4)]
+    assert line_dedup.common_blocks([1], []) == []
+
+
 def test_longest_rising_series():
     assert line_dedup.aligned([(0, 5), (1, 1), (2, 2), (3, 0), (4, 3)]) == [(1, 1), (2, 2), (4, 3)]
     assert line_dedup.aligned([]) == []
