@@ -4,8 +4,9 @@ A text becomes a vector of its letter n-grams (one to three characters, hashed
 into a fixed number of places; everything but letters counts as one space),
 weighted by inverse document frequency and scaled to length 1.  Labelled texts
 of a language are clustered, so that each of its registers has a centroid.  A
-text gets the language whose centroid has the highest cosine to it.  Texts far
-from all centroids are marked as rejected: they are in none of the languages.
+text gets the language whose centroid has the highest cosine to it.  If it is
+farther from that centroid than nearly all texts of the language are at its
+length, it is marked as rejected: it is in none of the languages.
 
 The model is fitted on a sample of ``per_language`` labelled texts or so for
 each language; the texts become vectors on the executors.  Null texts and texts
@@ -27,6 +28,8 @@ PLACES = 1 << 13
 UNDETERMINED = "und"
 TEXT_SLICE = 1 << 20  # characters of one text turned into n-grams at a time
 TEXTS_AT_ONCE = 256
+LEAST_SHARE = 0.04  # of a language's texts that a cluster has
+LENGTHS = np.arange(4, 14)  # powers of two of the numbers of different n-grams for which limits are set
 _LETTERS = np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
@@ -54,20 +57,31 @@ class LanguageModel:
     languages: list[str]  # of each centroid
     centroids: np.ndarray  # one row each, length 1
     weights: np.ndarray  # inverse document frequency of each place
-    least: np.ndarray  # lowest cosine that each centroid accepts
+    least: np.ndarray  # lowest cosine that each centroid accepts, one column for each of LENGTHS
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.sqrt(counts) * self.weights)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, cosine and whether the text is too far from every centroid, for each text."""
+        """Language, cosine and whether the text is too far from the nearest centroid, for each text."""
         counts = np.stack([ngram_counts(t) for t in texts])
         cosine = self.vectors(counts) @ self.centroids.T
         best = cosine.argmax(1)
         score = np.clip(cosine[np.arange(len(texts)), best], 0.0, 1.0).astype(np.float64)
         none = ~counts.any(1)
         languages = [UNDETERMINED if n else self.languages[b] for n, b in zip(none, best, strict=True)]
-        return languages, np.where(none, 0.0, score), none | (cosine < self.least).all(1)
+        return languages, np.where(none, 0.0, score), none | (score < self.limits(best, counts))
+
+    def limits(self, centroid: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Lowest cosine accepted by the centroid of each text, between those of the lengths around its own."""
+        at = np.interp(_length(counts), LENGTHS, np.arange(len(LENGTHS)))
+        low, high = np.floor(at).astype(int), np.ceil(at).astype(int)
+        return self.least[centroid, low] + (at - low) * (self.least[centroid, high] - self.least[centroid, low])
+
+
+def _length(counts: np.ndarray) -> np.ndarray:
+    """Power of two of the number of different n-grams: a word repeated many times says no more than once."""
+    return np.log2(np.maximum((counts > 0).sum(1), 1))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -75,7 +89,10 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 
 def _cluster(rows: np.ndarray, clusters: int) -> np.ndarray:
-    """Centroids of length 1, by k-means on cosine from starting points far from each other."""
+    """Centroids of length 1, by k-means on cosine from starting points far from each other.
+
+    Clusters of a few texts are left out: these are mostly texts with a wrong label.
+    """
     picked = [0]
     for _ in range(min(clusters, len(rows)) - 1):
         picked.append(int((rows @ rows[picked].T).max(1).argmin()))
@@ -83,19 +100,48 @@ def _cluster(rows: np.ndarray, clusters: int) -> np.ndarray:
     for _ in range(10):
         nearest = (rows @ centroids.T).argmax(1)
         centroids = _unit(np.stack([rows[nearest == k].sum(0) if (nearest == k).any() else c for k, c in enumerate(centroids)]))
-    return centroids
+    sizes = np.bincount((rows @ centroids.T).argmax(1), minlength=len(centroids))
+    return centroids[sizes >= min(LEAST_SHARE * len(rows), sizes.max())]
+
+
+def _shortened(counts: np.ndarray, length: float, rng: np.random.Generator) -> np.ndarray:
+    """The n-grams of texts as if they had only so many: each is kept with the same probability."""
+    kept, (row, place) = np.zeros_like(counts), counts.nonzero()
+    kept[row, place] = rng.binomial(counts[row, place].astype(np.int64), np.minimum(1.0, length / counts.sum(1))[row])
+    return kept
+
+
+def learn(counts: np.ndarray, names: np.ndarray, clusters: int, slack: float, quantile: float) -> LanguageModel:
+    """The model of texts with these n-gram counts and languages."""
+    rng = np.random.default_rng(7)
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
+    languages, centroids, least = [], [], []
+    for lang in sorted(set(names.tolist())):
+        own = counts[(names == lang) & counts.any(1)]
+        if len(own):
+            found = _cluster(_unit(np.sqrt(own) * weights), clusters)
+            shorter = [_shortened(own, 2.0**n, rng) for n in LENGTHS]
+            bands = np.concatenate([_length(c) for c in shorter]).round()
+            cosines = np.concatenate([(_unit(np.sqrt(c) * weights) @ found.T).max(1) for c in shorter])
+            known = np.unique(bands)
+            limits = np.interp(LENGTHS, known, [slack * float(np.quantile(cosines[bands == b], quantile)) for b in known])
+            languages += [lang] * len(found)
+            centroids.append(found)
+            least += [limits] * len(found)
+    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), weights, np.array(least))
 
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", per_language: int = 400,
-        clusters: int = 4, slack: float = 0.4) -> LanguageModel:
+        clusters: int = 4, slack: float = 0.7, quantile: float = 0.02) -> LanguageModel:
     """Learn from rows whose text and language are not null.
 
-    A centroid accepts cosines down to ``slack`` times the lowest that a text of its language had in the sample.
+    A centroid accepts cosines down to ``slack`` times the ``quantile`` of those that texts of its language have at the
+    same length; the sampled texts are shortened to find them.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel([UNDETERMINED], np.zeros((1, PLACES), np.float32), np.ones(PLACES, np.float32), np.ones(1))
+        return LanguageModel([UNDETERMINED], np.zeros((1, PLACES), np.float32), np.ones(PLACES, np.float32), np.ones((1, len(LENGTHS))))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     picked = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
 
@@ -105,17 +151,7 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
 
     sample = rows.where(picked).select("lang", counted("text").alias("counts")).toArrow().sort_by("lang")
     counts = np.frombuffer(b"".join(sample["counts"].to_pylist()), "<u2").reshape(-1, PLACES).astype(np.float32)
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    vectors, names = _unit(np.sqrt(counts) * weights), np.array(sample["lang"].to_pylist())
-    languages, centroids, least = [], [], []
-    for lang in sorted(set(names.tolist())):
-        own = vectors[(names == lang) & counts.any(1)]
-        if len(own):
-            found = _cluster(own, clusters)
-            languages += [lang] * len(found)
-            centroids.append(found)
-            least += [slack * float((own @ found.T).max(1).min())] * len(found)
-    return LanguageModel(languages, np.concatenate(centroids).astype(np.float32), weights, np.array(least))
+    return learn(counts, np.array(sample["lang"].to_pylist()), clusters, slack, quantile)
 
 
 def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

@@ -1,6 +1,7 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterframe.llm import language, quality, surrogates
@@ -43,6 +44,15 @@ def test_held_out_texts_get_their_language(spark):
     assert [r.p.lang for r in rows[:3]] == ["und"] * 3 and all(r.p.rejected and 0 <= r.p.score <= 1 for r in rows)
 
 
+@pytest.mark.parametrize("unknown", ["de", "en"])
+def test_texts_in_an_unknown_language_of_the_same_script_are_rejected(spark, unknown):
+    docs = documents(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    model = language.fit(docs.where(F.col("lang") != unknown))
+    found = docs.select("lang", language.predict(spark, F.col("text"), model).alias("p")).where("p.lang <> 'und'")
+    shares = {r[0]: r[1] for r in found.groupBy(F.col("lang") == unknown).agg(F.avg(F.col("p.rejected").cast("int"))).collect()}
+    assert shares[True] > 0.95 and shares[False] < 0.02
+
+
 def test_surrogates_have_the_format_of_the_values(table):
     # The names, numbers and the token are made up for this test.
     text = ('Mr. John Smith, Frau Weber: jo.Smith7@mail.example.org, +1 (017) 555-7713, 10.20.30.40, 123-45-6789, '
