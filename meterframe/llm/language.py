@@ -8,8 +8,8 @@ text gets the language whose centroid has the highest cosine to it.  If it is
 farther from that centroid than nearly all texts of the language are at its
 length, it is marked as rejected: it is in none of the languages.
 
-The model is fitted on a sample of ``per_language`` labelled texts or so for
-each language; the texts become vectors on the executors.  Null texts and texts
+The model is fitted on a sample of at most ``per_language`` different labelled
+texts of each language; the texts become vectors on the executors.  Null texts and texts
 without a letter get ``und`` with score 0 and are rejected.
 """
 
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, StructField, StructType
 
@@ -139,17 +139,21 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     same length; the sampled texts are shortened to find them.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    sizes = {lang: n for lang, n in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text", F.lit(11)))
+    sizes = {lang: n for lang, n in rows.groupBy("lang").agg(F.approx_count_distinct("hash")).collect()}
     if not sizes:
         return LanguageModel([UNDETERMINED], np.zeros((1, PLACES), np.float32), np.ones(PLACES, np.float32), np.ones((1, len(LENGTHS))))
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    picked = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003
+    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, (1.5 * per_language + 50) / max(n, 1)))])
+    picked = F.pmod("hash", F.lit(1 << 40)) < share[F.col("lang")] * (1 << 40)
+    different = rows.where(picked).dropDuplicates(["lang", "hash"])
+    order = Window.partitionBy("lang").orderBy(F.pmod("hash", F.lit(1 << 40)), "hash")
+    bounded = different.withColumn("number", F.row_number().over(order)).where(F.col("number") <= per_language)
 
     @F.arrow_udf(BinaryType())
     def counted(texts: pa.Array) -> pa.Array:
         return pa.array([np.minimum(ngram_counts(t.as_py()), 65535).astype("<u2").tobytes() for t in texts], pa.binary())
 
-    sample = rows.where(picked).select("lang", counted("text").alias("counts")).toArrow().sort_by("lang")
+    sample = bounded.select("lang", counted("text").alias("counts")).toArrow().sort_by("lang")
     counts = np.frombuffer(b"".join(sample["counts"].to_pylist()), "<u2").reshape(-1, PLACES).astype(np.float32)
     return learn(counts, np.array(sample["lang"].to_pylist()), clusters, slack, quantile)
 

@@ -53,6 +53,14 @@ def test_texts_in_an_unknown_language_of_the_same_script_are_rejected(spark, unk
     assert shares[True] > 0.95 and shares[False] < 0.02
 
 
+def test_copies_of_one_text_do_not_crowd_out_the_others(spark, monkeypatch):
+    learnt = []
+    monkeypatch.setattr(language, "learn", lambda counts, names, *_: learnt.append((counts.shape[0], sorted(names.tolist()))))
+    rows = [("the same words again and again", "en")] * 500 + [(f"other words {'x' * i}", "en") for i in range(30)] + [("ein Satz", "de")] * 500
+    language.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=10)
+    assert learnt == [(11, ["de"] + ["en"] * 10)]
+
+
 def test_surrogates_have_the_format_of_the_values(table):
     # The names, numbers and the token are made up for this test.
     text = ('Mr. John Smith, Frau Weber: jo.Smith7@mail.example.org, +1 (017) 555-7713, 10.20.30.40, 123-45-6789, '
