@@ -33,7 +33,7 @@ PATTERNS = {
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Sr|Sra)\.? |\b(?:Herr|Frau|Madame|Monsieur|Señor|Señora|Господин|Госпожа) )" + NAME,
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-HINT = r"[0-9]{2}|@|\b(?:M[rs]|Dr|Mme|Sr|Herr|Frau|Madame|Monsieur|Señor|Господин|Госпожа)"
+HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|\b(?:M[rs]|Dr|Mme|Sr|Herr|Frau|Madame|Monsieur|Señor|Господин|Госпожа)"
 STRICT_ATTEMPTS = 4  # draws before a surrogate may be longer than its value
 #: Sounds that replace each other.
 SOUNDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]

@@ -83,3 +83,12 @@ def test_surrogates_never_clash(spark):
     values = spark.createDataFrame([(f"{i:03}-00-0000",) for i in range(300)] + [("Al",), ("El",), ("Il",), ("Ol",)], "value string")
     found = surrogates.assign(values, "key").collect()
     assert len({r.surrogate for r in found}) == 304 and not {r.surrogate for r in found} & {r.value for r in found}
+
+
+def test_no_value_is_missed_for_want_of_a_hint(table):
+    # All of these are made up for this test.
+    values = ["a@b.org", "a1b2c3d4e5f6" * 3, "8.8.8.8", "+1 2 34 56", "123-45-6789", "4111 1111 1111 1111", *[
+        f"{title} Weber" for title in ("Mr.", "Mrs", "Ms", "Dr.", "Mme", "Sr.", "Sra.", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora",
+                                       "Господин", "Госпожа")]]
+    found = surrogates.replace_personal_data(table([(i, f"so {v} it is") for i, v in enumerate(values)]), "key").collect()
+    assert [values[r.doc_id] for r in found if r.n_replaced != 1] == []
