@@ -2,11 +2,16 @@
 
 Email addresses, phone, card and social security numbers, IPv4 addresses, long
 hexadecimal secrets and names behind a title are replaced, whatever stands
-around them stays.  A surrogate follows from a secret key and the value, so one
+around them stays.  A name found behind a title, or a part of it, is replaced
+wherever else it stands in the text.
+
+A surrogate follows from a secret key and the value: of numbers from the digits
+alone, however they are written, and of names from each part by itself.  So one
 person or number gets one surrogate in all documents.  It has the format of the
 value: digits stay digits, letters keep their case, script and vowel or
-consonant sound, punctuation stays.  A name keeps its title and last letter,
-which carry the gender.  Addresses are moved to ranges reserved for examples.
+consonant sound, punctuation stays.  A name keeps its title and the last letter
+of each part, which carry the gender.  Addresses are moved to ranges reserved
+for examples.
 
 Two values never share a surrogate, and no surrogate is a value found in the
 texts: candidates that clash are drawn again until none does.  Where a short
@@ -22,7 +27,8 @@ from pyspark.sql import functions as F
 
 from meterframe.llm.storage import stored
 
-NAME = r"\p{Lu}[\p{L}'-]++(?: \p{Lu}[\p{L}'-]++)?"
+NAME_PART = r"\p{Lu}(?=[\p{L}'-])\p{L}*+(?:['-]\p{L}{2,}+)*+"
+NAME = f"{NAME_PART}(?: {NAME_PART})?"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+",
@@ -32,16 +38,27 @@ PATTERNS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Sr|Sra)\.? |\b(?:Herr|Frau|Madame|Monsieur|Señor|Señora|Господин|Госпожа) )" + NAME,
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+UNNAMED = "|".join(f"(?:{p})" for name, p in PATTERNS.items() if name != "name")
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"
 HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|\b(?:M[rs]|Dr|Mme|Sr|Herr|Frau|Madame|Monsieur|Señor|Господин|Госпожа)"
 STRICT_ATTEMPTS = 4  # draws before a surrogate may be longer than its value
 #: Sounds that replace each other.
 SOUNDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
 
 
+def pattern(text: Column) -> Column:
+    """What to replace in a text: values known by their form, and the names that it has behind titles, wherever they stand."""
+    names = F.regexp_extract_all(text, F.lit(PATTERNS["name"]), F.lit(0))
+    # In falling order a double name comes before its first half.
+    parts = F.array_join(F.sort_array(F.array_distinct(F.split(F.array_join(names, " "), " ")), asc=False), "|")
+    part = F.concat(F.lit("(?:"), parts, F.lit(r")(?=s?(?!\p{L}))"))  # also in the genitive
+    named = F.concat(F.lit(UNNAMED + r"|(?<!\p{L})"), part, F.lit("(?: "), part, F.lit(")*+"))
+    return F.when(text.rlike(PATTERNS["name"]), named).otherwise(F.lit(UNNAMED))
+
+
 def entities(text: Column) -> Column:
     """All values to replace, in order; most texts have no hint of any and are not searched further."""
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    return F.when(text.rlike(HINT), F.regexp_extract_all(text, pattern(text), F.lit(0)))
 
 
 def kind(value: Column) -> Column:
@@ -82,19 +99,53 @@ def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
         .when(kind == "ip", F.concat_ws(".", 240 + _number(digest, 0) % 15, *[_number(digest, i) % 256 for i in (1, 2, 3)]))
         .when(kind == "secret", F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
         .when(kind == "name", F.concat(F.substring(sounds, F.lit(1), F.length(value) - 1), F.right(value, F.lit(1))))
-        .when(value.startswith("+"), F.concat(F.regexp_extract(value, r"^\+[0-9]+", 0), F.substring(sounds, F.length(F.regexp_extract(value, r"^\+[0-9]+", 0)) + 1, F.length(value))))
+        .when(value.startswith("+"), F.concat(F.regexp_extract(value, COUNTRY, 0), F.substring(sounds, F.length(F.regexp_extract(value, COUNTRY, 0)) + 1, F.length(value))))
         .otherwise(sounds)
     )
     # Short values may have fewer surrogates of their format than there are values.
     return F.when(attempt < STRICT_ATTEMPTS, made).otherwise(F.concat_ws("-", made, F.right(digest, attempt)))
 
 
+def bare(value: Column, kind: Column) -> Column:
+    """Numbers without the spaces and signs between their digits; other values as they are."""
+    return F.when(kind.isin("phone", "ssn", "card"), F.regexp_replace(value, r"(?!^\+)[^0-9]", "")).otherwise(value)
+
+
+def written_like(value: Column, digits: Column) -> Column:
+    """The digits with the spaces and signs of the value; digits that it has no place for come last."""
+    between, digits = F.split(value, "[0-9]", -1), F.regexp_replace(digits, r"^\+", "")
+    places = F.size(between) - 1
+    new = F.zip_with(between, F.split(F.substring(digits, F.lit(1), places), ""), lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))))
+    return F.concat(F.array_join(new, ""), F.substring(digits, places + 1, F.length(digits)))
+
+
 def assign(values: DataFrame, key: str) -> DataFrame:
-    """A surrogate for each row of ``value``, all different and none of them a value itself."""
+    """A surrogate for each row of ``value``: a number in any writing, or one part of a name.
+
+    Different values get different surrogates, and none of these is a value itself.
+    """
+    values = values.select("value", kind(F.col("value")).alias("kind")).withColumn("bare", bare(F.col("value"), F.col("kind")))
+    table = _drawn_apart(values.groupBy(F.col("bare").alias("value")).agg(F.min("kind").alias("kind")), key)
+    return values.join(table.withColumnRenamed("value", "bare"), "bare").select("value", F.when(
+        F.col("kind").isin("phone", "ssn", "card"), written_like(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("surrogate"))
+
+
+def assign_whole(values: DataFrame, key: str) -> DataFrame:
+    """A surrogate for each row of ``value``, put together from those of its parts if it is a name."""
+    value = F.col("value")
+    parts = values.select("value", F.posexplode(F.when(kind(value) == "name", F.split(value, " ")).otherwise(F.array(value))).alias("at", "part"))
+    parts = stored(parts, "value-parts")
+    table = assign(parts.select(F.col("part").alias("value")).distinct(), key).withColumnRenamed("value", "part")
+    whole = parts.join(table, "part").groupBy("value").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
+    return whole.select("value", F.array_join("new.surrogate", " ").alias("surrogate"))
+
+
+def _drawn_apart(values: DataFrame, key: str) -> DataFrame:
+    """Surrogates drawn again until no two are the same and none is a value."""
     def drawn(rows: DataFrame) -> DataFrame:
         return stored(rows.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), key, F.col("attempt"))), "surrogates")
 
-    found = drawn(values.select("value", kind(F.col("value")).alias("kind"), F.lit(0).alias("attempt")))
+    found = drawn(values.select("value", "kind", F.lit(0).alias("attempt")))
     while True:
         first = found.groupBy("surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
         late = found.join(first, "surrogate").where(F.struct("attempt", "value") > F.col("first")).select("value")
@@ -112,13 +163,13 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
     same_text = [F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(1), text).alias("_b")]
     found = docs.select(*same_text, entities(text).alias("values")).where(F.size("values") > 0).dropDuplicates(["_a", "_b"])
     found = stored(found.select("_a", "_b", F.posexplode("values").alias("place", "value")), "personal-data")
-    table = assign(found.select("value").distinct(), key)
+    table = assign_whole(found.select("value").distinct(), key)
     new = found.join(table, "value").groupBy("_a", "_b").agg(
         F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("_new"))
     new = stored(new, "surrogates-of-texts")  # so that the join below can split the copies of one text
     joined = docs.withColumns({"_a": same_text[0], "_b": same_text[1]}).join(new, ["_a", "_b"], "left")
     # The pattern that found the values also cuts the text between them.
-    between = F.split(text, ANY, -1)
+    between = F.split(text, pattern(text), -1)
     changed = F.array_join(F.zip_with(between, F.col("_new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     return joined.select(
         *[F.when(F.col("_new").isNull(), text).otherwise(changed).alias(c) if c == text_column else F.col(c) for c in docs.columns],

@@ -92,3 +92,18 @@ def test_no_value_is_missed_for_want_of_a_hint(table):
                                        "Господин", "Госпожа")]]
     found = surrogates.replace_personal_data(table([(i, f"so {v} it is") for i, v in enumerate(values)]), "key").collect()
     assert [values[r.doc_id] for r in found if r.n_replaced != 1] == []
+
+
+def test_one_person_or_number_has_one_surrogate(table):
+    # The names and numbers are made up for this test.
+    rows = table([
+        (1, "Dr. Anna Weber came. Anna Weber spoke, then Weber's friend; Webers and Annaberg."), (2, "Frau Weber, 4111 1111 1111 1111"),
+        (3, "4111111111111111 or +49 170 555 7713"), (4, "+491705557713"), (5, "Anna and Weber have no title here")])
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(rows, "key").collect()}
+    given, surname = re.fullmatch(r"Dr\. (\w+a) (\w+r) came\. \1 \2 spoke, then \2's friend; \2s and Annaberg\.", found[1]).groups()
+    assert given != "Anna" and surname != "Weber"
+    name, card = found[2].split(", ")
+    other_card, phone = found[3].split(" or ")
+    assert name == f"Frau {surname}" and card.replace(" ", "") == other_card != "4111111111111111"
+    assert phone.replace(" ", "") == found[4] != "+491705557713" and re.fullmatch(r"\+49 \d{3} \d{3} \d{4}", phone)
+    assert found[5] == "Anna and Weber have no title here"
