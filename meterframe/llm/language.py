@@ -120,9 +120,12 @@ def learn(counts: np.ndarray, names: np.ndarray, clusters: int, slack: float, qu
         own = counts[(names == lang) & counts.any(1)]
         if len(own):
             found = _cluster(_unit(np.sqrt(own) * weights), clusters)
-            shorter = [_shortened(own, 2.0**n, rng) for n in LENGTHS]
-            bands = np.concatenate([_length(c) for c in shorter]).round()
-            cosines = np.concatenate([(_unit(np.sqrt(c) * weights) @ found.T).max(1) for c in shorter])
+            bands, cosines = [], []
+            for n in LENGTHS:
+                shorter = _shortened(own, 2.0**n, rng)
+                bands.append(_length(shorter).round())
+                cosines.append((_unit(np.sqrt(shorter) * weights) @ found.T).max(1))
+            bands, cosines = np.concatenate(bands), np.concatenate(cosines)
             known = np.unique(bands)
             limits = np.interp(LENGTHS, known, [slack * float(np.quantile(cosines[bands == b], quantile)) for b in known])
             languages += [lang] * len(found)
