@@ -1,15 +1,16 @@
 """Personal data replaced by surrogates of the same kind.
 
-Email addresses, phone, card and social security numbers, IPv4 addresses, long
-hexadecimal secrets and names behind a title are replaced, whatever stands
-around them stays.  A name found behind a title, or a part of it, is replaced
+Email addresses, phone, card, bank account and social security numbers, IP
+addresses, long hexadecimal secrets and names behind a title are replaced,
+whatever stands around them stays.  A name found behind a title, or a part of it, is replaced
 wherever else it stands in the text.
 
 A surrogate follows from a secret key and the value: of numbers from the digits
 alone, however they are written, and of names from each part by itself.  So one
 person or number gets one surrogate in all documents.  It has the format of the
 value: digits stay digits, letters keep their case, script and vowel or
-consonant sound, punctuation stays.  A name keeps its title and the last letter
+consonant sound (those of scripts other than Latin, Greek and Cyrillic become
+Latin ones), punctuation stays.  A name keeps its title and the last letter
 of each part, which carry the gender.  Addresses are moved to ranges reserved
 for examples.
 
@@ -17,7 +18,8 @@ Two values never share a surrogate, and no surrogate is a value found in the
 texts: candidates that clash are drawn again until none does.  Where a short
 format runs out of free surrogates, they get longer.
 
-Only Spark's own functions are used.  Null and empty texts stay as they are.
+Only texts that hold such values are shuffled; all others pass through.  Only
+Spark's own functions are used.  Null and empty texts stay as they are.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterframe.llm.columns import free_name
 from meterframe.llm.storage import stored
 
 NAME_PART = r"\p{Lu}(?=[\p{L}'-])\p{L}*+(?:['-]\p{L}{2,}+)*+"
@@ -32,18 +35,26 @@ NAME = f"{NAME_PART}(?: {NAME_PART})?"
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "secret": r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,}+",
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?=[A-Fa-f:]*[0-9])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?::(?:[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){0,6})?)(?![\p{L}\p{N}:])",
     "ip": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])",
-    "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "iban": r"(?<![\p{L}\p{N}])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
+    "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])|(?<![0-9])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])|(?<![0-9.,])0[1-9][0-9]{1,3}[ /-][0-9]{5,8}(?![0-9])",
     "ssn": r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
     "name": r"(?<=\b(?:Mr|Mrs|Ms|Dr|Mme|Sr|Sra)\.? |\b(?:Herr|Frau|Madame|Monsieur|Señor|Señora|Господин|Госпожа) )" + NAME,
 }
 UNNAMED = "|".join(f"(?:{p})" for name, p in PATTERNS.items() if name != "name")
 COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{1,3})"
-HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|[0-9A-Fa-f]{32}|\b(?:M[rs]|Dr|Mme|Sr|Herr|Frau|Madame|Monsieur|Señor|Господин|Госпожа)"
+HINT = r"[0-9]{2}|[0-9]\.[0-9]|@|::|[0-9A-Fa-f]:[0-9A-Fa-f]{1,4}:|[0-9A-Fa-f]{32}|\b(?:M[rs]|Dr|Mme|Sr|Herr|Frau|Madame|Monsieur|Señor|Господин|Госпожа)"
 STRICT_ATTEMPTS = 4  # draws before a surrogate may be longer than its value
-#: Sounds that replace each other.
-SOUNDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ"]
+#: Letters and digits that replace each other: vowels and consonants of each script.
+SOUNDS = [
+    "0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "ćčçďđğłńňñřśšşťźżž",
+    "αεηιουω", "βγδζθκλμνξπρστφχψ", "άέήίόύώ", "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "ґєії",
+]
+#: Takes the place of all other letters.
+OTHER_LETTERS = SOUNDS[2]
+NUMBERS = ("phone", "ssn", "card", "iban")  # written with or without spaces
 
 
 def pattern(text: Column) -> Column:
@@ -79,11 +90,16 @@ def _same_sounds(value: Column, digest: Column) -> Column:
     stream = F.flatten(F.array_repeat(stream, F.ceil(F.length(value) / 16).cast("int")))
 
     def replace(letter: Column, number: Column) -> Column:
-        low, out = F.lower(letter), letter
-        for group in SOUNDS:
-            drawn = F.substring(F.lit(group), number % len(group) + 1, F.lit(1))
-            out = F.when(F.instr(F.lit(group), low) > 0, F.when(low == letter, drawn).otherwise(F.upper(drawn))).otherwise(out)
-        return out
+        low = F.lower(letter)
+
+        def drawn(group: str) -> Column:
+            new = F.substring(F.lit(group), number % len(group) + 1, F.lit(1))
+            return F.when(low == letter, new).otherwise(F.upper(new))
+
+        out = F.when(letter.rlike(r"[\p{L}\p{M}]"), drawn(OTHER_LETTERS)).otherwise(letter)
+        for group in reversed(SOUNDS):
+            out = F.when(F.instr(F.lit(group), low) > 0, drawn(group)).otherwise(out)
+        return F.when(low == "", letter).otherwise(out)
 
     letters = F.split(value, "")
     return F.array_join(F.zip_with(letters, F.slice(stream, 1, F.size(letters)), replace), "")
@@ -92,28 +108,34 @@ def _same_sounds(value: Column, digest: Column) -> Column:
 def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
     """The candidate that a value gets at an attempt."""
     digest = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, F.when(kind == "email", F.lower(value)).otherwise(value), attempt), 256)
-    sounds = _same_sounds(value, digest)
     hexadecimal = F.substring(F.repeat(digest, F.ceil(F.length(value) / 64).cast("int")), F.lit(1), F.length(value))
-    made = (
-        F.when(kind == "email", F.concat(F.substring_index(sounds, "@", 1), F.lit("@"), F.substring(digest, 1, 6), F.lit(".example.com")))
-        .when(kind == "ip", F.concat_ws(".", 240 + _number(digest, 0) % 15, *[_number(digest, i) % 256 for i in (1, 2, 3)]))
-        .when(kind == "secret", F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
-        .when(kind == "name", F.concat(F.substring(sounds, F.lit(1), F.length(value) - 1), F.right(value, F.lit(1))))
-        .when(value.startswith("+"), F.concat(F.regexp_extract(value, COUNTRY, 0), F.substring(sounds, F.length(F.regexp_extract(value, COUNTRY, 0)) + 1, F.length(value))))
-        .otherwise(sounds)
-    )
+    country = F.length(F.regexp_extract(value, COUNTRY, 0))
+
+    def made(sounds: Column) -> Column:
+        return (
+            F.when(kind == "email", F.concat(F.substring_index(sounds, "@", 1), F.lit("@"), F.substring(digest, 1, 6), F.lit(".example.com")))
+            .when(kind == "ip", F.concat_ws(".", 240 + _number(digest, 0) % 15, *[_number(digest, i) % 256 for i in (1, 2, 3)]))
+            .when(kind == "ipv6", F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, 4 * i + 1, 4) for i in range(6)]))
+            .when(kind == "iban", F.concat(F.left(value, F.lit(2)), F.substring(sounds, F.lit(3), F.length(value))))
+            .when(kind == "secret", F.when(value == F.upper(value), F.upper(hexadecimal)).otherwise(hexadecimal))
+            .when(kind == "name", F.concat(F.substring(sounds, F.lit(1), F.length(value) - 1), F.right(value, F.lit(1))))
+            .when(value.startswith("+"), F.concat(F.left(value, country), F.substring(sounds, country + 1, F.length(value))))
+            .otherwise(sounds)
+        )
+
+    new = F.transform(F.array(_same_sounds(value, digest)), made)[0]
     # Short values may have fewer surrogates of their format than there are values.
-    return F.when(attempt < STRICT_ATTEMPTS, made).otherwise(F.concat_ws("-", made, F.right(digest, attempt)))
+    return F.when(attempt < STRICT_ATTEMPTS, new).otherwise(F.concat_ws("-", new, F.right(digest, attempt)))
 
 
 def bare(value: Column, kind: Column) -> Column:
     """Numbers without the spaces and signs between their digits; other values as they are."""
-    return F.when(kind.isin("phone", "ssn", "card"), F.regexp_replace(value, r"(?!^\+)[^0-9]", "")).otherwise(value)
+    return F.when(kind.isin(*NUMBERS), F.regexp_replace(value, r"(?!^\+)[^0-9A-Z]", "")).otherwise(value)
 
 
 def written_like(value: Column, digits: Column) -> Column:
     """The digits with the spaces and signs of the value; digits that it has no place for come last."""
-    between, digits = F.split(value, "[0-9]", -1), F.regexp_replace(digits, r"^\+", "")
+    between, digits = F.split(value, "[0-9A-Z]", -1), F.regexp_replace(digits, r"^\+", "")
     places = F.size(between) - 1
     new = F.zip_with(between, F.split(F.substring(digits, F.lit(1), places), ""), lambda a, b: F.concat(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))))
     return F.concat(F.array_join(new, ""), F.substring(digits, places + 1, F.length(digits)))
@@ -127,7 +149,7 @@ def assign(values: DataFrame, key: str) -> DataFrame:
     values = values.select("value", kind(F.col("value")).alias("kind")).withColumn("bare", bare(F.col("value"), F.col("kind")))
     table = _drawn_apart(values.groupBy(F.col("bare").alias("value")).agg(F.min("kind").alias("kind")), key)
     return values.join(table.withColumnRenamed("value", "bare"), "bare").select("value", F.when(
-        F.col("kind").isin("phone", "ssn", "card"), written_like(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("surrogate"))
+        F.col("kind").isin(*NUMBERS), written_like(F.col("value"), F.col("surrogate"))).otherwise(F.col("surrogate")).alias("surrogate"))
 
 
 def assign_whole(values: DataFrame, key: str) -> DataFrame:
@@ -158,19 +180,23 @@ def _drawn_apart(values: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """The input with surrogates in its texts, and ``n_replaced``."""
-    text = F.col(text_column)
-    same_text = [F.xxhash64(text).alias("_a"), F.xxhash64(F.lit(1), text).alias("_b")]
-    found = docs.select(*same_text, entities(text).alias("values")).where(F.size("values") > 0).dropDuplicates(["_a", "_b"])
-    found = stored(found.select("_a", "_b", F.posexplode("values").alias("place", "value")), "personal-data")
-    table = assign_whole(found.select("value").distinct(), key)
-    new = found.join(table, "value").groupBy("_a", "_b").agg(
-        F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("_new"))
+    """The input with surrogates in its texts, and ``n_replaced``.
+
+    If the input has a column of that name, it stays and the new one is called ``n_replaced_``.
+    """
+    text, count = F.col(text_column), free_name(docs.columns, "n_replaced")
+    holds_some = F.coalesce(text.rlike(HINT) & text.rlike(PATTERNS["name"] + "|" + UNNAMED), F.lit(False))
+    found = stored(docs.where(holds_some).select(
+        F.struct(*docs.columns).alias("row"), F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"),
+        entities(text).alias("values")), "texts-with-personal-data")
+    different = found.dropDuplicates(["a", "b"]).select("a", "b", F.posexplode("values").alias("place", "value"))
+    different = stored(different, "personal-data")
+    table = assign_whole(different.select("value").distinct(), key)
+    new = different.join(table, "value").groupBy("a", "b").agg(F.sort_array(F.collect_list(F.struct("place", "surrogate"))).alias("new"))
     new = stored(new, "surrogates-of-texts")  # so that the join below can split the copies of one text
-    joined = docs.withColumns({"_a": same_text[0], "_b": same_text[1]}).join(new, ["_a", "_b"], "left")
     # The pattern that found the values also cuts the text between them.
-    between = F.split(text, pattern(text), -1)
-    changed = F.array_join(F.zip_with(between, F.col("_new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return joined.select(
-        *[F.when(F.col("_new").isNull(), text).otherwise(changed).alias(c) if c == text_column else F.col(c) for c in docs.columns],
-        F.coalesce(F.size("_new"), F.lit(0)).alias("n_replaced"))
+    old = F.col("row")[text_column]
+    changed = F.array_join(F.zip_with(F.split(old, pattern(old), -1), F.col("new.surrogate"), lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    replaced = found.join(new, ["a", "b"]).select(
+        *[(changed if c == text_column else F.col("row")[c]).alias(c) for c in docs.columns], F.size("new").alias(count))
+    return replaced.unionByName(docs.where(~holds_some).withColumn(count, F.lit(0)))

@@ -87,7 +87,8 @@ def test_surrogates_never_clash(spark):
 
 def test_no_value_is_missed_for_want_of_a_hint(table):
     # All of these are made up for this test.
-    values = ["a@b.org", "a1b2c3d4e5f6" * 3, "8.8.8.8", "+1 2 34 56", "123-45-6789", "4111 1111 1111 1111", *[
+    values = ["a@b.org", "a1b2c3d4e5f6" * 3, "8.8.8.8", "+1 2 34 56", "0170 5557713", "fe80::1", "::1", "1:2:3:4:5:6:7:8",
+              "DE00 1234 5678 9012 3456 00", "GB00ABCD12345678901234", "123-45-6789", "4111 1111 1111 1111", *[
         f"{title} Weber" for title in ("Mr.", "Mrs", "Ms", "Dr.", "Mme", "Sr.", "Sra.", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora",
                                        "Господин", "Госпожа")]]
     found = surrogates.replace_personal_data(table([(i, f"so {v} it is") for i, v in enumerate(values)]), "key").collect()
@@ -107,3 +108,23 @@ def test_one_person_or_number_has_one_surrogate(table):
     assert name == f"Frau {surname}" and card.replace(" ", "") == other_card != "4111111111111111"
     assert phone.replace(" ", "") == found[4] != "+491705557713" and re.fullmatch(r"\+49 \d{3} \d{3} \d{4}", phone)
     assert found[5] == "Anna and Weber have no title here"
+
+
+def test_no_part_of_a_name_or_address_survives_in_any_script(table):
+    # The names and addresses are made up for this test.
+    names = ["Νίκος Παππάς", "Şğıç Öztürk", "Łuśż Wiśniewski", "Jörg Weiß", "Їжак Ґудзь", "Արամ Սարգսյան", "Đorđe Žižić"]
+    rows = [(i, f"Dr. {name} of {name.replace(' ', '.').lower()}@mail.example.org") for i, name in enumerate(names)]
+    for row in surrogates.replace_personal_data(table(rows), "key").collect():
+        new = re.fullmatch(r"Dr\. (\S+) (\S+) of (\S+)\.(\S+)@\w+\.example\.com", row.text).groups()
+        old = names[row.doc_id].split()
+        for made, real in zip(new, [*old, *(part.lower() for part in old)], strict=True):
+            same = sum(a == b for a, b in zip(made[:-1], real[:-1], strict=True))
+            assert len(made) == len(real) and same <= len(real) // 2 and made != real, row.text
+
+
+def test_columns_named_like_those_of_surrogates_stay(spark):
+    # The address is made up for this test.
+    rows = spark.createDataFrame([("a@b.org", 7, 8, 9, 10), ("none", 7, 8, 9, 10)], "text string, n_replaced int, new int, a int, row int")
+    found = surrogates.replace_personal_data(rows, "key").collect()
+    assert sorted(r.n_replaced_ for r in found) == [0, 1] and {tuple(r)[1:5] for r in found} == {(7, 8, 9, 10)}
+    assert surrogates.replace_personal_data(rows.where("false"), "key").count() == 0
