@@ -21,9 +21,14 @@ from meterframe.llm import (
     substring_dedup,
     surrogates,
     token_count,
+    url_filter,
     vector_search,
+    whitening,
 )
 
+#: Hosts and directories whose pages are wanted or not.
+URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
@@ -114,3 +119,29 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet")
     return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, rule and verdict of every page's URL."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet").select("page_id", "url")
+    return url_filter.judge(pages, spark.createDataFrame(URL_RULES, "key string, verdict string")).drop("url")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading 32 whitened components of every vector, of entries rounded down to 64ths.
+
+    ``deviation`` is the squared distance from the mean times the squared number of vectors, null beyond 64 bits.
+    """
+    vectors = spark.read.parquet(f"{folder.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+    rounded = whitening.of_usual_length(vectors, "embedding").select("vec_id", F.transform(
+        "embedding", lambda c: F.floor(64 * c).cast("double") + 1_000_000).alias("x"))
+    rows, model = whitening.fitted(rounded, "x")
+    sums, n = F.lit([int(s) for s in model.sums]), F.lit(model.n)
+    squares = F.aggregate(
+        F.zip_with("x", sums, lambda x, s: (n * x.cast("long") - s).cast("decimal(19,0)")), F.lit(0).cast("decimal(38,0)"),
+        lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    return whitening.whiten(rows, model, "x").select(
+        "vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit((model.variances / model.total_variance).tolist() if model.n and len(model.variances) else [0.0]), F.col("at")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
