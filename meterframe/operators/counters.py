@@ -13,7 +13,11 @@ is sorted on its own and summarized as (count, first, last, resets inside).
 Segment summaries are few (bounded by time span / slice width per series),
 so a window over them finds each segment's predecessor cheaply, and the
 reset between two neighbouring segments is added wherever both are seen.
-Windows then combine segment summaries with ordinary partial aggregates.
+
+A trailing window may be many steps long, so a segment is not copied to every
+step that sees it.  Steps are cut into blocks as long as the window.  Each window
+then is the end of one block and the beginning of the next, and running
+aggregates over each block, from both ends, give both parts of every window.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterframe.functions.timeutil import MICROS, micros
-from meterframe.operators.steps import StepGrid, floor_div
+from meterframe.operators.steps import StepGrid, ceil_div, floor_div
 
 # Width of the time slices that bound a segment, in seconds.  It trades the
 # size of one sort task (a series holding a third of all rows puts a
@@ -128,6 +132,60 @@ def extrapolated_increase(n: Column, raw: Column, t1_us: Column, v1: Column, tn_
     )
 
 
+def window_parts(segments: DataFrame, grid: StepGrid, keys: Sequence[str]) -> DataFrame:
+    """``n``, ``first``, ``last`` and ``drops`` of the parts that make up the window of each step ``k``, at most three.
+
+    Blocks have as many steps as fit into the lookback.  So step ``k`` sees, of its own block's segments, all that begin
+    by then (``k_lo <= k``), and of the block before those that have not left (``k_hi >= k``).  Each part belongs to a run
+    of steps, and each step to one part of either kind, whatever the lookback.  The first segment of a series also gives
+    an empty part to every step, so each series seen in ``[start - L, end]`` gets every step.
+    """
+    steps = max(1, grid.lookback_us // grid.step_us)
+    seg = segments.withColumn("block", floor_div(F.col("k_lo"), steps))
+    # Segments that fall between two windows only make the series present.
+    seg = seg.withColumn("in_block", F.when(F.col("k_lo") <= F.col("k_hi"), F.col("block")))
+    inner = F.when(floor_div(F.col("prev_k_lo"), steps) == F.col("block"), F.col("boundary")).otherwise(F.lit(0.0))
+    seg = seg.withColumn("inner", inner)
+    onwards = Window.partitionBy(*keys, "in_block").orderBy(F.col("first"))
+    backwards = Window.partitionBy(*keys, "in_block").orderBy(F.col("first").desc())
+    so_far, before = (Window.unboundedPreceding, Window.currentRow), (Window.unboundedPreceding, -1)
+    seg = seg.select(
+        *keys, "first", "last", "k_hi", "k_lo", "block", "in_block", F.col("prev_k_hi").isNull().alias("opens"),
+        F.sum("n").over(onwards.rowsBetween(*so_far)).alias("head_n"),
+        F.first("first").over(onwards.rowsBetween(*so_far)).alias("head_first"),
+        F.sum(F.col("resets") + F.col("inner")).over(onwards.rowsBetween(*so_far)).alias("head_drops"),
+        F.first(F.struct("boundary", "prev_k_hi")).over(onwards.rowsBetween(*so_far)).alias("link"),
+        F.lead("k_lo").over(onwards).alias("next_k_lo"),
+        F.sum("n").over(backwards.rowsBetween(*so_far)).alias("tail_n"),
+        F.first("last").over(backwards.rowsBetween(*so_far)).alias("tail_last"),
+        F.sum("resets").over(backwards.rowsBetween(*so_far)).alias("tail_resets"),
+        F.coalesce(F.sum("inner").over(backwards.rowsBetween(*before)), F.lit(0.0)).alias("tail_inner"),
+        F.lag("k_hi").over(onwards).alias("last_k_hi"),
+    )
+
+    def part(name: str, low: Column, high: Column, when: Column) -> Column:
+        low, high = F.greatest(low, F.lit(0)), F.least(high, F.lit(grid.k_max))
+        run = F.when(when & (low <= high), F.sequence(low, high)).otherwise(F.array().cast("array<bigint>"))
+        return F.transform(run, lambda k: F.struct(F.lit(name).alias("part"), k.alias("k")))
+
+    own, following = F.col("block") * steps, (F.col("block") + 1) * steps
+    parts = F.concat(
+        part("head", F.col("k_lo"), F.coalesce(F.col("next_k_lo"), own + steps) - 1, F.col("in_block").isNotNull()),
+        part("tail", F.greatest(F.coalesce(F.col("last_k_hi") + 1, following), following), F.col("k_hi"), F.col("in_block").isNotNull()),
+        part("none", F.lit(0).cast("bigint"), F.lit(grid.k_max).cast("bigint"), F.col("opens")))
+    rows = seg.withColumn("at", F.explode(parts)).withColumn("k", F.col("at")["k"])
+
+    def of(head: Column, tail: Column, none: Column | None = None) -> Column:
+        return F.when(F.col("at")["part"] == "head", head).when(F.col("at")["part"] == "tail", tail).otherwise(none)
+
+    # The drop between the two parts counts if the segment before the block is still in the window.
+    linked = F.when(F.col("k") <= F.col("link")["prev_k_hi"], F.col("link")["boundary"]).otherwise(F.lit(0.0))
+    return rows.select(
+        *keys, "k", of(F.col("head_n"), F.col("tail_n"), F.lit(0)).alias("n"),
+        of(F.col("head_first"), F.col("first")).alias("first"), of(F.col("last"), F.col("tail_last")).alias("last"),
+        of(F.col("head_drops") + linked, F.col("tail_resets") + F.col("tail_inner"), F.lit(0.0)).alias("drops"))
+
+
 def window_increase(
     samples: DataFrame,
     grid: StepGrid,
@@ -147,37 +205,19 @@ def window_increase(
     keys = list(keys)
     if grid.k_max < 0:
         return samples.select(*keys, F.col("time"), F.lit(0.0).alias("value")).limit(0)
-    us = micros("time")
     # Read [start - L, end]: samples after the last step still make the
     # series present, though no window holds them.
     s = samples.where(
         (F.col("time") >= F.timestamp_micros(F.lit(grid.read_start_us)))
         & (F.col("time") <= F.timestamp_micros(F.lit(grid.end_us)))
     )
-    s = s.withColumn("k_lo", grid.first_step(us)).withColumn("k_hi", grid.last_step(us))
-    seg = segment_summaries(s, keys, ("k_lo", "k_hi"), slice_seconds)
-
-    # Each segment contributes to the steps whose windows hold it; the drop
-    # between it and its predecessor counts where the predecessor is seen
-    # too.  The first segment of a series also emits an empty row for every
-    # step, so each series seen in [start - L, end] gets every step without
-    # a second pass over the samples.
-    first_seg = F.col("prev_k_hi").isNull()
-    steps = F.when(first_seg, grid.all_steps().cast("array<bigint>")).otherwise(
-        F.when(F.col("k_lo") <= F.col("k_hi"), F.sequence("k_lo", "k_hi").cast("array<bigint>"))
-        .otherwise(F.array().cast("array<bigint>")))
-    per_step = seg.select(
-        *keys, "n", "first", "last", "resets", "boundary", "prev_k_hi", "k_lo", "k_hi",
-        F.explode(steps).alias("k"),
-    )
-    seen = (F.col("k") >= F.col("k_lo")) & (F.col("k") <= F.col("k_hi"))
-    drops = F.col("resets") + F.when(F.col("k") <= F.col("prev_k_hi"), F.col("boundary")).otherwise(F.lit(0.0))
-    win = per_step.groupBy(*keys, "k").agg(
-        F.sum(F.when(seen, F.col("n")).otherwise(F.lit(0))).alias("n"),
-        F.min(F.when(seen, F.col("first"))).alias("first"),
-        F.max(F.when(seen, F.col("last"))).alias("last"),
-        F.sum(F.when(seen, drops).otherwise(F.lit(0.0))).alias("drops"),
-    )
+    after_start = micros("time") - F.lit(grid.start_us)
+    # The steps that see a sample, those outside the grid included.
+    s = s.withColumn("k_lo", ceil_div(after_start, grid.step_us)) \
+        .withColumn("k_hi", floor_div(after_start + F.lit(grid.lookback_us), grid.step_us))
+    parts = window_parts(segment_summaries(s, keys, ("k_lo", "k_hi"), slice_seconds), grid, keys)
+    win = parts.groupBy(*keys, "k").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.sum("drops").alias("drops"))
     g_us = F.lit(grid.start_us) + F.col("k") * F.lit(grid.step_us)
     raw = F.col("last")["v"] - F.col("first")["v"] + F.col("drops")
     inc = extrapolated_increase(
@@ -190,12 +230,6 @@ def window_increase(
                       F.coalesce(inc, F.lit(0.0)).alias("value"))
 
 
-def window_rate(samples: DataFrame, grid: StepGrid, keys: Sequence[str] = ("series_id",),
-                slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Per-second rate: :func:`window_increase` divided by the lookback."""
-    return window_increase(samples, grid, keys, rate=True, slice_seconds=slice_seconds)
-
-
 def step_window_samples(samples: DataFrame, grid: StepGrid, keys: Sequence[str] = ("series_id",)) -> DataFrame:
     """Range join of samples to evaluation steps.
 

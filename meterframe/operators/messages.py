@@ -72,14 +72,15 @@ def decode_messages(messages: DataFrame, data_col: str = "data") -> DataFrame:
     ``explicit_bounds`` and ``reason``.
     """
     raw = F.col(data_col)
-    # Inside a list that must end properly, text before or after the object
-    # makes the whole unreadable, and a second object makes the list longer.
-    parsed = F.from_json(F.concat(F.lit('{"points":['), raw, F.lit("]}")),
-                         f"points array<struct<{POINT_SCHEMA}>>, unreadable string",
-                         {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"})
+    # Inside a list that must end properly, text before or after the object makes the whole unreadable, and a second
+    # object makes the list longer.  Text that closes the list itself can't also end the value of a key.
+    kept = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "unreadable"}
+    listed = F.from_json(F.concat(F.lit('{"points":['), raw, F.lit("]}")),
+                         f"points array<struct<{POINT_SCHEMA}>>, unreadable string", kept)
+    alone = F.from_json(F.concat(F.lit('{"point":'), raw, F.lit("}")), "other boolean, unreadable string", kept)
     # Filters on the result stop at the explode, so no message is parsed again for them.
-    p = messages.select("*", F.explode(F.array(parsed)).alias("__m")) \
-        .withColumn("__p", F.get(F.col("__m")["points"], F.lit(0)))
+    p = messages.select("*", F.explode(F.array(F.struct(listed.alias("listed"), alone["unreadable"].isNull().alias("ends")))).alias("__a")) \
+        .withColumn("__m", F.col("__a")["listed"]).withColumn("__p", F.get(F.col("__m")["points"], F.lit(0)))
     pc = F.col("__p")
     texts = {f: _text(pc[f]) for f in ("name", "description", "unit", "type")}
     missing = F.lit(None).cast("string")
@@ -90,7 +91,7 @@ def decode_messages(messages: DataFrame, data_col: str = "data") -> DataFrame:
         F.when(raw.isNull(), F.lit("no data"))
         .when(raw.rlike(r"\A\s*\z"), F.lit("empty data"))
         .when(~raw.rlike(r"\A\s*\{"), F.lit("data is not a JSON object"))
-        .when(pc.isNull() | (F.size(F.col("__m")["points"]) != 1), F.lit("unparsable JSON"))
+        .when(pc.isNull() | (F.size(F.col("__m")["points"]) != 1) | ~F.col("__a")["ends"], F.lit("unparsable JSON"))
         .when(missing.isNotNull(), missing)
         .when(F.exists(attributes, lambda e: ~_is_text(e["value"])), F.lit("attribute that is not text"))
         .when(F.col("__m")["unreadable"].isNotNull() | F.exists(pc["bucket_counts"], lambda n: n.isNull())

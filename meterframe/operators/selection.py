@@ -3,11 +3,11 @@
 A query selects series by exact metric name, contained label pairs (every
 given pair must match; more labels are allowed) and kind.  The catalog is
 filtered first, since label maps cannot be pushed into a Parquet scan, and the
-fact tables are then reduced to the selected ids with a semi-join.  The
-selected catalog is usually tiny; Spark's adaptive execution turns the join
-into a broadcast only when the measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and keeps a shuffle join otherwise,
-so nothing unbounded is broadcast.
+fact tables are then reduced to the selected ids.  A query on few series names
+their ids in the filter, which reaches the Parquet scan: the tables are clustered
+by series, so most of their files and row groups are skipped.  More ids than that
+come as a semi-join, which adaptive execution turns into a broadcast only when the
+measured size is under ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.functions.labels import contains_labels, labels_json
+from meterframe.functions.labels import contains_labels
 from meterframe.functions.timeutil import time_range_filter, to_micros
 
 METRIC_KINDS = ("counter", "gauge", "histogram")
@@ -64,15 +64,14 @@ def in_time_range(facts: DataFrame, start=None, end=None) -> DataFrame:
     return facts.where(time_range_filter(s, e, "time", date_col))
 
 
-def restrict_to(facts: DataFrame, selected: DataFrame) -> DataFrame:
-    """Fact rows of the selected series only (semi-join on ``series_id``)."""
-    return facts.join(selected.select("series_id"), on="series_id", how="left_semi")
-
+#: Most ids that are written into a filter.
+NAMED_IDS = 200
 
-def attach_series(facts: DataFrame, selected: DataFrame, *cols: str) -> DataFrame:
-    """Inner join of fact rows to catalog columns of their series."""
-    return facts.join(selected.select("series_id", *cols), on="series_id", how="inner")
 
-
-def with_labels_json(df: DataFrame, col: str = "labels", out: str = "labels_json") -> DataFrame:
-    return df.withColumn(out, labels_json(col))
+def restrict_to(facts: DataFrame, selected: DataFrame) -> DataFrame:
+    """Fact rows of the selected series only."""
+    ids = selected.select("series_id")
+    few = [row.series_id for row in ids.take(NAMED_IDS + 1)]
+    if len(few) <= NAMED_IDS:
+        return facts.where(F.col("series_id").isin(few))
+    return facts.join(ids, on="series_id", how="left_semi")

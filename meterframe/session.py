@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    # Lists of series ids reach the scan one by one, not as the range they span.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "200",
 }
 
 

@@ -7,7 +7,9 @@ from datetime import datetime, timedelta, timezone
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterframe.operators.counters import raw_increase, step_window_samples, window_increase
+from pyspark.sql import functions as F
+
+from meterframe.operators.counters import raw_increase, segment_summaries, step_window_samples, window_increase, window_parts
 from meterframe.operators.steps import StepGrid
 
 T0 = datetime(2022, 1, 1, tzinfo=timezone.utc)
@@ -63,10 +65,10 @@ def test_hand_worked_increases(spark):
         assert math.isclose(rates[i] * 60, got[i], rel_tol=1e-12, abs_tol=1e-12)
 
 
-@settings(max_examples=6, deadline=None)
+@settings(max_examples=12, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(-3600, 4 * 3600),
                           st.integers(0, 50).map(float)), min_size=1, max_size=120),
-       st.sampled_from([(600, 900), (900, 600), (3600, 3600), (300, 1800)]))
+       st.sampled_from([(600, 900), (900, 600), (3600, 3600), (300, 1800), (60, 3600), (700, 5000), (1800, 20000)]))
 def test_window_increase_matches_brute_force(spark, rows, step_lookback):
     step, L = step_lookback
     df = _frame(spark, rows)
@@ -130,3 +132,15 @@ def test_results_do_not_depend_on_row_order_or_partitioning(spark):
     rb = sorted((r.series_id, r.time, r.value) for r in window_increase(b, grid, slice_seconds=120).collect())
     assert [x[:2] for x in ra] == [x[:2] for x in rb]
     assert all(math.isclose(x[2], y[2], rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(ra, rb))
+
+
+def test_short_steps_do_not_copy_samples(spark):
+    day = 24 * 3600
+    df = _frame(spark, [(1, s, s % 5000) for s in range(-day, 0, 5)])
+    start = int(T0.timestamp() * 1e6)
+    grid = StepGrid(start - day * 1_000_000, start, 60, day)
+    after_start = (F.unix_micros("time") - F.lit(grid.start_us)) / grid.step_us
+    steps = df.withColumn("k_lo", F.ceil(after_start)).withColumn("k_hi", F.floor(after_start + 1440))
+    parts = window_parts(segment_summaries(steps, ["series_id"], ["k_lo", "k_hi"]), grid, ["series_id"])
+    # The day has 17,280 samples, and each of its windows nearly all of the samples before.
+    assert parts.select("k").distinct().count() == 1441 and parts.count() <= 3 * 1441

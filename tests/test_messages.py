@@ -55,6 +55,7 @@ def test_mistyped_and_damaged_messages_get_a_reason(spark):
         ("value", "x"), ("value", True), ("sum", []), ("count", 2.5), ("bucket_counts", ["x"]),
         ("bucket_counts", [1, None]), ("explicit_bounds", "text"), ("explicit_bounds", [None])]]
     bad = [json.dumps(b) for b in bad] + [text + " more", text + text, text + "," + text, text + "]", text[:-1],
+                                          text + "]} anything at all", text + '],"x":[1', text + "} more", text + ',"x":{}',
                                           text.replace('"', "'"), " \n\t", "7", "{}"]
     good = [text, "\n\t " + text + " \n", text.replace('"a": "b"', '"a": "first", "a": "b"'),
             text.replace('"value"', '"unknown": {"x": [1, "y"]}, "value"'), json.dumps({**ok, "sum": None})]
