@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from meterframe.llm import (
     byte_bpe,
@@ -136,12 +139,17 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rounded = whitening.of_usual_length(vectors, "embedding").select("vec_id", F.transform(
         "embedding", lambda c: F.floor(64 * c).cast("double") + 1_000_000).alias("x"))
     rows, model = whitening.fitted(rounded, "x")
-    sums, n = F.lit([int(s) for s in model.sums]), F.lit(model.n)
-    squares = F.aggregate(
-        F.zip_with("x", sums, lambda x, s: (n * x.cast("long") - s).cast("decimal(19,0)")), F.lit(0).cast("decimal(38,0)"),
-        lambda total, d: (total + d * d).cast("decimal(38,0)"))
+    n, sums = model.n, model.sums.astype(np.int64)
+
+    @F.arrow_udf(LongType())
+    def deviation(vectors: pa.Array) -> pa.Array:
+        x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(vectors), len(sums))
+        distance = n * x - sums
+        too_large = (distance.astype(float) ** 2).sum(axis=1) > 9e18
+        return pa.array((distance**2).sum(axis=1), mask=too_large)
+
     return whitening.whiten(rows, model, "x").select(
-        "vec_id", squares.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
-        "vec_id", (F.col("at") + 1).alias("component"), n.cast("long").alias("n"), "deviation", "whitened",
+        "vec_id", deviation("x").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit((model.variances / model.total_variance).tolist() if model.n and len(model.variances) else [0.0]), F.col("at")).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"))
