@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterframe.operators.counters import window_increase
@@ -41,6 +41,40 @@ def service_health(spark: SparkSession, root: str, step: int = 21600) -> DataFra
         "latency_p95")
 
 
+def peak_traffic(spark: SparkSession, root: str, end: str = "2026-03-01 23:59:00", step: int = 60, lookback: int = 3600) -> DataFrame:
+    """Highest and mean request rate of every service on each day, looked for minute by minute.
+
+    Rates are those of the trailing hour.  ``peak_time`` is the first step that reaches the peak but for rounding.
+    """
+    t = MetricTables.load(spark, root)
+    grid = StepGrid.of(MONTH_START, end, step, lookback)
+    counters = select_series(t.series, name=REQUESTS, kind="counter")
+    rates = window_increase(restrict_to(in_time_range(t.values, grid.read_start_us, grid.end_us), counters), grid, rate=True)
+    names = counters.select("series_id", F.coalesce(F.col("labels")["service_name"], F.lit("")).alias("service_name"))
+    sums = rates.join(names, "series_id").groupBy("service_name", "time").agg(F.sum("value").alias("rate")) \
+        .withColumn("date", F.to_date("time"))
+    day = Window.partitionBy("service_name", "date")
+    reached = (F.col("rate") == F.col("peak")) | (F.abs(F.col("peak") - F.col("rate")) <= F.abs("peak") * ROUNDING) & ~F.isnan("peak")
+    return sums.withColumn("peak", F.max("rate").over(day)).groupBy("service_name", "date").agg(
+        F.max("peak").alias("peak_rate"), F.min(F.when(reached, F.col("time"))).alias("peak_time"), F.avg("rate").alias("average_rate"))
+
+
+PEAK_TRAFFIC_SQL = f"""
+WITH samples AS (
+  SELECT v.series_id, epoch_us(v.time) AS us, v.value AS v FROM metric_values v JOIN metric_series s USING (series_id)
+  WHERE s.name = '{REQUESTS}' AND s.type = 'counter'
+),
+{rate_cte('samples', MONTH_START, '2026-03-01 23:59:00', 60, 3600)},
+sums AS (
+  SELECT coalesce(json_extract_string(s.labels, '$.service_name'), '') AS service_name, make_timestamp(g) AS time, sum(value) AS rate
+  FROM per_series JOIN metric_series s USING (series_id) GROUP BY ALL
+),
+days AS (SELECT service_name, CAST(time AS DATE) AS date, max(rate) AS peak_rate, avg(rate) AS average_rate FROM sums GROUP BY ALL)
+SELECT days.service_name, date, peak_rate, min(time) FILTER (WHERE rate >= peak_rate - abs(peak_rate) * 1e-9) AS peak_time, average_rate
+FROM days JOIN sums ON sums.service_name = days.service_name AND CAST(sums.time AS DATE) = days.date GROUP BY ALL
+"""
+
+
 def statement_latency(spark: SparkSession, root: str, metric: str = "db_query_duration_ms", q: float = 0.95) -> DataFrame:
     """Hourly latency quantile of database statements over all instances of a
     service: ``histogram_quantile(q, sum(rate(<metric>_bucket[1h])) by (le,

@@ -56,17 +56,21 @@ class BatchStore:
 
     def committed(self, spark: SparkSession) -> DataFrame:
         """One committed attempt per query and batch (the first to commit)."""
+        if not path_exists(spark, self.path(COMMITS)):
+            return spark.createDataFrame([], "query string, batch bigint, attempt string")
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS))
         return commits.groupBy("query", "batch").agg(F.min_by("attempt", "committed_us").alias("attempt"))
 
-    def read(self, spark: SparkSession, table: str, schema: str) -> DataFrame:
-        """Rows of ``table`` from committed batch runs only.
+    def read(self, spark: SparkSession, table: str, schema: str, attempts: DataFrame | None = None) -> DataFrame:
+        """Rows of ``table`` from committed batch runs only, all or the given ones.
 
         ``schema`` lists the table's data and partition columns (without
         ``batch`` and ``attempt``).
         """
         full = f"{schema}, batch bigint, attempt string"
-        if not (path_exists(spark, self.path(COMMITS)) and path_exists(spark, self.path(table))):
+        # Commits are listed before the rows, so the rows of every listed commit are there.
+        attempts = self.committed(spark) if attempts is None else attempts
+        if not path_exists(spark, self.path(table)):
             return spark.createDataFrame([], schema)
         rows = spark.read.schema(full).parquet(self.path(table))
-        return rows.join(self.committed(spark), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        return rows.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")

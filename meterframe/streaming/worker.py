@@ -5,13 +5,14 @@ The worker reads the point-message log as a stream in bounded batches
 writes four tables through :class:`~meterframe.streaming.batches.BatchStore`:
 
 * ``metric_values`` and ``metric_histograms`` — samples and snapshots with
-  their series id, partitioned by date;
+  two hashes of their series key, partitioned by date;
 * ``registrations`` — per series key seen in the batch, its first point
   (message order) as the candidate catalog entry;
 * ``rejects`` — messages that did not decode or validate, with a reason.
 
-There is no watermark: late points are stored like any other.  Series ids of
-new keys are a hash of the key, so batches never wait for each other and the
+There is no watermark: late points are stored like any other.  Batches name a
+series by 128 bits of hashes of its key.  So a batch never looks into the catalog, however large
+that is, and batches never wait for each other; readers put the series ids in.  The
 final catalog — existing series plus, for each new key, the earliest
 candidate over all batches — does not depend on batch size or arrival order.
 """
@@ -41,6 +42,7 @@ from meterframe.sources.tables import HISTOGRAMS, SERIES, VALUES, MetricTables,
 from meterframe.streaming.batches import BatchStore
 
 MESSAGE_SCHEMA = "message_id string, arrived_at timestamp, data string"
+KEY_HASHES = ("key_a", "key_b")
 VALUES_SCHEMA = "time timestamp, series_id bigint, value double, date date"
 SNAPSHOTS_SCHEMA = "time timestamp, series_id bigint, sum double, count bigint, bucket_counts array<bigint>, date date"
 REGISTRATIONS_SCHEMA = (
@@ -50,6 +52,11 @@ REGISTRATIONS_SCHEMA = (
 REJECTS_SCHEMA = "message_id string, arrived_at timestamp, data string, reason string"
 
 
+def with_key_hashes(rows: DataFrame) -> DataFrame:
+    """Rows with a series key, and the two hashes that stand for it in stored batches."""
+    return rows.withColumns({"key_a": key_hash(0), "key_b": key_hash(2)})
+
+
 @dataclass
 class PointWorker:
     """Stream worker writing under ``out_root`` against an existing catalog."""
@@ -72,40 +79,33 @@ class PointWorker:
             self._known = self.catalog.sparkSession.read.parquet(path)
         return self._known
 
-    def with_ids(self, points: DataFrame) -> DataFrame:
-        """Points with the id of their key: the catalog's for a known key,
-        else the key hash (re-hashed when it clashes with a catalog id)."""
-        known = self.known_keys()
-        keyed = points.withColumn("key_bounds", key_bounds())
-        joined = keyed.join(known.select(*KEY, F.col("series_id").alias("known_id")), list(KEY), "left")
-        h0 = key_hash(0)
-        taken = known.select(F.col("series_id").alias("h0"), F.lit(True).alias("taken"))
-        joined = joined.withColumn("h0", h0).join(taken, "h0", "left")
-        new_id = F.when(F.coalesce(F.col("taken"), F.lit(False)), key_hash(1)).otherwise(F.col("h0"))
-        return joined.withColumn("series_id", F.coalesce("known_id", new_id)).drop("h0", "taken", "known_id")
+    def with_new_ids(self, keys: DataFrame) -> DataFrame:
+        """Keys that the catalog lacks, with their id: the key hash, re-hashed when it clashes with a catalog id."""
+        taken = self.known_keys().select(F.col("series_id").alias("h0"), F.lit(True).alias("taken"))
+        joined = keys.withColumn("h0", key_hash(0)).join(taken, "h0", "left")
+        return joined.withColumn("series_id", F.when(F.col("taken"), key_hash(1)).otherwise(F.col("h0"))).drop("h0", "taken")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch (the ``foreachBatch`` function)."""
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not query:
+            raise RuntimeError("batches are told apart by their streaming query; start the worker with start()")
         checked = validate_points(decode_messages(batch)).persist()
-        with_ids = None
         try:
-            good = message_order(checked.where("valid")).withColumn("labels_json", labels_json("labels"))
-            # Three outputs read the points with their ids; compute them once.
-            with_ids = self.with_ids(good).persist()
-            regs = with_ids.groupBy(*KEY).agg(
+            keyed = message_order(checked.where("valid")).withColumn("labels_json", labels_json("labels")) \
+                .withColumn("key_bounds", key_bounds())
+            regs = keyed.groupBy(*KEY).agg(
                 F.min_by("labels", F.struct("msg_ms", "msg_seq", "type", "description", "unit")).alias("labels"),
                 F.min(F.struct("msg_ms", "msg_seq", "type", "description", "unit")).alias("first"),
             )
-            query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+            points = with_key_hashes(keyed)
             self.store.write_batch(query, batch_id, {
-                "metric_values": (value_rows(with_ids), ["date"]),
-                "metric_histograms": (snapshot_rows(with_ids), ["date"]),
+                VALUES: (value_rows(points, KEY_HASHES), ["date"]),
+                HISTOGRAMS: (snapshot_rows(points, KEY_HASHES), ["date"]),
                 "registrations": (regs, []),
                 "rejects": (checked.where(~F.col("valid")).select("message_id", "arrived_at", "data", "reason"), []),
             })
         finally:
-            if with_ids is not None:
-                with_ids.unpersist()
             checked.unpersist()
 
     def start(self, log_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
@@ -120,32 +120,36 @@ class PointWorker:
 
     # ------------------------------------------------------------------ reading what was stored
 
+    def rows(self, spark: SparkSession, table: str, attempts: DataFrame | None = None) -> DataFrame:
+        """Stored samples or snapshots with their series ids, of all committed batches or the given ones."""
+        schema = {VALUES: VALUES_SCHEMA, HISTOGRAMS: SNAPSHOTS_SCHEMA}[table]
+        stored = self.store.read(spark, table, schema.replace("series_id bigint", "key_a bigint, key_b bigint"), attempts)
+        ids = with_key_hashes(self.merged_catalog(spark)).select("series_id", *KEY_HASHES)
+        return stored.join(ids, list(KEY_HASHES)).select(*[c.split()[0] for c in schema.split(", ")])
+
     def values(self, spark: SparkSession) -> DataFrame:
-        return self.store.read(spark, "metric_values", VALUES_SCHEMA)
+        return self.rows(spark, VALUES)
 
     def snapshots(self, spark: SparkSession) -> DataFrame:
-        return self.store.read(spark, "metric_histograms", SNAPSHOTS_SCHEMA)
+        return self.rows(spark, HISTOGRAMS)
 
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self.store.read(spark, "rejects", REJECTS_SCHEMA)
 
     def merged_catalog(self, spark: SparkSession) -> DataFrame:
         """Existing series plus one row per new key: the earliest candidate
-        over all batches, with the key-hash id the batches used."""
+        over all batches, with an id that follows from the key."""
         known = self.known_keys()
         regs = self.store.read(spark, "registrations", REGISTRATIONS_SCHEMA)
         first = regs.groupBy(*KEY).agg(F.min_by("labels", "first").alias("labels"), F.min("first").alias("f"))
-        new = first.join(known.select(*KEY), list(KEY), "left_anti")
-        ids = self.with_ids(new.select(*KEY, F.col("f")["type"].alias("type"),
-                                       F.col("labels"), F.lit(None).cast("array<double>").alias("explicit_bounds"))
-                            .withColumn("explicit_bounds", F.col("key_bounds")).drop("key_bounds"))
-        new_rows = ids.join(new.select(*KEY, "f"), list(KEY)).select(
+        new = self.with_new_ids(first.join(known.select(*KEY), list(KEY), "left_anti"))
+        new_rows = new.select(
             "series_id", "name", "labels", "labels_json",
             F.when(F.col("f")["type"] == "histogram", F.col("key_bounds")).alias("explicit_bounds"),
             F.col("f")["type"].alias("type"), F.col("f")["description"].alias("description"),
-            F.col("f")["unit"].alias("unit"), F.lit(True).alias("is_new"))
+            F.col("f")["unit"].alias("unit"), F.lit(True).alias("is_new"), "key_bounds")
         old = known.select("series_id", "name", "labels", "labels_json", "explicit_bounds", "type", "description",
-                           "unit", F.lit(False).alias("is_new"))
+                           "unit", F.lit(False).alias("is_new"), "key_bounds")
         return old.unionByName(new_rows)
 
     def write_tables(self, spark: SparkSession, values: DataFrame, histograms: DataFrame, folder: str) -> MetricTables:
@@ -154,7 +158,7 @@ class PointWorker:
 
         This also compacts the batches' many small files, by date.
         """
-        self.merged_catalog(spark).drop("labels_json").write.parquet(f"{folder}/{SERIES}")
+        self.merged_catalog(spark).drop("labels_json", "key_bounds").write.parquet(f"{folder}/{SERIES}")
         write_partitioned(values.unionByName(self.values(spark)), f"{folder}/{VALUES}", "errorifexists")
         write_partitioned(histograms_frame(histograms).unionByName(self.snapshots(spark)), f"{folder}/{HISTOGRAMS}",
                           "errorifexists")

@@ -2,11 +2,15 @@
 no Python runs outside payload decoding, and trailing windows need no
 non-equi join."""
 
+import re
+
 import pytest
 
+from meterframe.operators.selection import select_series
 from meterframe.plans import histogram_reports as hr
 from meterframe.plans import ingest_reports as ir
 from meterframe.plans import sample_reports as sr
+from meterframe.sources.tables import read_series
 
 
 def _plan(df) -> str:
@@ -23,7 +27,9 @@ def test_time_and_date_filters_are_pushed_to_the_scan(spark, sf001):
     plan = _plan(sr.rate_range(spark, sf001))
     assert "PushedFilters: [IsNotNull(time), IsNotNull(date), GreaterThanOrEqual(time" in plan
     assert "GreaterThanOrEqual(date" in plan and "LessThanOrEqual(date" in plan
-    assert "EqualTo(name,http_server_requests_total)" in plan
+    assert re.search(r"PushedFilters: \[[^]]*In\(series_id, \[", plan) or re.search(r"PushedFilters: \[[^]]*series_id", plan)
+    catalog = select_series(read_series(spark, sf001), name="http_server_requests_total")
+    assert "EqualTo(name,http_server_requests_total)" in _plan(catalog)
 
 
 def test_scans_read_only_needed_columns(spark, sf001):

@@ -1,6 +1,7 @@
 """Service reports agree with the plain queries they combine."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterframe.plans import service_reports as sr
 from meterframe.plans.evaluate import range_query
@@ -42,3 +43,20 @@ def test_daily_requests_match_checking_sql(spark, sf001, odd):
     for root in (sf001, odd):
         got, want = rows_of(sr.daily_requests_from_latency(spark, root)), sql_rows(duck(root), sr.DAILY_REQUESTS_SQL)
         assert got and diff(got, want) == ([], [])
+
+
+def test_peaks_are_those_of_the_minute_by_minute_rates(spark, sf001):
+    t = MetricTables.load(spark, sf001)
+    peaks = sr.peak_traffic(spark, sf001).collect()
+    assert len(peaks) == 28 * len({r.service_name for r in peaks})
+    busiest = max(peaks, key=lambda r: r.peak_rate)
+    day = range_query(t, REQUESTS, f"{busiest.date} 00:00:00", f"{busiest.date} 23:59:00", 60, function="rate", lookback=3600, agg="sum",
+                      by=["service_name"]).where(F.coalesce(F.col("labels")["service_name"], F.lit("")) == busiest.service_name).collect()
+    assert len(day) == 1440 and max(r.value for r in day) == pytest.approx(busiest.peak_rate)
+    assert sum(r.value for r in day) / 1440 == pytest.approx(busiest.average_rate)
+    assert min(r.time for r in day if r.value >= busiest.peak_rate * (1 - 1e-9)) == busiest.peak_time
+
+
+def test_peak_traffic_matches_checking_sql(spark, odd):
+    got, want = rows_of(sr.peak_traffic(spark, odd)), sql_rows(duck(odd), sr.PEAK_TRAFFIC_SQL)
+    assert got and diff(got, want) == ([], [])
