@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from meterframe.llm.byte_bpe import in_slices
+from meterframe.llm.columns import free_name
 from meterframe.llm.storage import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -107,7 +108,11 @@ def runs_of(lines: list[int], words: list[int], min_words: int) -> set[int]:
 
 
 def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = 5) -> DataFrame:
-    """The input with such lines deleted from its texts, and ``lines_deleted``."""
+    """The input with such lines deleted from its texts, and ``lines_deleted``.
+
+    If the input has a column of that name, it stays and the new one is called ``lines_deleted_``.
+    """
+    gone, new, count = (free_name(docs.columns, name) for name in ("gone", "new", "lines_deleted"))
     id_type = docs.schema[id_column].dataType
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
     schema = StructType([StructField("id", id_type), StructField("lines", ArrayType(LongType())),
@@ -150,7 +155,7 @@ def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         hashed.select(F.col("id").alias("other"), F.col("lines").alias("theirs")), "other")
     places = StructType([StructField("id", id_type), StructField("gone", ArrayType(IntegerType()))])
     matches = overlaps.select("id", "lines", "words", "theirs").mapInArrow(compare, places).where(F.size("gone") > 0).groupBy("id").agg(
-        F.array_distinct(F.flatten(F.collect_list("gone"))).alias("_gone"))
+        F.array_distinct(F.flatten(F.collect_list("gone"))).alias(gone))
     result = StructType([StructField("text", StringType()), StructField("deleted", IntegerType())])
 
     @F.arrow_udf(result)
@@ -166,6 +171,6 @@ def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
         return pa.StructArray.from_arrays([pa.array(kept, pa.string()), pa.array(deleted, pa.int32())], ["text", "deleted"])
 
     joined = docs.join(matches.withColumnRenamed("id", id_column), id_column, "left")
-    joined = joined.withColumn("_new", without(F.col(text_column), F.col("_gone")))
+    joined = joined.withColumn(new, without(F.col(text_column), F.col(gone)))
     return joined.select(
-        *[F.col("_new.text").alias(c) if c == text_column else F.col(c) for c in docs.columns], F.col("_new.deleted").alias("lines_deleted"))
+        *[F.col(new)["text"].alias(c) if c == text_column else F.col(c) for c in docs.columns], F.col(new)["deleted"].alias(count))

@@ -20,6 +20,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterframe.llm.columns import free_name
+
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WINDOW = 8  # words
 
@@ -87,17 +89,22 @@ def repeated_word_count(found: Column) -> Column:
 
 
 def measure(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (all long)."""
-    text = F.col(text_column)
+    """Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` (all long).
+
+    Input columns of these names stay, with an underscore behind their name.
+    """
+    for name in {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"} & set(docs.columns):
+        docs = docs.withColumnRenamed(name, free_name(docs.columns, name))
+    text, made = F.col(text_column), free_name(docs.columns, "counts")
     counts = _bind(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_word_count(w).cast("long").alias("n_repeat_words")))
     repeated = _bind(lines_with_words(text), repeated_line_count)
-    return docs.withColumn("_counts", counts).select(
-        *[F.col(c) for c in docs.columns], "_counts.n_words", "_counts.word_chars",
+    return docs.withColumn(made, counts).select(
+        *[F.col(c) for c in docs.columns], F.col(made)["n_words"].alias("n_words"), F.col(made)["word_chars"].alias("word_chars"),
         symbol_count(text).cast("long").alias("n_symbols"), repeated.cast("long").alias("n_dup_lines"),
-        "_counts.n_repeat_words")
+        F.col(made)["n_repeat_words"].alias("n_repeat_words"))
 
 
 def default_rules(text_column: str = "text") -> list[Rule]:

@@ -128,3 +128,9 @@ def test_columns_named_like_those_of_surrogates_stay(spark):
     found = surrogates.replace_personal_data(rows, "key").collect()
     assert sorted(r.n_replaced_ for r in found) == [0, 1] and {tuple(r)[1:5] for r in found} == {(7, 8, 9, 10)}
     assert surrogates.replace_personal_data(rows.where("false"), "key").count() == 0
+
+
+def test_columns_named_like_measures_stay(spark):
+    row = quality.measure(spark.createDataFrame([("two words", 7, 8)], "text string, n_words int, counts int")).first()
+    assert row.asDict() == {"text": "two words", "n_words_": 7, "counts": 8, "n_words": 2, "word_chars": 8, "n_symbols": 0, "n_dup_lines": 0,
+                            "n_repeat_words": 0}

@@ -112,3 +112,10 @@ def test_empty_tables(table):
     assert substring_dedup.remove_repeated(none).count() == 0
     assert near_duplicates.near_duplicates(none).count() == 0
     assert line_dedup.remove_common_lines(none).count() == 0
+
+
+def test_columns_named_like_those_of_line_dedup_stay(spark):
+    same = "a line of more than five words\n"
+    rows = spark.createDataFrame([(1, same, 7, 8, 9), (2, same + "own", 7, 8, 9)], "doc_id long, text string, gone int, new int, lines_deleted int")
+    found = line_dedup.remove_common_lines(rows).orderBy("doc_id").collect()
+    assert [tuple(r) for r in found] == [(1, same, 7, 8, 9, 0), (2, "own", 7, 8, 9, 1)] and found[0].lines_deleted_ == 0
