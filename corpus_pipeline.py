@@ -18,8 +18,7 @@ from meterframe.llm.storage import stored
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the labelled languages."""
     model = language.fit(docs.where(~held_out(F.col("doc_id"))))
-    found = docs.withColumn("_found", language.predict(spark, F.col("text"), model))
-    return found.where("not _found.rejected").drop("_found")
+    return docs.where(~language.predict(spark, F.col("text"), model)["rejected"])
 
 
 def with_new_length(docs: DataFrame) -> DataFrame:
@@ -29,7 +28,8 @@ def with_new_length(docs: DataFrame) -> DataFrame:
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that an earlier document has are deleted; documents that had no others go."""
     cut = line_dedup.remove_common_lines(docs)
-    return with_new_length(cut.where(r"lines_deleted = 0 or text rlike '[^ \\t-\\r]'").drop("lines_deleted"))
+    untouched = F.col(cut.columns[-1]) == 0
+    return with_new_length(cut.where(untouched | F.col("text").rlike(r"[^ \t-\r]")).select(*docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Personal data are replaced by surrogates."""
     key = spark.conf.get("spark.meterframe.surrogateKey", "surrogate key")
-    return with_new_length(surrogates.replace_personal_data(docs, key).drop("n_replaced"))
+    return with_new_length(surrogates.replace_personal_data(docs, key).select(*docs.columns))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
