@@ -61,16 +61,17 @@ class BatchStore:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS))
         return commits.groupBy("query", "batch").agg(F.min_by("attempt", "committed_us").alias("attempt"))
 
-    def read(self, spark: SparkSession, table: str, schema: str, attempts: DataFrame | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, table: str, schema: str, attempts: DataFrame | None = None,
+             with_attempt: bool = False) -> DataFrame:
         """Rows of ``table`` from committed batch runs only, all or the given ones.
 
         ``schema`` lists the table's data and partition columns (without
-        ``batch`` and ``attempt``).
+        ``batch`` and ``attempt``).  ``with_attempt`` adds the id of the run that wrote each row.
         """
         full = f"{schema}, batch bigint, attempt string"
         # Commits are listed before the rows, so the rows of every listed commit are there.
         attempts = self.committed(spark) if attempts is None else attempts
         if not path_exists(spark, self.path(table)):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], f"{schema}, attempt string" if with_attempt else schema)
         rows = spark.read.schema(full).parquet(self.path(table))
-        return rows.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", "attempt")
+        return rows.join(attempts, ["batch", "attempt"], "left_semi").drop("batch", *([] if with_attempt else ["attempt"]))

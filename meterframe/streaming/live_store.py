@@ -9,7 +9,11 @@ the records it found when it began, and nothing is ever overwritten or deleted,
 it sees each point exactly once, whatever merges run meanwhile.  A merge that died has
 no record, and its files are never read.
 
-One merge runs at a time; workers and readers need not wait for it.
+:meth:`LiveStore.delete` is a merge that leaves out some series.  It writes the dates anew
+on which these have rows, and no others.  A deleted series comes back, with nothing but its new
+points, when points of its key arrive later.
+
+One merge or delete runs at a time; workers and readers need not wait for it.
 """
 
 from __future__ import annotations
@@ -20,13 +24,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterframe.operators.storage import write_partitioned
+from meterframe.operators.selection import restrict_to
+from meterframe.operators.storage import deleted_series, without_series, write_partitioned
 from meterframe.sources.tables import HISTOGRAMS, VALUES, MetricTables, histograms_frame, path_exists
-from meterframe.streaming.worker import SNAPSHOTS_SCHEMA, VALUES_SCHEMA, PointWorker
+from meterframe.streaming.worker import KEY_HASHES, SNAPSHOTS_SCHEMA, VALUES_SCHEMA, PointWorker, with_key_hashes
 
 RECORDS = "_merges"
+DELETED = "deleted_series"
+DELETED_SCHEMA = "series_id bigint, key_a bigint, key_b bigint, merge string"
 RECORD_SCHEMA = ("merge string, number bigint, batches array<struct<query:string,batch:bigint,attempt:string>>, "
                  "dates array<struct<table:string,date:date>>")
+BATCH_SCHEMA = "query string, batch bigint, attempt string"
 SCHEMAS = {VALUES: VALUES_SCHEMA, HISTOGRAMS: SNAPSHOTS_SCHEMA}
 
 
@@ -42,27 +50,63 @@ class LiveStore:
     def tables(self, spark: SparkSession) -> MetricTables:
         """The store as it is now, for any query."""
         records = self._records(spark)
-        waiting = self._waiting(spark, records)
-        rows = {t: self._settled(spark, t, records).unionByName(self.worker.rows(spark, t, waiting)) for t in SCHEMAS}
-        return MetricTables(self.worker.merged_catalog(spark), rows[VALUES], rows[HISTOGRAMS])
+        waiting, catalog = self._waiting(spark, records), self._catalog(spark, records)
+        rows = {t: self._settled(spark, t, records).unionByName(self.worker.rows(spark, t, waiting, catalog)) for t in SCHEMAS}
+        return MetricTables(catalog, rows[VALUES], rows[HISTOGRAMS])
 
     def merge(self, spark: SparkSession) -> int:
         """Merge all batches committed by now into their dates.  Returns how many; without any, nothing is written."""
         records = self._records(spark)
         batches = self._waiting(spark, records).collect()
-        if not batches:
-            return 0
-        waiting = spark.createDataFrame(batches, "query string, batch bigint, attempt string")
-        merge, touched = "m" + uuid.uuid4().hex, []
+        if batches:
+            self._rewrite(spark, records, batches, "m" + uuid.uuid4().hex)
+        return len(batches)
+
+    def delete(self, spark: SparkSession, requests: DataFrame) -> int:
+        """Delete the requested series (``series_id``; unknown ids are passed over) with all their samples and
+        snapshots, merged or waiting.  Returns how many series went; without any, no date is written."""
+        records = self._records(spark)
+        catalog = self._catalog(spark, records)
+        merge = "m" + uuid.uuid4().hex
+        path = f"{self.root}/{DELETED}/merge={merge}"
+        gone = with_key_hashes(catalog.join(deleted_series(catalog, requests), "series_id", "left_semi"))
+        gone.select("series_id", *KEY_HASHES).write.parquet(path)
+        gone = spark.read.parquet(path)
+        found = gone.count()
+        if found:
+            self._rewrite(spark, records, self._waiting(spark, records).collect(), merge, gone)
+        return found
+
+    def _rewrite(self, spark: SparkSession, records: DataFrame, batches: list, merge: str, gone: DataFrame | None = None) -> None:
+        """Write the dates anew that the batches add to or that hold series to be deleted."""
+        waiting, catalog = spark.createDataFrame(batches, BATCH_SCHEMA), self._catalog(spark, records)
+        touched = []
         for table in SCHEMAS:
-            new = self.worker.rows(spark, table, waiting)
-            dates = [row.date for row in new.select("date").distinct().collect()]
+            new, old = self.worker.rows(spark, table, waiting, catalog), self._settled(spark, table, records)
+            changed = new.select("date")
+            if gone is not None:
+                changed = changed.unionByName(restrict_to(old.select("date", "series_id"), gone).select("date"))
+            dates = [row.date for row in changed.distinct().collect()]
             if dates:
-                old = self._settled(spark, table, records).where(F.col("date").isin(dates))
-                write_partitioned(old.unionByName(new), f"{self.root}/{table}/merge={merge}", "errorifexists")
+                rows = old.where(F.col("date").isin(dates)).unionByName(new)
+                rows = rows if gone is None else without_series(rows, gone.select("series_id"))
+                write_partitioned(rows, f"{self.root}/{table}/merge={merge}", "errorifexists")
             touched += [(table, date) for date in dates]
         self._record(spark, merge, records.agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1, batches, touched)
-        return len(batches)
+
+    def _catalog(self, spark: SparkSession, records: DataFrame) -> DataFrame:
+        """The series that are not deleted, or have been registered again since."""
+        path = f"{self.root}/{DELETED}"
+        if not path_exists(spark, path):
+            return self.worker.merged_catalog(spark)
+        keys = list(KEY_HASHES)
+        deleted = spark.read.schema(DELETED_SCHEMA).parquet(path).join(records.select("merge", "number"), "merge") \
+            .groupBy(*keys).agg(F.max("number").alias("deleted_by"))
+        taken = records.select(F.col("number").alias("taken_by"), F.explode("batches").alias("b")).select("taken_by", "b.attempt")
+        known = with_key_hashes(self.worker.known_keys()).join(deleted, keys, "left_anti").drop(*keys)
+        regs = with_key_hashes(self.worker.registrations(spark)).join(taken, "attempt", "left").join(deleted, keys, "left")
+        since = F.col("deleted_by").isNull() | F.col("taken_by").isNull() | (F.col("taken_by") > F.col("deleted_by"))
+        return self.worker.merged_catalog(spark, known, regs.where(since))
 
     def _record(self, spark: SparkSession, merge: str, number: int, batches: list, dates: list) -> None:
         """From here on, readers go by this merge."""

@@ -120,11 +120,13 @@ class PointWorker:
 
     # ------------------------------------------------------------------ reading what was stored
 
-    def rows(self, spark: SparkSession, table: str, attempts: DataFrame | None = None) -> DataFrame:
-        """Stored samples or snapshots with their series ids, of all committed batches or the given ones."""
+    def rows(self, spark: SparkSession, table: str, attempts: DataFrame | None = None,
+             catalog: DataFrame | None = None) -> DataFrame:
+        """Stored samples or snapshots with their series ids, of all committed batches or the given ones.
+        Ids are those of ``catalog``, by default the merged one."""
         schema = {VALUES: VALUES_SCHEMA, HISTOGRAMS: SNAPSHOTS_SCHEMA}[table]
         stored = self.store.read(spark, table, schema.replace("series_id bigint", "key_a bigint, key_b bigint"), attempts)
-        ids = with_key_hashes(self.merged_catalog(spark)).select("series_id", *KEY_HASHES)
+        ids = with_key_hashes(self.merged_catalog(spark) if catalog is None else catalog).select("series_id", *KEY_HASHES)
         return stored.join(ids, list(KEY_HASHES)).select(*[c.split()[0] for c in schema.split(", ")])
 
     def values(self, spark: SparkSession) -> DataFrame:
@@ -136,11 +138,16 @@ class PointWorker:
     def rejects(self, spark: SparkSession) -> DataFrame:
         return self.store.read(spark, "rejects", REJECTS_SCHEMA)
 
-    def merged_catalog(self, spark: SparkSession) -> DataFrame:
+    def registrations(self, spark: SparkSession) -> DataFrame:
+        """The series keys of every committed batch, with the run that wrote them (``attempt``)."""
+        return self.store.read(spark, "registrations", REGISTRATIONS_SCHEMA, with_attempt=True)
+
+    def merged_catalog(self, spark: SparkSession, known: DataFrame | None = None, regs: DataFrame | None = None) -> DataFrame:
         """Existing series plus one row per new key: the earliest candidate
-        over all batches, with an id that follows from the key."""
-        known = self.known_keys()
-        regs = self.store.read(spark, "registrations", REGISTRATIONS_SCHEMA)
+        over all batches, with an id that follows from the key.  Some of the existing
+        series (``known``) or of the registrations (``regs``) may be left out."""
+        known = self.known_keys() if known is None else known
+        regs = self.registrations(spark) if regs is None else regs
         first = regs.groupBy(*KEY).agg(F.min_by("labels", "first").alias("labels"), F.min("first").alias("f"))
         new = self.with_new_ids(first.join(known.select(*KEY), list(KEY), "left_anti"))
         new_rows = new.select(

@@ -80,3 +80,46 @@ def test_batches_do_not_read_the_catalog(spark):
     PointWorker(unreadable, f"{base}/store").start(f"{base}/log", f"{base}/checkpoint").awaitTermination()
     ids = {PointWorker(_catalog(spark), f"{base}/store").values(spark).first().series_id for _ in range(2)}
     assert ids == {7}
+
+
+def test_deleted_series_go_and_other_dates_stay_unwritten(spark):
+    base = tempfile.mkdtemp(prefix="run-")
+    worker = PointWorker(_catalog(spark), f"{base}/store")
+    day = [dt.date(2020, 1, d) for d in (1, 2, 3)]
+    old = spark.createDataFrame([(dt.datetime(2020, 1, 1), 7, 5.0, day[0]), (dt.datetime(2020, 1, 1), 8, 6.0, day[0]),
+                                 (dt.datetime(2020, 1, 2), 8, 6.0, day[1]), (dt.datetime(2020, 1, 3), 7, 6.0, day[2])], VALUES_SCHEMA)
+    live = LiveStore(worker, old, spark.createDataFrame([], SNAPSHOTS_SCHEMA), f"{base}/merged")
+
+    def arrive(rows):
+        _messages(spark, rows).write.mode("append").parquet(f"{base}/log")
+        worker.start(f"{base}/log", f"{base}/checkpoint", max_files_per_trigger=100).awaitTermination()
+
+    def ids(*wanted):
+        return spark.createDataFrame([(i,) for i in wanted], "series_id bigint")
+
+    def stored():
+        tables = live.tables(spark)
+        return (sorted((r.time.isoformat()[:10], r.value) for r in tables.values.collect()), tables.histograms.count(),
+                {r.name: r.description for r in tables.series.collect()})
+
+    assert live.delete(spark, ids(12345)) == 0 and stored()[0] == [(str(d), v) for d, v in zip(
+        [day[0], day[0], day[1], day[2]], [5.0, 6.0, 6.0, 6.0])]
+    snapshot = {"sum": 1.0, "count": 2, "bucket_counts": [1, 1], "explicit_bounds": [1.0]}
+    arrive([_msg(1, "m", "gauge", {"a": "x"}, value=1.0), _msg(2, "n", "gauge", {}, value=2.0), _msg(3, "h", "histogram", {}, **snapshot)])
+    waiting = {r.name: r.series_id for r in live.tables(spark).series.collect()}
+    assert waiting["m"] == 7
+
+    # Series 7 is in the catalog from the beginning, h is known from a waiting batch only.
+    assert live.delete(spark, ids(7, waiting["h"], waiting["h"])) == 2
+    after = stored()
+    assert after[0] == [("2020-01-01", 6.0), ("2020-01-02", 6.0), ("2022-01-01", 2.0)] and after[1] == 0
+    assert "m" not in after[2] and "h" not in after[2] and "n" in after[2]
+    assert not any("date=2020-01-02" in f for f in _files(f"{base}/merged"))
+    files = _files(f"{base}/merged/metric_values")
+    assert live.delete(spark, ids(7)) == 0 and live.merge(spark) == 0 and _files(f"{base}/merged/metric_values") == files
+
+    # New points bring a series back, without its old ones.
+    arrive([_msg(5, "h", "histogram", {}, **snapshot), _msg(6, "m", "gauge", {"a": "x"}, value=3.0)])
+    again = stored()
+    assert again[0] == sorted(after[0] + [("2022-01-01", 3.0)]) and again[1] == 1 and {"m", "h"} <= set(again[2])
+    assert live.merge(spark) == 1 and stored() == again
