@@ -8,10 +8,11 @@ partially on the map side and a hot series never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterframe.functions.timeutil import time_bucket, to_micros, ts_lit, utc_date
+from meterframe.functions.timeutil import micros, time_bucket, to_micros, ts_lit, utc_date
+from meterframe.operators.steps import StepGrid
 
 
 def latest_at(values: DataFrame, at) -> DataFrame:
@@ -26,6 +27,19 @@ def latest_at(values: DataFrame, at) -> DataFrame:
     return top.select("series_id", F.col("top")["time"].alias("time"), F.col("top")["value"].alias("value"))
 
 
+def latest_at_steps(values: DataFrame, grid: StepGrid) -> DataFrame:
+    """What :func:`latest_at` gives for every step of the grid: ``series_id``, ``k`` (the step's number) and ``value``.
+
+    Only the newest sample before each step matters.  These are found first, and each then fills the steps up to the next.
+    """
+    first = grid.first_step(micros("time"))
+    newest = values.where(micros("time") <= grid.read_end_us).groupBy("series_id", first.alias("since")) \
+        .agg(F.max(F.struct("time", "value")).alias("top"))
+    until = F.lead("since", 1, grid.k_max + 1).over(Window.partitionBy("series_id").orderBy("since"))
+    return newest.withColumn("until", until - 1).select(
+        "series_id", F.explode(F.sequence("since", "until")).alias("k"), F.col("top")["value"].alias("value"))
+
+
 def downsample_last(values: DataFrame, step_seconds: int) -> DataFrame:
     """Last value of each series in each fixed bucket of ``step_seconds``,
     floored from 2000-01-03 UTC.  Empty buckets give no row.

@@ -73,7 +73,8 @@ def _finish(samples: DataFrame, metric: str, function: str | None, agg: str | No
     else:
         out = samples.withColumn("labels_json", labels_json("labels"))
         name = F.concat(F.lit(f"{function}("), "name", F.lit(")")) if function else F.col("name")
-    return out.select(name.alias("name"), "labels", "labels_json", "time", "value")
+    bounds = ["explicit_bounds"] if "explicit_bounds" in out.columns else []  # they tell merged histograms apart
+    return out.select(name.alias("name"), "labels", "labels_json", "time", "value", *bounds)
 
 
 def _quantile_metric(metric: str) -> str:
@@ -142,7 +143,7 @@ def _union(parts: list[DataFrame], spark) -> DataFrame:
 def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, str] | None = None,
                   function: str | None = None, lookback: int = 300, agg: str | None = None,
                   by: Sequence[str] = (), quantile: float | None = None, window: int = 60,
-                  latest_only: bool = True) -> DataFrame:
+                  latest_only: bool = True, merge_by: Sequence[str] | None = None) -> DataFrame:
     """Evaluate a query at one time ``at``.
 
     In order: a quantile (``quantile`` set) of each histogram series' newest
@@ -151,12 +152,20 @@ def instant_query(tables: MetricTables, metric: str, at, labels: Mapping[str, st
     component (snapshots within ``window`` seconds before ``at``, newest per
     series with ``latest_only``); the synthetic ``up`` (1.0); a counter
     ``rate``/``increase`` at ``at``; else the latest sample, however old.
-    Rows are stamped ``at`` and then aggregated.
+    Rows are stamped ``at`` and then aggregated.  With ``merge_by``, the bucket
+    rates of series that agree in these labels and in their bounds are added up
+    before the quantile is taken; ``explicit_bounds`` then tells such groups apart.
     """
     _check(function, agg, quantile)
     t_us = to_micros(at)
     spark = tables.series.sparkSession
 
+    if quantile is not None and merge_by is not None:
+        merged = merged_rates_at(tables, _quantile_metric(metric), labels, t_us, lookback, merge_by)
+        q = merged.select(F.from_json("labels_json", "map<string,string>").alias("labels"), "explicit_bounds", ts_lit(t_us).alias("time"),
+                          bucket_quantile(quantile, F.col("rates"), F.col("explicit_bounds"), F.col("total")).alias("value"))
+        return _finish(q.withColumn("name", F.lit(metric)), metric, function, agg, by)
+
     if quantile is not None:
         q = _quantile_instant(tables, _quantile_metric(metric), labels, t_us, quantile, function, lookback)
         return _finish(q.withColumn("name", F.lit(metric)), metric, function, agg, by)
@@ -214,14 +223,32 @@ def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, compon
     return rates.select("name", F.from_json("labels_json", "map<string,string>").alias("labels"), "time", "value")
 
 
+def _snapshots_before(tables: MetricTables, metric: str, labels, t_us: int, lookback: int) -> DataFrame:
+    return usable_snapshots(tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric,
+                            labels=labels, start=t_us - lookback * MICROS, end=t_us)
+
+
+def _newest_with_prev(snaps: DataFrame) -> DataFrame:
+    """The newest snapshot of each series with the one before it (``prev``)."""
+    return with_prev_snapshot(snaps).groupBy("series_id").agg(F.max_by(
+        F.struct("time", "count", "sum", "bucket_counts", "prev", "explicit_bounds", "labels"),
+        F.struct("time", "count", "sum", "bucket_counts")).alias("c")).select("series_id", "c.*")
+
+
+def merged_rates_at(tables: MetricTables, metric: str, labels, at, lookback: int, by: Sequence[str]) -> DataFrame:
+    """Bucket rates at one time, added up over the histogram series that agree in the ``by`` labels and in
+    their bounds: ``labels_json``, ``explicit_bounds``, ``rates``, ``total`` and ``series``, the number of series.
+
+    A series' rates are those between its two newest snapshots in the ``lookback`` seconds before
+    ``at``; a single snapshot stands for itself."""
+    cur = _newest_with_prev(_snapshots_before(tables, metric, labels, to_micros(at), lookback))
+    return _merge_rates(_group_rates(cur, by), ["labels_json", "explicit_bounds"])
+
+
 def _quantile_instant(tables, metric, labels, t_us, q, function, lookback) -> DataFrame:
-    snaps = usable_snapshots(tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric,
-                             labels=labels, start=t_us - lookback * MICROS, end=t_us)
+    snaps = _snapshots_before(tables, metric, labels, t_us, lookback)
     if function is not None:
-        snaps = with_prev_snapshot(snaps)
-        cur = snaps.groupBy("series_id").agg(F.max_by(
-            F.struct("time", "count", "sum", "bucket_counts", "prev", "explicit_bounds", "labels"),
-            F.struct("time", "count", "sum", "bucket_counts")).alias("c")).select("series_id", "c.*")
+        cur = _newest_with_prev(snaps)
         counts, total = change_counts(F.col("bucket_counts"), F.col("count"), F.col("prev"))
     else:
         cur = newest_in_window(snaps, extra=("explicit_bounds", "labels"))
@@ -331,14 +358,26 @@ def merged_quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str,
         tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric, labels=labels,
         start=grid.read_start_us, end=grid.end_us, series_cols=("labels", "explicit_bounds")))
     near = nearest_per_step(snaps, grid, carry=("prev", "explicit_bounds", "labels"))
+    gkeys = ["labels_json", "explicit_bounds", "step_time"]
+    merged = _merge_rates(_group_rates(near, by, "step_time"), gkeys)
+    return merged.select("labels_json", "explicit_bounds", F.col("step_time").alias("time"),
+                         bucket_quantile(q, F.col("rates"), F.col("explicit_bounds"), F.col("total"), slack).alias("value"))
+
+
+def _group_rates(snaps: DataFrame, by: Sequence[str], *keep: str) -> DataFrame:
+    """Bucket rates (``rates``) and count rate (``total``) of each snapshot since ``prev``, or its raw counts without
+    one, with its group's labels and bounds."""
     dt = (micros("time") - F.col("prev")["us"]) / F.lit(float(MICROS))
     rates = F.when(F.col("prev").isNull(), F.transform("bucket_counts", lambda x: x.cast("double"))) \
         .otherwise(clipped_delta(F.col("bucket_counts"), F.col("prev")["bucket_counts"], dt))
     total = F.when(F.col("prev").isNull(), F.col("count").cast("double")) \
         .otherwise(F.greatest(F.lit(0.0), (F.col("count") - F.col("prev")["count"]).cast("double")) / dt)
-    per = near.select(group_labels_json("labels", list(by)).alias("labels_json"), "explicit_bounds",
-                      F.col("step_time").alias("time"), rates.alias("rates"), total.alias("total"))
-    gkeys = ["labels_json", "explicit_bounds", "time"]
+    return snaps.select(group_labels_json("labels", list(by)).alias("labels_json"), "explicit_bounds", *keep,
+                        rates.alias("rates"), total.alias("total"))
+
+
+def _merge_rates(per: DataFrame, gkeys: Sequence[str]) -> DataFrame:
+    """Rates added up within each group: ``gkeys``, ``rates``, ``total`` and the number of ``series``."""
     # Element-wise sums over the shortest list, in two aggregations: one row
     # per series and bucket index (lists are short), summed per group and
     # index; then the indexes every series reaches are folded back into a
@@ -356,4 +395,4 @@ def merged_quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str,
         F.sum("total").alias("total"))
     reached = let(F.struct("cells", "n_series"), lambda s: F.transform(
         F.filter(s["cells"], lambda c: c["i"].isNotNull() & (c["series"] == s["n_series"])), lambda c: c["r"]))
-    return folded.select(*gkeys, bucket_quantile(q, reached, F.col("explicit_bounds"), F.col("total"), slack).alias("value"))
+    return folded.select(*gkeys, reached.alias("rates"), "total", F.col("n_series").alias("series"))
