@@ -17,8 +17,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterframe.functions.labels import contains_labels
+from meterframe.functions.labels import NAME_LABEL, contains_labels
 from meterframe.functions.timeutil import time_range_filter, to_micros
+from meterframe.operators.label_index import series_with
 
 METRIC_KINDS = ("counter", "gauge", "histogram")
 
@@ -39,10 +40,15 @@ def select_series(
     labels: Mapping[str, str] | None = None,
     kind: str | Iterable[str] | None = None,
     names: Iterable[str] | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Catalog rows with an exact ``name`` (or one of ``names``), whose label
     map contains every pair of ``labels`` and whose kind is ``kind`` (or one of
-    several kinds).  Omitted arguments do not filter."""
+    several kinds).  Omitted arguments do not filter.  With a label ``index`` of the
+    catalog, name and labels are looked up there, and only the series found are read."""
+    wanted = {k: v for k, v in (labels or {}).items() if k != NAME_LABEL} | ({} if name is None else {NAME_LABEL: name})
+    if index is not None and wanted:
+        series = restrict_to(series, series_with(index, wanted))
     cond = F.lit(True)
     if name is not None:
         cond = cond & (F.col("name") == F.lit(name))
