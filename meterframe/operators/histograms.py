@@ -22,22 +22,26 @@ from pyspark.sql import functions as F
 
 from meterframe.functions.floats import let, python_float_text
 from meterframe.functions.timeutil import MICROS, micros, time_bucket
-from meterframe.operators.ordering import snapshot_order, with_previous
+from meterframe.operators.ordering import with_previous
 from meterframe.operators.selection import in_time_range, select_series
 from meterframe.operators.steps import StepGrid, ceil_div, floor_div
 
 # ------------------------------------------------------------------ scans
 
+def usable_series(series: DataFrame, name: str | None = None, labels=None) -> DataFrame:
+    """The selected series that have bucket bounds; without them snapshots cannot be interpreted."""
+    return select_series(series, name=name, labels=labels).where(
+        F.col("explicit_bounds").isNotNull() & (F.size("explicit_bounds") > 0)
+    )
+
+
 def usable_snapshots(series: DataFrame, histograms: DataFrame, name: str | None = None, labels=None,
                      start=None, end=None, series_cols: Sequence[str] = ("name", "labels", "explicit_bounds")) -> DataFrame:
     """Snapshots of the selected histogram series in ``[start, end]`` with
     their catalog columns, skipping snapshots with no bucket counts and series
     with no bounds (neither can be interpreted)."""
-    sel = select_series(series, name=name, labels=labels).where(
-        F.col("explicit_bounds").isNotNull() & (F.size("explicit_bounds") > 0)
-    )
     snaps = in_time_range(histograms, start, end).where(F.size("bucket_counts") > 0)
-    return snaps.join(sel.select("series_id", *series_cols), "series_id")
+    return snaps.join(usable_series(series, name, labels).select("series_id", *series_cols), "series_id")
 
 
 # ------------------------------------------------------------------ array helpers
@@ -188,19 +192,12 @@ def newest_in_window(snapshots: DataFrame, extra: Sequence[str] = ()) -> DataFra
 
 # ------------------------------------------------------------------ changes between snapshots
 
-def with_prev_snapshot(snapshots: DataFrame) -> DataFrame:
-    """Attach ``prev``: the latest strictly earlier snapshot of the series
-    (equal times: larger count, then larger sum) as ``struct(us, count, sum,
-    bucket_counts)``."""
-    return with_previous(snapshots, ["series_id"], snapshot_order())
-
-
 def delta_rates(snapshots: DataFrame) -> DataFrame:
     """Per-second change of every bucket and of the count since the previous
     snapshot, negative changes clipped to 0; snapshots without a previous one
     give no row.  Returns ``series_id``, ``time``, ``bucket_rates``,
     ``count_rate``."""
-    s = with_prev_snapshot(snapshots).where(F.col("prev").isNotNull())
+    s = with_previous(snapshots).where(F.col("prev").isNotNull())
     dt = (micros("time") - F.col("prev")["us"]) / F.lit(float(MICROS))
     return s.select(
         "series_id", "time",

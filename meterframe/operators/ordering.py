@@ -1,17 +1,14 @@
-"""Per-series "previous row" lookups that never sort a whole series in one task.
-
-``with_previous`` attaches to every row the greatest row of the same series
-that is strictly earlier in time.  Rows are cut into fixed time slices; a
-running maximum over a range frame finds the predecessor inside the slice, and
-the last row of the nearest earlier non-empty slice (one small row per series
-and slice) serves the first rows of each slice.  A series holding a large
-share of the data is thus spread over many sort tasks.
+"""The snapshot before each snapshot, without sorting a whole series in one task.
+
+Rows are dealt by series and fixed time slice, in one shuffle that serves two
+purposes: a running maximum finds the predecessor inside the slice, and the last
+row of every slice (one small row per series and slice) is carried into the next
+slice that has rows.  The table is read once, and a series that holds a large
+share of the data is spread over many sort tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,30 +18,6 @@ from meterframe.operators.steps import floor_div
 DEFAULT_SLICE_SECONDS = 300
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], order: Column, slice_seconds: int = DEFAULT_SLICE_SECONDS,
-                  out: str = "prev") -> DataFrame:
-    """Add ``out``: the greatest ``order`` struct among rows of the same
-    ``keys`` whose time is strictly earlier, or null.
-
-    ``order`` must be a struct whose first field ``us`` is the row's epoch
-    microseconds; its further fields break ties among equal times and carry
-    the payload the caller wants from the previous row.
-    """
-    keys = list(keys)
-    rows = df.withColumn("__ord", order).withColumn("__us", F.col("__ord")["us"]) \
-        .withColumn("__slice", floor_div(F.col("__us"), int(slice_seconds) * MICROS))
-    earlier = Window.partitionBy(*keys, "__slice").orderBy("__us").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("__within", F.max("__ord").over(earlier))
-
-    last_of_slice = rows.groupBy(*keys, "__slice").agg(F.max("__ord").alias("__last"))
-    by_series = Window.partitionBy(*keys).orderBy("__slice")
-    carried = last_of_slice.select(*keys, "__slice", F.lag("__last").over(by_series).alias("__carry"))
-
-    joined = rows.join(carried, on=keys + ["__slice"], how="left")
-    return joined.withColumn(out, F.coalesce("__within", "__carry")) \
-        .drop("__ord", "__us", "__slice", "__within", "__carry")
-
-
 def snapshot_order(time_col: str = "time") -> Column:
     """Ordering struct of a histogram snapshot: time, then count, then sum,
     carrying the bucket counts."""
@@ -52,3 +25,26 @@ def snapshot_order(time_col: str = "time") -> Column:
         micros(time_col).alias("us"), F.col("count").alias("count"), F.col("sum").alias("sum"),
         F.col("bucket_counts").alias("bucket_counts"),
     )
+
+
+def with_previous(snapshots: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+    """``series_id``, ``time``, ``count``, ``sum`` and ``bucket_counts`` of every snapshot, and ``prev``: the greatest
+    (see :func:`snapshot_order`) of its series that is strictly earlier in time, or null.
+
+    Rows without a series or a time are dropped.  What else is known of a series is best joined to the result, so that
+    it need not travel along.
+    """
+    # Both uses below need the whole struct and nothing else, and a slice that can't be null gets no filter of its own
+    # from the join; so the two are equal, and Spark runs the shuffle once.
+    slice_number = F.coalesce(floor_div(micros("time"), int(slice_seconds) * MICROS), F.lit(0))
+    dealt = snapshots.where(F.col("series_id").isNotNull() & F.col("time").isNotNull()).select(
+        "series_id", slice_number.alias("slice"), snapshot_order().alias("row")
+    ).repartition("series_id", "slice")
+    earlier = Window.partitionBy("series_id", "slice").orderBy(F.col("row.us")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = dealt.withColumn("within", F.max("row").over(earlier))
+
+    last = dealt.groupBy("series_id", "slice").agg(F.max("row").alias("last"))
+    carried = last.select("series_id", "slice", F.lag("last").over(Window.partitionBy("series_id").orderBy("slice")).alias("carry"))
+    return rows.join(carried, ["series_id", "slice"]).select(
+        "series_id", F.timestamp_micros("row.us").alias("time"), "row.count", "row.sum", "row.bucket_counts",
+        F.coalesce("within", "carry").alias("prev"))

@@ -38,10 +38,11 @@ from meterframe.operators.histograms import (
     nearest_per_step,
     newest_in_window,
     newest_per_bucket,
+    usable_series,
     usable_snapshots,
     with_le_text,
-    with_prev_snapshot,
 )
+from meterframe.operators.ordering import with_previous
 from meterframe.operators.results import result_name
 from meterframe.operators.sampling import downsample_last, latest_at
 from meterframe.operators.selection import in_time_range, restrict_to
@@ -223,15 +224,22 @@ def _histogram_component_rates(tables: MetricTables, hist_sel: DataFrame, compon
     return rates.select("name", F.from_json("labels_json", "map<string,string>").alias("labels"), "time", "value")
 
 
-def _snapshots_before(tables: MetricTables, metric: str, labels, t_us: int, lookback: int) -> DataFrame:
+def _histogram_series(tables: MetricTables, metric: str, labels) -> DataFrame:
+    """Labels and bounds of the histogram series of a metric."""
+    return usable_series(tables.series.where(F.col("type") == "histogram"), metric, labels).select(
+        "series_id", "labels", "explicit_bounds")
+
+
+def _histogram_snapshots(tables: MetricTables, metric: str, labels, start_us: int, end_us: int) -> DataFrame:
+    """Their snapshots, without labels and bounds: these are joined in once the snapshots wanted are found."""
     return usable_snapshots(tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric,
-                            labels=labels, start=t_us - lookback * MICROS, end=t_us)
+                            labels=labels, start=start_us, end=end_us, series_cols=())
 
 
-def _newest_with_prev(snaps: DataFrame) -> DataFrame:
+def newest_with_previous(snaps: DataFrame) -> DataFrame:
     """The newest snapshot of each series with the one before it (``prev``)."""
-    return with_prev_snapshot(snaps).groupBy("series_id").agg(F.max_by(
-        F.struct("time", "count", "sum", "bucket_counts", "prev", "explicit_bounds", "labels"),
+    return with_previous(snaps).groupBy("series_id").agg(F.max_by(
+        F.struct("time", "count", "sum", "bucket_counts", "prev"),
         F.struct("time", "count", "sum", "bucket_counts")).alias("c")).select("series_id", "c.*")
 
 
@@ -241,19 +249,21 @@ def merged_rates_at(tables: MetricTables, metric: str, labels, at, lookback: int
 
     A series' rates are those between its two newest snapshots in the ``lookback`` seconds before
     ``at``; a single snapshot stands for itself."""
-    cur = _newest_with_prev(_snapshots_before(tables, metric, labels, to_micros(at), lookback))
+    t_us = to_micros(at)
+    cur = newest_with_previous(_histogram_snapshots(tables, metric, labels, t_us - lookback * MICROS, t_us))
+    cur = cur.join(_histogram_series(tables, metric, labels), "series_id")
     return _merge_rates(_group_rates(cur, by), ["labels_json", "explicit_bounds"])
 
 
 def _quantile_instant(tables, metric, labels, t_us, q, function, lookback) -> DataFrame:
-    snaps = _snapshots_before(tables, metric, labels, t_us, lookback)
+    snaps = _histogram_snapshots(tables, metric, labels, t_us - lookback * MICROS, t_us)
     if function is not None:
-        cur = _newest_with_prev(snaps)
+        cur = newest_with_previous(snaps)
         counts, total = change_counts(F.col("bucket_counts"), F.col("count"), F.col("prev"))
     else:
-        cur = newest_in_window(snaps, extra=("explicit_bounds", "labels"))
+        cur = newest_in_window(snaps)
         counts, total = F.transform("bucket_counts", lambda x: x.cast("double")), F.col("count").cast("double")
-    return cur.select("series_id", "labels", ts_lit(t_us).alias("time"),
+    return cur.join(_histogram_series(tables, metric, labels), "series_id").select("series_id", "labels", ts_lit(t_us).alias("time"),
                       bucket_quantile(q, counts, F.col("explicit_bounds"), total).alias("value"))
 
 
@@ -332,16 +342,14 @@ def quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str, labels,
     ``of_change`` (reading back one lookback before the first step), else of
     its raw counts.  Returns ``series_id``, ``labels``, ``time``, ``value``."""
     read_start = grid.read_start_us if of_change else grid.start_us
-    snaps = usable_snapshots(tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric,
-                             labels=labels, start=read_start, end=grid.end_us, series_cols=("labels", "explicit_bounds"))
+    snaps = _histogram_snapshots(tables, metric, labels, read_start, grid.end_us)
     if of_change:
-        snaps = with_prev_snapshot(snaps)
-        near = nearest_per_step(snaps, grid, carry=("prev", "explicit_bounds", "labels"))
+        near = nearest_per_step(with_previous(snaps), grid, carry=("prev",))
         counts, total = change_counts(F.col("bucket_counts"), F.col("count"), F.col("prev"))
     else:
-        near = nearest_per_step(snaps, grid, carry=("explicit_bounds", "labels"))
+        near = nearest_per_step(snaps, grid)
         counts, total = F.transform("bucket_counts", lambda x: x.cast("double")), F.col("count").cast("double")
-    return near.select("series_id", "labels", F.col("step_time").alias("time"),
+    return near.join(_histogram_series(tables, metric, labels), "series_id").select("series_id", "labels", F.col("step_time").alias("time"),
                        bucket_quantile(q, counts, F.col("explicit_bounds"), total).alias("value"))
 
 
@@ -354,10 +362,8 @@ def merged_quantile_per_step(tables: MetricTables, grid: StepGrid, metric: str,
     Lists of rates are added element-wise, over the shortest list.  ``slack`` is
     the relative rounding error that sums of rates are allowed at the target.
     """
-    snaps = with_prev_snapshot(usable_snapshots(
-        tables.series.where(F.col("type") == "histogram"), tables.histograms, name=metric, labels=labels,
-        start=grid.read_start_us, end=grid.end_us, series_cols=("labels", "explicit_bounds")))
-    near = nearest_per_step(snaps, grid, carry=("prev", "explicit_bounds", "labels"))
+    snaps = with_previous(_histogram_snapshots(tables, metric, labels, grid.read_start_us, grid.end_us))
+    near = nearest_per_step(snaps, grid, carry=("prev",)).join(_histogram_series(tables, metric, labels), "series_id")
     gkeys = ["labels_json", "explicit_bounds", "step_time"]
     merged = _merge_rates(_group_rates(near, by, "step_time"), gkeys)
     return merged.select("labels_json", "explicit_bounds", F.col("step_time").alias("time"),

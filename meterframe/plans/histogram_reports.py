@@ -25,13 +25,13 @@ from meterframe.operators.histograms import (
     nearest_per_step,
     newest_in_window,
     newest_per_bucket,
+    usable_series,
     usable_snapshots,
     with_le_text,
-    with_prev_snapshot,
 )
 from meterframe.operators.selection import select_series
 from meterframe.operators.steps import StepGrid
-from meterframe.plans.evaluate import instant_query, merged_quantile_per_step, quantile_per_step, range_query
+from meterframe.plans.evaluate import instant_query, merged_quantile_per_step, newest_with_previous, quantile_per_step, range_query
 from meterframe.plans.sqlbits import canon, rate_cte, us
 from meterframe.sources.tables import MetricTables
 
@@ -250,12 +250,10 @@ def latency_change_quantile_at(spark: SparkSession, root: str, q: float = 0.9, a
     """Quantile of each series' latest bucket change within the lookback."""
     t_us = to_micros(at)
     t = MetricTables.load(spark, root)
-    s = with_prev_snapshot(_snapshots(t, name, None, t_us - lookback * MICROS, t_us, cols=("explicit_bounds",)))
-    cur = s.groupBy("series_id").agg(F.max_by(
-        F.struct("time", "count", "sum", "bucket_counts", "prev", "explicit_bounds"),
-        F.struct("time", "count", "sum", "bucket_counts")).alias("c")).select("series_id", "c.*")
+    cur = newest_with_previous(_snapshots(t, name, None, t_us - lookback * MICROS, t_us, cols=()))
+    bounds = usable_series(t.series, name).select("series_id", "explicit_bounds")
     counts, total = change_counts(F.col("bucket_counts"), F.col("count"), F.col("prev"))
-    return cur.select("series_id", ts_lit(t_us).alias("time"),
+    return cur.join(bounds, "series_id").select("series_id", ts_lit(t_us).alias("time"),
                       bucket_quantile(q, counts, F.col("explicit_bounds"), total).alias("value"))
 
 

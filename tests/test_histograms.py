@@ -12,6 +12,7 @@ from meterframe.operators.histograms import (
     nearest_per_step,
     with_le_text,
 )
+from meterframe.operators.ordering import with_previous
 from meterframe.operators.steps import StepGrid
 
 T0 = datetime(2022, 1, 1, tzinfo=timezone.utc)
@@ -89,3 +90,18 @@ def test_nearest_snapshot_window(spark):
            for r in nearest_per_step(snaps, grid).collect()}
     assert got[0] == 70 and got[120] == 130 and got[60] == 70  # a tie goes to the earlier
     assert 300 not in got or got[300] == 191
+
+
+def test_previous_snapshot_by_brute_force(spark):
+    """Gaps longer than a slice, equal times, a slice of one row, and a row without a series."""
+    minutes = [0, 1, 1, 4, 5, 5, 31, 90, 90, 91]
+    rows = [(s, 1_700_000_100 + 60 * m, m + i, float(i), [i]) for s in (1, 2) for i, m in enumerate(minutes) if s == 1 or i % 3]
+    snaps = spark.createDataFrame([*rows, (None, 1_700_000_100, 1, 1.0, [1])],
+                                  "series_id long, s long, count long, sum double, bucket_counts array<long>")
+    snaps = snaps.withColumn("time", F.timestamp_seconds("s"))
+    found = {(r.series_id, r["count"], r["sum"]): r.prev for r in with_previous(snaps).collect()}
+    assert len(found) == len(rows)
+    for series, second, count, total, _ in rows:
+        earlier = [r[1:] for r in rows if r[0] == series and r[1] < second]
+        prev = found[series, count, total]
+        assert (prev and (prev.us // 10**6, prev["count"], prev["sum"], prev.bucket_counts)) == (max(earlier) if earlier else None)

@@ -51,3 +51,13 @@ def test_no_python_and_no_nested_loop_join(spark, sf001, job):
 def test_payload_decoding_is_the_one_python_stage(spark, sf001):
     plan = _plan(ir.payload_decoding(spark, sf001))
     assert "MapInArrow" in plan or "PythonMapInArrow" in plan
+
+
+@pytest.mark.parametrize("job", [hr.latency_changes, hr.latency_quantile_steps, hr.latency_quantile_merged_by_service, hr.latency_change_quantile_at])
+def test_changes_between_snapshots_read_them_once(spark, sf001, job):
+    found = job(spark, sf001)
+    found.collect()
+    # In the final plan, a reused shuffle stands for all that lies below it.
+    plan = _plan(found).split("Initial Plan")[0]
+    assert "ReusedExchange" in plan
+    assert len(re.findall(r"FileScan parquet .*metric_histograms\.parquet", plan)) == 1
