@@ -9,7 +9,9 @@ Aligned lines grow into blocks by the equal lines around them; blocks of at
 least ``min_words`` words are deleted from the later document.
 
 Only the earliest holder of a run is compared, so a run that millions of
-documents share gives one pair each, not all pairs.  The whole document counts
+documents share gives one pair each, not all pairs.  The lines of the shorter
+document of a pair travel to the longer one, which is looked through once for a
+whole chunk of them; each pair is then aligned on the lines the two share.  The whole document counts
 as a run too, so copies meet their original.  Earlier means a smaller id.
 Lines are compared without the white space around them; lines without a word
 are neither compared nor deleted.  Null and empty texts stay as they are.  Rows
@@ -35,6 +37,7 @@ from meterframe.llm.columns import free_name
 from meterframe.llm.storage import stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
+CHUNK_LINES = 200_000  # lines that meet a longer document at a time
 
 
 def lines_of(text: str) -> list[tuple[int, str]]:
@@ -89,6 +92,42 @@ def common_blocks(mine: list[int], theirs: list[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def excerpt(lines: np.ndarray, places: np.ndarray, gap: str) -> tuple[list, list[int]]:
+    """The lines at the given rising places, and these places.
+
+    ``gap``, which equals no line, stands for each stretch left out (at place -1), so that alignment finds the same
+    neighbours and ends as in the whole document.
+    """
+    some, where, end = [], [], 0
+    for place in places.tolist():
+        if place > end:
+            some.append(gap)
+            where.append(-1)
+        some.append(int(lines[place]))
+        where.append(place)
+        end = place + 1
+    if end < len(lines):
+        some.append(gap)
+        where.append(-1)
+    return some, where
+
+
+class LineIndex:
+    """Where each line stands in a long document."""
+
+    def __init__(self, lines: np.ndarray):
+        self.lines, self._order = lines, np.argsort(lines, kind="stable")
+        self._sorted = lines[self._order]
+
+    def shared(self, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the lines that both documents have: in this one, and in the other."""
+        wanted, numbers = np.unique(other, return_inverse=True)
+        first = np.searchsorted(self._sorted, wanted)
+        counts = np.searchsorted(self._sorted, wanted, "right") - first
+        at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+        return np.sort(self._order[at]), np.flatnonzero(counts[numbers] > 0)
+
+
 def runs_of(lines: list[int], words: list[int], min_words: int) -> set[int]:
     """Hashes of the runs of lines by which documents find each other.
 
@@ -139,22 +178,43 @@ def remove_common_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            gone = []
-            for mine, words, theirs in zip(*(rows.column(c) for c in ("lines", "words", "theirs")), strict=True):
-                words = words.as_py()
-                gone.append([p for first, end in common_blocks(mine.as_py(), theirs.as_py())
-                             if sum(words[first:end]) >= min_words for p in range(first, end)])
-            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
+            ids, gone = [], []
+            for long, lines, words, partners in zip(*(rows.column(c) for c in ("long", "lines", "words", "partners")), strict=True):
+                index, words, partners = LineIndex(lines.values.to_numpy()), words.values.to_numpy(), partners.values
+                for short, later_is_long, their_lines, their_words in zip(*partners.flatten(), strict=True):
+                    their_lines = their_lines.values.to_numpy()
+                    here, there = index.shared(their_lines)
+                    later, earlier = (index.lines, here, words, long), (their_lines, there, their_words.values.to_numpy(), short)
+                    if not later_is_long.as_py():
+                        later, earlier = earlier, later
+                    mine, places = excerpt(later[0], later[1], "gap")
+                    found = []
+                    for first, end in common_blocks(mine, excerpt(earlier[0], earlier[1], "other gap")[0]):
+                        block = places[first:end]
+                        if later[2][block].sum() >= min_words:
+                            found += block
+                    if found:
+                        ids.append(later[3].as_py())
+                        gone.append(found)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, rows.schema.field("long").type), pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
 
     hashed = stored(texts.mapInArrow(split, schema), "lines")
-    runs = hashed.select("id", F.explode("runs").alias("run"))
-    holders = runs.groupBy("run").agg(F.min("id").alias("other"), F.max("id").alias("last")).where("other < last")
+    runs = hashed.select("id", F.size("lines").alias("n"), F.explode("runs").alias("run"))
+    holders = runs.groupBy("run").agg(F.min(F.struct("id", "n")).alias("other"), F.max("id").alias("last")).where("other.id < last")
     holders = stored(holders.select("run", "other"), "shared-runs")
-    overlaps = runs.join(holders, "run").where("id > other").select("id", "other").distinct()
-    overlaps = overlaps.join(hashed.select("id", "lines", "words"), "id").join(
-        hashed.select(F.col("id").alias("other"), F.col("lines").alias("theirs")), "other")
+    later_is_long = F.col("n") > F.col("other.n")
+    pairs = stored(runs.join(holders, "run").where("id > other.id").select(
+        F.when(later_is_long, F.col("id")).otherwise(F.col("other.id")).alias("long"),
+        F.when(later_is_long, F.col("other.id")).otherwise(F.col("id")).alias("short"),
+        later_is_long.alias("later_is_long"), F.least("n", "other.n").alias("n")).distinct(), "overlaps")
+    # The few documents with so many partners that these come in several chunks.
+    chunks = stored(pairs.groupBy("long").agg(F.ceil(F.sum("n") / CHUNK_LINES).alias("chunks")).where("chunks > 1"), "chunks")
+    partners = pairs.join(chunks, "long", "left").withColumn("chunk", F.pmod(F.xxhash64("short"), F.coalesce("chunks", F.lit(1)))).join(
+        hashed.select(F.col("id").alias("short"), "lines", "words"), "short").groupBy("long", "chunk").agg(
+        F.collect_list(F.struct("short", "later_is_long", "lines", "words")).alias("partners"))
+    overlaps = partners.join(hashed.select(F.col("id").alias("long"), "lines", "words"), "long")
     places = StructType([StructField("id", id_type), StructField("gone", ArrayType(IntegerType()))])
-    matches = overlaps.select("id", "lines", "words", "theirs").mapInArrow(compare, places).where(F.size("gone") > 0).groupBy("id").agg(
+    matches = overlaps.select("long", "lines", "words", "partners").mapInArrow(compare, places).groupBy("id").agg(
         F.array_distinct(F.flatten(F.collect_list("gone"))).alias(gone))
     result = StructType([StructField("text", StringType()), StructField("deleted", IntegerType())])
 

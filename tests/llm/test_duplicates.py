@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import numpy as np
+
 from meterframe.llm import line_dedup, near_duplicates, substring_dedup
 
 RNG = random.Random(4)
@@ -102,6 +104,29 @@ def test_blocks_in_common():
     assert line_dedup.common_blocks([1], []) == []
 
 
+def test_excerpts_of_shared_lines_align_like_whole_documents():
+    for _ in range(300):
+        mine, theirs = ([RNG.randrange(k) for _ in range(RNG.randrange(1, 14))] for k in (9, 12))
+        whole = line_dedup.common_blocks(mine, theirs)
+        here, there = line_dedup.LineIndex(np.array(mine)).shared(np.array(theirs))
+        assert here.tolist() == [i for i, x in enumerate(mine) if x in theirs] and there.tolist() == [i for i, x in enumerate(theirs) if x in mine]
+        some, places = line_dedup.excerpt(np.array(mine), here, "gap")
+        found = line_dedup.common_blocks(some, line_dedup.excerpt(np.array(theirs), there, "other gap")[0])
+        assert [(places[first], places[end - 1] + 1) for first, end in found] == whole
+
+
+def test_a_long_page_with_many_partners(table, monkeypatch):
+    """Short texts before and after the page have lines of it; they meet it in several chunks."""
+    monkeypatch.setattr(line_dedup, "CHUNK_LINES", 20)
+    page = [" ".join(prose(6)) for _ in range(120)]
+    rows = [(i, f"{page[i]}\n{page[i + 1]}\n{' '.join(prose(7))}") for i in range(0, 40, 2)]
+    rows += [(100, "\n".join(page))] + [(101 + i, f"{page[i]}\n{' '.join(prose(7))}\n{page[i + 1]}") for i in range(60, 100, 2)]
+    found = {r.doc_id: r.text for r in line_dedup.remove_common_lines(table(rows)).collect()}
+    for i, text in rows:
+        lines = text.split("\n")
+        assert found[i] == ("\n".join(page[40:]) if i == 100 else lines[1] if i > 100 else text)
+
+
 def test_longest_rising_series():
     assert line_dedup.aligned([(0, 5), (1, 1), (2, 2), (3, 0), (4, 3)]) == [(1, 1), (2, 2), (4, 3)]
     assert line_dedup.aligned([]) == []
