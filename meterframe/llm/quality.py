@@ -1,10 +1,11 @@
 """Quality rules as a short-circuit cascade.
 
 A document is rejected by the first rule that holds for it, so later rules are
-not evaluated for it.  How much that saves depends on the order: each rule is
-timed on a sample, which also shows what share it rejects, and the rules run by
-rejections per second.  The order changes the cost and which rule is named,
-never what is kept.
+not evaluated for it.  How much that saves depends on the order: a sample shows
+what share each rule rejects and what it costs beyond reading the rows, and the
+rules run by rejections per second.  The order changes the cost and which rule
+is named, never what is kept.  Rules may compare measures that are there anyway,
+which costs next to nothing, or search whole texts.
 
 Everything is built from Spark's own functions.  Words are runs of characters
 other than space, tab, line feed, vertical tab, form feed and carriage return.
@@ -119,22 +120,51 @@ def default_rules(text_column: str = "text") -> list[Rule]:
         Rule("shouting", times("!!") > 0.3 * n_words),
         Rule("word length", ~F.col("word_chars").between(2 * n_words, 25 * n_words)),
         Rule("repeated lines", F.col("n_dup_lines") > 0.5 * (times("\n") + 1)),
+        Rule("few letters", F.length(F.regexp_replace(text, r"[\p{L}\p{M}\s]+", "")) > 0.5 * F.length(text)),
+        Rule("one character over and over", F.length(F.regexp_replace(text, r"(\S)\1{9,}", "")) < 0.8 * F.length(text)),
     ]
 
 
+def seconds_per_pass(sample: DataFrame, rejects: list[Column], least: float = 0.1, most_passes: int = 256) -> list[float]:
+    """Time that each condition adds to one pass over the sample.
+
+    A single pass would mostly show what it takes to start a job.  So one job makes many passes, twice as many each time
+    until the condition adds ``least`` seconds, and the time of as many passes without a condition is taken off.
+    """
+    idle: dict[int, float] = {}
+
+    def timed(condition: Column, passes: int) -> float:
+        rows = sample.withColumn(free_name(sample.columns, "pass"), F.explode(F.sequence(F.lit(1), F.lit(passes))))
+        began = time.perf_counter()
+        rows.agg(F.count_if(condition)).collect()
+        return time.perf_counter() - began
+
+    timed(F.lit(True), 1)
+    costs = []
+    for condition in rejects:
+        timed(condition, 1)  # compiles it
+        passes, cost = 4, 0.0
+        while True:
+            if passes not in idle:
+                idle[passes] = timed(F.lit(True), passes)
+            cost = timed(condition, passes) - idle[passes]
+            if cost >= least or passes >= most_passes:
+                break
+            passes *= 4
+        costs.append(max(cost, 1e-4) / passes)
+    return costs
+
+
 def order_rules(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
     """Rules by falling share of rejected sample rows per second of evaluation."""
     sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         shares = sample.agg(F.count(F.lit(1)), *[F.avg(F.coalesce(r.rejects, F.lit(False)).cast("double")) for r in rules]).first()
-        worth = []
-        for rule, share in zip(rules, shares[1:], strict=True):
-            began = time.perf_counter()
-            sample.select(rule.rejects.alias("r")).write.format("noop").mode("overwrite").save()
-            worth.append((share or 0.0) / (time.perf_counter() - began))
+        costs = seconds_per_pass(sample, [rule.rejects for rule in rules])
     finally:
         sample.unpersist()
-    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -worth[i])]
+    worth = [(share or 0.0) / cost for share, cost in zip(shares[1:], costs, strict=True)]
+    return [rules[i] for i in sorted(range(len(rules)), key=lambda i: (-worth[i], costs[i]))]
 
 
 def some_rows(docs: DataFrame, rows: int = 2000) -> DataFrame:
