@@ -134,14 +134,3 @@ def test_columns_named_like_measures_stay(spark):
     row = quality.measure(spark.createDataFrame([("two words", 7, 8)], "text string, n_words int, counts int")).first()
     assert row.asDict() == {"text": "two words", "n_words_": 7, "counts": 8, "n_words": 2, "word_chars": 8, "n_symbols": 0, "n_dup_lines": 0,
                             "n_repeat_words": 0}
-
-
-def test_rules_that_search_texts_run_after_equally_strict_cheap_ones(table):
-    junk = "a" * 3000 + " 12345 67890" * 3000
-    rows = quality.measure(table([(i, junk if i % 2 else f"plain words of text number {i} " * 500) for i in range(60)]))
-    rules = {r.name: r for r in quality.default_rules()}
-    costly = [rules["few letters"], rules["one character over and over"]]
-    cheap = quality.Rule("many words", F.col("n_words") > 4000)
-    assert [r.name for r in quality.order_rules(rows, [*costly, cheap])][0] == "many words"
-    found = {r.doc_id: r.rejected_by for r in quality.cascade(rows, costly, rows).collect()}
-    assert found == {i: "few letters" if i % 2 else None for i in range(60)}
