@@ -45,9 +45,9 @@ def service_health(spark: SparkSession, root: str, step: int = 21600) -> DataFra
 def service_request_rates(t: MetricTables, grid: StepGrid) -> DataFrame:
     """Request rate of every service at every step: ``service_name`` ('' without one), ``time``, ``rate``."""
     counters = select_series(t.series, name=REQUESTS, kind="counter")
-    rates = window_increase(restrict_to(in_time_range(t.values, grid.read_start_us, grid.end_us), counters), grid, rate=True)
     names = counters.select("series_id", F.coalesce(F.col("labels")["service_name"], F.lit("")).alias("service_name"))
-    return rates.join(names, "series_id").groupBy("service_name", "time").agg(F.sum("value").alias("rate"))
+    samples = restrict_to(in_time_range(t.values, grid.read_start_us, grid.end_us), counters)
+    return window_increase(samples, grid, rate=True, series=names).groupBy("service_name", "time").agg(F.sum("value").alias("rate"))
 
 
 def peak_traffic(spark: SparkSession, root: str, end: str = "2026-03-01 23:59:00", step: int = 60, lookback: int = 3600) -> DataFrame:

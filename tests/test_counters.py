@@ -144,3 +144,17 @@ def test_short_steps_do_not_copy_samples(spark):
     parts = window_parts(segment_summaries(steps, ["series_id"], ["k_lo", "k_hi"]), grid, ["series_id"])
     # The day has 17,280 samples, and each of its windows nearly all of the samples before.
     assert parts.select("k").distinct().count() == 1441 and parts.count() <= 3 * 1441
+
+
+def test_steps_are_made_last(spark):
+    start = int(T0.timestamp() * 1e6)
+    df = _frame(spark, [(1, 0, 1.0), (1, 60, 7.0), (2, 30, 1.0), (2, 90, 4.0)])
+    names = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "series_id bigint, service string")
+    grid = StepGrid(start, start + 120_000_000, 60, 120)
+    plain, named = window_increase(df, grid), window_increase(df, grid, series=names)
+    for rates in (plain, named):
+        above, steps, _ = rates._jdf.queryExecution().executedPlan().toString().partition("Generate explode(sequence(")
+        assert steps and "Exchange" not in above and "Sort" not in above and "Join" not in above
+    key = {1: "a", 2: "b"}
+    want = sorted((r.series_id, key[r.series_id], r.time, r.value) for r in plain.collect() for _ in range(r.series_id))
+    assert sorted((r.series_id, r.service, r.time, r.value) for r in named.collect()) == want and len(want) == 9
