@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,16 +44,25 @@ class BatchStore:
         Returns the attempt id.
         """
         attempt = "a" + uuid.uuid4().hex
-        spark = None
-        for name, (df, partition_by) in tables.items():
-            spark = df.sparkSession
-            tagged = df.withColumn("batch", F.lit(int(batch_id)).cast("bigint")).withColumn("attempt", F.lit(attempt))
-            if partition_by:
-                tagged = tagged.hint("rebalance", *partition_by)
-            tagged.write.mode("append").partitionBy("batch", "attempt", *partition_by).parquet(self.path(name))
+        spark = next((df.sparkSession for df, _ in tables.values()), None)
+
+        def write(name: str) -> None:
+            df, partition_by = tables[name]
+            # The run's folder is named in the path, not in columns, so that every batch has the same plan and Spark
+            # compiles it once.
+            rows = df.hint("rebalance", *partition_by) if partition_by else df
+            rows.write.partitionBy(*partition_by).parquet(f"{self.path(name)}/batch={int(batch_id)}/attempt={attempt}")
+
+        # A batch is small, so its tables take their time one by one and hardly any of it together.
+        if tables:
+            with ThreadPoolExecutor(len(tables)) as pool:
+                for written in [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]:
+                    written.result()
         if spark is not None:
-            spark.createDataFrame([(query, int(batch_id), attempt, int(time.time() * 1e6))], COMMIT_SCHEMA) \
-                .coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+            # Made by Spark itself: rows handed over from Python would need a Python worker, which takes longer than the write.
+            values = (query, int(batch_id), attempt, int(time.time() * 1e6))
+            columns = [F.lit(v).cast(kind).alias(c) for v, (c, kind) in zip(values, map(str.split, COMMIT_SCHEMA.split(", ")))]
+            spark.range(1, numPartitions=1).select(*columns).write.mode("append").parquet(self.path(COMMITS))
         return attempt
 
     def committed(self, spark: SparkSession) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterframe.operators.selection import restrict_to
-from meterframe.operators.storage import deleted_series, without_series, write_partitioned
+from meterframe.operators.storage import KEY, deleted_series, without_series, write_partitioned
 from meterframe.sources.tables import HISTOGRAMS, VALUES, MetricTables, histograms_frame, path_exists
 from meterframe.streaming.worker import KEY_HASHES, SNAPSHOTS_SCHEMA, VALUES_SCHEMA, PointWorker, with_key_hashes
 
@@ -79,7 +79,8 @@ class LiveStore:
 
     def _rewrite(self, spark: SparkSession, records: DataFrame, batches: list, merge: str, gone: DataFrame | None = None) -> None:
         """Write the dates anew that the batches add to or that hold series to be deleted."""
-        waiting, catalog = spark.createDataFrame(batches, BATCH_SCHEMA), self._catalog(spark, records)
+        waiting = spark.createDataFrame(batches, BATCH_SCHEMA)
+        catalog = self.worker.kept(self._catalog(spark, records).select("series_id", *KEY))
         touched = []
         for table in SCHEMAS:
             new, old = self.worker.rows(spark, table, waiting, catalog), self._settled(spark, table, records)

@@ -73,12 +73,17 @@ class PointWorker:
         in the output folder, so micro-batches do not recompute canonical
         label text for every catalog series."""
         if getattr(self, "_known", None) is None:
-            path = f"{self.out_root}/catalog_keys/{uuid.uuid4().hex}"
-            catalog_keys(self.catalog).select(*KEY, "series_id", "labels", "explicit_bounds", "type",
-                                              "description", "unit").write.parquet(path)
-            self._known = self.catalog.sparkSession.read.parquet(path)
+            self._known = self.kept(catalog_keys(self.catalog).select(
+                *KEY, "series_id", "labels", "explicit_bounds", "type", "description", "unit"))
         return self._known
 
+    def kept(self, series: DataFrame) -> DataFrame:
+        """The given series as they are now, written to the output folder, so that several jobs can use them without
+        working them out again."""
+        path = f"{self.out_root}/catalog_keys/{uuid.uuid4().hex}"
+        series.write.parquet(path)
+        return series.sparkSession.read.parquet(path)
+
     def with_new_ids(self, keys: DataFrame) -> DataFrame:
         """Keys that the catalog lacks, with their id: the key hash, re-hashed when it clashes with a catalog id."""
         taken = self.known_keys().select(F.col("series_id").alias("h0"), F.lit(True).alias("taken"))
@@ -86,11 +91,11 @@ class PointWorker:
         return joined.withColumn("series_id", F.when(F.col("taken"), key_hash(1)).otherwise(F.col("h0"))).drop("h0", "taken")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch (the ``foreachBatch`` function)."""
+        """Handle one micro-batch of checked points (the ``foreachBatch`` function)."""
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if not query:
             raise RuntimeError("batches are told apart by their streaming query; start the worker with start()")
-        checked = validate_points(decode_messages(batch)).persist()
+        checked = batch.persist()
         try:
             keyed = message_order(checked.where("valid")).withColumn("labels_json", labels_json("labels")) \
                 .withColumn("key_bounds", key_bounds())
@@ -110,11 +115,14 @@ class PointWorker:
 
     def start(self, log_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
               available_now: bool = True, foreach=None) -> StreamingQuery:
-        """Start consuming the message log folder from its beginning."""
+        """Start consuming the message log folder from its beginning.
+
+        Messages are decoded and checked in the stream, whose plan is made once and not for every batch.  ``foreach``
+        gets the checked points, as :meth:`process` does."""
         spark = self.catalog.sparkSession
         stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger) \
             .parquet(log_dir)
-        w = stream.writeStream.foreachBatch(foreach or self.process).option("checkpointLocation", checkpoint)
+        w = validate_points(decode_messages(stream)).writeStream.foreachBatch(foreach or self.process).option("checkpointLocation", checkpoint)
         w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
         return w.start()
 

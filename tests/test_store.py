@@ -11,6 +11,7 @@ from meterframe.operators.messages import stored_points
 from meterframe.plans.evaluate import instant_query
 from meterframe.plans.store_jobs import message_order
 from meterframe.plans.store_reports import latest_series_state
+from meterframe.streaming import worker as worker_module
 from meterframe.streaming.worker import SNAPSHOTS_SCHEMA, VALUES_SCHEMA, PointWorker
 
 CATALOG = "series_id bigint, name string, description string, unit string, type string, " \
@@ -105,6 +106,23 @@ def test_worker_replay_adds_nothing(spark):
     assert n.description == "first"  # earliest message wins whatever the batch order
 
 
+def _counted(monkeypatch, owner, name):
+    """The calls of a function from now on, one entry each."""
+    calls, plain = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *a, **b: calls.append(name) or plain(*a, **b))
+    return calls
+
+
+def test_messages_are_planned_once_for_all_batches(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-")
+    _write_log(spark, f"{base}/log")
+    decoded = _counted(monkeypatch, worker_module, "decode_messages")
+    worker = PointWorker(_catalog(spark), f"{base}/store")
+    worker.start(f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    assert worker.store.committed(spark).count() == 3 and len(decoded) == 1
+    assert worker.values(spark).count() == 9 and worker.rejects(spark).count() == 6
+
+
 def test_two_checkpoints_share_one_store(spark):
     base = tempfile.mkdtemp(prefix="run-")
     worker = PointWorker(_catalog(spark), f"{base}/store")
