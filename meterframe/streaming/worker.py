@@ -173,10 +173,11 @@ class PointWorker:
 
         This also compacts the batches' many small files, by date.
         """
-        self.merged_catalog(spark).drop("labels_json", "key_bounds").write.parquet(f"{folder}/{SERIES}")
-        write_partitioned(values.unionByName(self.values(spark)), f"{folder}/{VALUES}", "errorifexists")
-        write_partitioned(histograms_frame(histograms).unionByName(self.snapshots(spark)), f"{folder}/{HISTOGRAMS}",
-                          "errorifexists")
+        attempts = self.store.committed(spark)  # first, so that the catalog has the series of all their points
+        catalog = self.kept(self.merged_catalog(spark))
+        catalog.drop("labels_json", "key_bounds").write.parquet(f"{folder}/{SERIES}")
+        for table, old in ((VALUES, values), (HISTOGRAMS, histograms_frame(histograms))):
+            write_partitioned(old.unionByName(self.rows(spark, table, attempts, catalog)), f"{folder}/{table}", "errorifexists")
         return MetricTables.load(spark, folder)
 
     def id_clashes(self, spark: SparkSession) -> DataFrame:

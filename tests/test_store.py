@@ -123,6 +123,17 @@ def test_messages_are_planned_once_for_all_batches(spark, monkeypatch):
     assert worker.values(spark).count() == 9 and worker.rejects(spark).count() == 6
 
 
+def test_written_tables_merge_the_catalog_once(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="run-")
+    _write_log(spark, f"{base}/log")
+    worker = PointWorker(_catalog(spark), f"{base}/store")
+    worker.start(f"{base}/log", f"{base}/checkpoint").awaitTermination()
+    merged = _counted(monkeypatch, PointWorker, "merged_catalog")
+    tables = worker.write_tables(spark, spark.createDataFrame([], VALUES_SCHEMA), spark.createDataFrame([], SNAPSHOTS_SCHEMA), f"{base}/tables")
+    assert len(merged) == 1 and tables.values.count() == 9 and tables.histograms.count() == 6
+    assert tables.values.join(tables.series, "series_id", "left_anti").count() == 0
+
+
 def test_two_checkpoints_share_one_store(spark):
     base = tempfile.mkdtemp(prefix="run-")
     worker = PointWorker(_catalog(spark), f"{base}/store")
